@@ -1,0 +1,92 @@
+"""Bronze published through a view, so readers never see a batch half replaced.
+
+A static overwrite deletes a batch's files before writing the new ones, so a
+reader running meanwhile can find the batch missing. Here every load of a
+batch is written to a folder of its own,
+``{root}/transient_table_name={key}/load_id={id}/``, which no reader looks at.
+Readers query a global temporary view whose file list is fixed when it is
+published: the current load of every batch. Replacing a batch writes the new
+load completely, then publishes a new view in one catalog operation. A query
+resolves the view once, so it reads either the whole old load or the whole
+new one. Superseded loads stay on disk until :meth:`retire_superseded`, which
+a caller runs once no reader can still be using them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from farebox.feeds import BATCH_KEY, FeedSpec
+from farebox.plans.bronze import bronze_rows
+from farebox.sources.warehouse import Warehouse
+
+LOAD_ID = "load_id"
+
+
+class SnapshotBronze:
+    """A feed's bronze table whose readers go through an atomically switched view."""
+
+    def __init__(self, warehouse: Warehouse, feed: FeedSpec, view_name: str | None = None):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.feed = feed
+        self.root = warehouse.table_path("bronze_loads", feed.name)
+        self.view_name = view_name or f"{feed.name}_bronze"
+        self.current: dict[str, str] = {}
+        self._superseded: list[str] = []
+
+    @property
+    def view(self) -> str:
+        return f"global_temp.{self.view_name}"
+
+    def _schema(self) -> T.StructType:
+        fields = [f for f in self.feed.bronze_schema.fields if f.name != BATCH_KEY]
+        return T.StructType(fields + [T.StructField(BATCH_KEY, T.StringType()), T.StructField(LOAD_ID, T.StringType())])
+
+    def write_load(self, key: str, raw: DataFrame, clock: Column | None = None) -> str:
+        """Write a new load of batch ``key`` next to the current one; returns its folder."""
+        rows = bronze_rows(raw, self.feed, F.lit(key), clock)
+        load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        path = f"{self.root}/{BATCH_KEY}={key}/{LOAD_ID}={load_id}"
+        (
+            rows.drop(BATCH_KEY)
+            .hint("rebalance", self.feed.pickup_date)
+            .write.mode("errorifexists")
+            .partitionBy(self.feed.pickup_date)
+            .parquet(path)
+        )
+        return path
+
+    def publish(self) -> None:
+        """Point the view at the current load of every batch, in one catalog operation."""
+        schema = self._schema()
+        if self.current:
+            df = self.spark.read.schema(schema).option("basePath", self.root).parquet(*self.current.values())
+        else:
+            df = self.spark.createDataFrame([], schema)
+        df.select(*self.feed.bronze_columns).createOrReplaceGlobalTempView(self.view_name)
+
+    def replace(self, key: str, raw: DataFrame, clock: Column | None = None) -> None:
+        """Replace batch ``key``: write the new load, then switch the view to it."""
+        path = self.write_load(key, raw, clock)
+        old = self.current.get(key)
+        self.current[key] = path
+        self.publish()
+        if old:
+            self._superseded.append(old)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.view)
+
+    def retire_superseded(self) -> list[str]:
+        """Empty the folders of loads this object superseded; returns them."""
+        empty = self.spark.createDataFrame([], self._schema()).drop(BATCH_KEY, LOAD_ID, self.feed.pickup_date)
+        retired, self._superseded = self._superseded, []
+        for path in retired:
+            empty.write.mode("overwrite").parquet(path)
+        return retired
