@@ -105,9 +105,13 @@ class DeliveryTable(Deliveries):
         super().__init__(spark)
         self.path = path
         self.source_column = source_column
+        self._table: DataFrame | None = None
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """The whole delivery table; resolved once per object."""
+        if self._table is None:
+            self._table = self.spark.read.parquet(self.path)
+        return self._table
 
     def read(self, file_name: str) -> DataFrame:
         if not self.exists(file_name):

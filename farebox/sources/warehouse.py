@@ -155,6 +155,21 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
 
+    def register_views(self, feeds, prefix: str = "") -> list[str]:
+        """Expose the layers as temporary views so they can be queried by name in SQL.
+
+        Views: ``{prefix}bronze_{feed}`` per feed, ``{prefix}silver_trips`` and
+        ``{prefix}gold_trips_by_hour``. Returns the view names.
+        """
+        names = []
+        for feed in feeds:
+            name = f"{prefix}bronze_{feed.name}"
+            self.read_bronze(feed).createOrReplaceTempView(name)
+            names.append(name)
+        self.read_silver().createOrReplaceTempView(f"{prefix}silver_trips")
+        self.read_gold().createOrReplaceTempView(f"{prefix}gold_trips_by_hour")
+        return names + [f"{prefix}silver_trips", f"{prefix}gold_trips_by_hour"]
+
     def create_bronze_if_absent(self, feed: FeedSpec) -> bool:
         """Create an empty bronze table for ``feed``; False when it already exists."""
         path = self.bronze_path(feed)
