@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,15 +150,14 @@ def compact_bronze(warehouse: Warehouse, feed: FeedSpec, target_file_bytes: int
     folder first, which cuts the lineage to the files being replaced.
     """
     path = warehouse.bronze_path(feed)
-    if not warehouse.exists(path):
-        return
     work_root(warehouse.spark)
+    try:
+        listing = warehouse.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        listing = listing.option("recursiveFileLookup", "true").load(path)
+    except AnalysisException:
+        return
     sizes = (
-        warehouse.spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select(
+        listing.select(
             F.regexp_extract("path", rf"/{BATCH_KEY}=([^/]+)/", 1).alias("batch"),
             F.regexp_extract("path", rf"/{feed.pickup_date}=([^/]+)/", 1).alias("date_dir"),
             F.col("length"),

@@ -59,8 +59,7 @@ def refresh_all_layers(
         (lambda f=feed, m=month: load_from_landing(warehouse, f, m, clock)) for feed in chosen for month in months
     ]
     run_all(load_tasks, max_concurrent)
-    all_feeds = [f for f in deliveries if warehouse.exists(warehouse.bronze_path(f))]
-    build_silver(warehouse, all_feeds, clock)
+    build_silver(warehouse, list(deliveries), clock)
     build_gold(warehouse)
 
 

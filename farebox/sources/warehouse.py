@@ -119,7 +119,11 @@ class Warehouse:
 
     # existence and reads
     def exists(self, path: str) -> bool:
-        """True when ``path`` exists; an empty table directory counts."""
+        """True when ``path`` exists; an empty table directory counts.
+
+        This lists the files under ``path``, so it is used only on one batch
+        or one date folder, never on a whole table.
+        """
         try:
             self.spark.read.format("binaryFile").load(path)
         except AnalysisException:
@@ -131,12 +135,7 @@ class Warehouse:
 
     def read_bronze(self, feed: FeedSpec) -> DataFrame:
         """Bronze rows in declared order; an absent table reads as empty."""
-        schema = feed.bronze_schema
-        path = self.bronze_path(feed)
-        if not self.exists(path):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        return df.select(*schema.fieldNames())
+        return self._read_partitioned(self.bronze_path(feed), feed.bronze_schema)
 
     def read_silver(self) -> DataFrame:
         return self._read_partitioned(self.silver_path, SILVER_SCHEMA)
@@ -151,9 +150,14 @@ class Warehouse:
         return self._read_partitioned(path, schema)
 
     def _read_partitioned(self, path: str, schema: T.StructType) -> DataFrame:
-        if not self.exists(path):
+        """Read a partitioned table with a known schema; an absent path reads as empty."""
+        try:
+            df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
+        return df.select(*schema.fieldNames())
 
     def register_views(self, feeds, prefix: str = "") -> list[str]:
         """Expose the layers as temporary views so they can be queried by name in SQL.
@@ -170,14 +174,14 @@ class Warehouse:
         self.read_gold().createOrReplaceTempView(f"{prefix}gold_trips_by_hour")
         return names + [f"{prefix}silver_trips", f"{prefix}gold_trips_by_hour"]
 
-    def create_bronze_if_absent(self, feed: FeedSpec) -> bool:
-        """Create an empty bronze table for ``feed``; False when it already exists."""
-        path = self.bronze_path(feed)
-        if self.exists(path):
-            return False
+    def create_bronze_if_absent(self, feed: FeedSpec) -> None:
+        """Create an empty bronze table for ``feed`` unless its folder exists.
+
+        An ``ignore``-mode write checks only whether the table folder exists,
+        without listing its files, so this stays cheap on a large table.
+        """
         empty = self.spark.createDataFrame([], feed.bronze_schema)
-        empty.write.partitionBy(BATCH_KEY, feed.pickup_date).mode("errorifexists").parquet(path)
-        return True
+        empty.write.partitionBy(BATCH_KEY, feed.pickup_date).mode("ignore").parquet(self.bronze_path(feed))
 
     def count_files(self, path: str) -> DataFrame:
         """Data files per partition directory under ``path``, as (partition, files)."""
