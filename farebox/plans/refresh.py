@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from farebox.feeds import BATCH_KEY, FeedSpec
 from farebox.functions.months import month_range
 from farebox.operators.conform import check_conformable
-from farebox.plans.bronze import load_from_landing, replace_batch
+from farebox.plans.bronze import load_from_landing, load_month, replace_batch
 from farebox.plans.concurrent import DEFAULT_CONCURRENCY, run_all
 from farebox.plans.gold import build_gold, refresh_gold_dates
 from farebox.plans.landing import land_file, require_files
@@ -38,26 +38,37 @@ def refresh_all_layers(
     feeds: Iterable[FeedSpec] | None = None,
     clock: Column | None = None,
     max_concurrent: int = DEFAULT_CONCURRENCY,
+    land: bool = True,
 ) -> None:
     """Landing, bronze, silver and gold for the range; bronze changes only in-range batches.
 
     Every file is checked before the first write. Landing precedes bronze for
-    each batch; independent batches run side by side.
+    each batch; independent batches run side by side. With ``land=False`` the
+    landing copy is skipped and bronze is loaded straight from the deliveries,
+    which saves writing every delivered byte once more.
     """
     chosen = {f: deliveries[f] for f in (feeds or deliveries)}
     require_files(chosen, first, last)
     months = month_range(first, last)
-    land_tasks = [
-        (lambda s=source, f=feed, m=month: land_file(s, warehouse, f, m))
-        for feed, source in chosen.items()
-        for month in months
-    ]
-    run_all(land_tasks, max_concurrent)
+    if land:
+        land_tasks = [
+            (lambda s=source, f=feed, m=month: land_file(s, warehouse, f, m))
+            for feed, source in chosen.items()
+            for month in months
+        ]
+        run_all(land_tasks, max_concurrent)
     for feed in chosen:
         warehouse.create_bronze_if_absent(feed)
-    load_tasks = [
-        (lambda f=feed, m=month: load_from_landing(warehouse, f, m, clock)) for feed in chosen for month in months
-    ]
+    if land:
+        load_tasks = [
+            (lambda f=feed, m=month: load_from_landing(warehouse, f, m, clock)) for feed in chosen for month in months
+        ]
+    else:
+        load_tasks = [
+            (lambda s=source, f=feed, m=month: load_month(s, warehouse, f, m, clock))
+            for feed, source in chosen.items()
+            for month in months
+        ]
     run_all(load_tasks, max_concurrent)
     build_silver(warehouse, list(deliveries), clock)
     build_gold(warehouse)

@@ -19,9 +19,14 @@ from farebox.sources.warehouse import SILVER_SCHEMA, Warehouse
 
 
 def _write_silver(rows: DataFrame, warehouse: Warehouse, mode: str, overwrite_mode: str = "static") -> None:
+    """Write silver rows partitioned by pickup date.
+
+    Bronze is already partitioned by pickup date in right-sized files, so each
+    read task holds one or a few dates and writes them without a shuffle;
+    Spark only sorts within the task by the partition column.
+    """
     (
-        rows.hint("rebalance", "pickup_date")
-        .write.mode(mode)
+        rows.write.mode(mode)
         .option("partitionOverwriteMode", overwrite_mode)
         .partitionBy("pickup_date")
         .parquet(warehouse.silver_path)

@@ -36,14 +36,26 @@ from farebox.sources.deliveries import SOURCE_FILE
 _FILE_NAME = r"([^/]+_\d{4}-\d{2}\.parquet)(/[^/]*)?$"
 
 
-def arriving_files(spark: SparkSession, inbox: str, schema: T.StructType | None = None) -> DataFrame:
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def arriving_files(
+    spark: SparkSession, inbox: str, schema: T.StructType | None = None, max_files: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Rows of files as they arrive in ``inbox``, with the ``source_file`` that carried each.
 
-    Without ``schema`` the layout of the files present at start is used.
+    Without ``schema`` the layout of the files present at start is used. At
+    most ``max_files`` Parquet files enter one micro-batch, which bounds the
+    work per batch when a large backlog arrives at once.
     """
     if schema is None:
         schema = spark.read.option("recursiveFileLookup", "true").parquet(inbox).schema
-    rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+    rows = (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", max_files)
+        .parquet(inbox)
+    )
     return rows.withColumn(SOURCE_FILE, F.regexp_extract(F.col("_metadata.file_path"), _FILE_NAME, 1))
 
 

@@ -100,3 +100,11 @@ def test_layers_can_be_queried_by_name_in_sql(spark, golden):
     ).collect()
     assert [tuple(r) for r in rows] == [(2023, 5, 10.13), (2023, 3, 0.0), (2023, 1, 30.0)]
     assert spark.table("golden_bronze_yellow_tripdata").count() == 9
+
+
+def test_refresh_without_landing_gives_same_gold(spark, golden, tmp_path):
+    files = FileDirectory(spark, golden.root.rsplit("/", 1)[0] + "/files")
+    direct = Warehouse(spark, f"{tmp_path}/direct")
+    refresh_all_layers({GREEN: files, YELLOW: files}, direct, "2023-01", "2023-05", land=False)
+    assert gold_rows(direct) == gold_rows(golden)
+    assert not direct.exists(direct.landing_path(YELLOW.batch_key(2023, 1)))
