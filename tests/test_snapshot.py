@@ -1,0 +1,42 @@
+"""Atomic batch replacement through a switched view."""
+
+import threading
+
+from pyspark.sql import functions as F
+
+from farebox.feeds import BATCH_KEY, YELLOW
+from farebox.plans.snapshot import SnapshotBronze
+from farebox.sources.deliveries import FileDirectory
+from farebox.sources.warehouse import Warehouse
+from tests.golden import rows_of, write_file, write_golden
+
+
+def test_readers_see_whole_old_or_whole_new_batch(spark, tmp_path):
+    write_golden(spark, f"{tmp_path}/files")
+    files = FileDirectory(spark, f"{tmp_path}/files")
+    table = SnapshotBronze(Warehouse(spark, f"{tmp_path}/wh"), YELLOW, view_name="snapshot_test_yellow")
+    for m in range(1, 6):
+        table.replace(YELLOW.batch_key(2023, m), files.read(YELLOW.file_name(2023, m)))
+    key = YELLOW.batch_key(2023, 1)
+
+    def january() -> int:
+        return table.read().where(F.col(BATCH_KEY) == key).count()
+
+    assert january() == 4
+    write_file(spark, f"{tmp_path}/fix", YELLOW, (2023, 1), rows_of(YELLOW, (2023, 1), exclude=("y4", "y3")))
+    seen, stop = [], threading.Event()
+
+    def reader():
+        while not stop.is_set():
+            seen.append(january())
+
+    thread = threading.Thread(target=reader)
+    thread.start()
+    table.replace(key, FileDirectory(spark, f"{tmp_path}/fix").read(YELLOW.file_name(2023, 1)))
+    stop.set()
+    thread.join()
+    assert january() == 2
+    assert set(seen) <= {4, 2}
+    assert table.read().count() == 7
+    assert len(table.retire_superseded()) == 1
+    assert table.read().count() == 7
