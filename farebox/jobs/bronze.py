@@ -158,3 +158,31 @@ def atomic_batch_replace(spark: SparkSession, deliveries_dir: str, reads: int =
     return spark.createDataFrame(
         [(n, c, label(n)) for n, c in sorted(counts.items())], "march_rows long, observations long, batch_state string"
     )
+
+
+def bronze_delivery_reconciliation(
+    spark: SparkSession, deliveries_dir: str, first: str = DEFAULT_FIRST, last: str = DEFAULT_LAST
+) -> DataFrame:
+    """After loading bronze, compare each batch with its delivered file.
+
+    One row per batch of both feeds: rows delivered, rows the gate rejects,
+    and rows stored in bronze; a correct load stores exactly the delivered
+    rows minus the rejected ones.
+    """
+    from farebox.functions.months import month_range
+    from farebox.operators.quality import delivery_bronze_reconciliation
+
+    warehouse = loaded_bronze(spark, deliveries_dir, first=first, last=last)
+    deliveries = trip_deliveries(spark, deliveries_dir)
+    names = {f: [f.file_name(m.year, m.month) for m in month_range(first, last)] for f in (GREEN, YELLOW)}
+    delivered = {f: deliveries[f].table().where(F.col("source_file").isin(names[f])) for f in (GREEN, YELLOW)}
+    return delivery_bronze_reconciliation(delivered, {f: warehouse.read_bronze(f) for f in (GREEN, YELLOW)})
+
+
+BRONZE_DELIVERY_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS bronze_table, {sql.batch_key()} AS transient_table_name, count(*) AS rows_delivered, "
+    f"CAST(count_if(NOT coalesce({sql.GATE}, false)) AS BIGINT) AS rows_rejected, "
+    f"CAST(count_if(coalesce({sql.GATE}, false)) AS BIGINT) AS rows_in_bronze "
+    f"FROM {sql.TABLES[f]} WHERE source_file IN {sql.file_list(f)} GROUP BY ALL"
+    for f in (GREEN, YELLOW)
+)

@@ -170,3 +170,46 @@ def gold_silver_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
             from_units("_g").cast("double").alias("gold_total_amount"),
         )
     )
+
+
+def delivery_bronze_reconciliation(
+    deliveries_by_feed: dict[FeedSpec, DataFrame], bronze_by_feed: dict[FeedSpec, DataFrame]
+) -> DataFrame:
+    """Per batch: rows delivered, rows the gate rejects, and rows stored in bronze.
+
+    ``deliveries_by_feed`` holds each feed's delivered rows with their
+    ``source_file`` (conformed to the declared columns). With a correct load
+    ``rows_in_bronze = rows_delivered - rows_rejected`` for every batch. Both
+    sides are tagged and aggregated once, without a join.
+    """
+    from farebox.functions.gate import passes_gate
+
+    sides = []
+    for feed, raw in deliveries_by_feed.items():
+        sides.append(
+            raw.select(
+                F.lit(feed.name).alias("bronze_table"),
+                batch_key_from_file("source_file").alias(BATCH_KEY),
+                F.lit(1).alias("_delivered"),
+                F.when(passes_gate(feed.guarded), 0).otherwise(1).alias("_rejected"),
+                F.lit(0).alias("_stored"),
+            )
+        )
+    for feed, bronze in bronze_by_feed.items():
+        sides.append(
+            bronze.select(
+                F.lit(feed.name).alias("bronze_table"),
+                F.col(BATCH_KEY),
+                F.lit(0).alias("_delivered"),
+                F.lit(0).alias("_rejected"),
+                F.lit(1).alias("_stored"),
+            )
+        )
+    tagged = sides[0]
+    for side in sides[1:]:
+        tagged = tagged.unionByName(side)
+    return tagged.groupBy("bronze_table", BATCH_KEY).agg(
+        F.sum("_delivered").cast("long").alias("rows_delivered"),
+        F.sum("_rejected").cast("long").alias("rows_rejected"),
+        F.sum("_stored").cast("long").alias("rows_in_bronze"),
+    )

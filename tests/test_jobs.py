@@ -45,6 +45,7 @@ WRITING = [
     (layers.incremental_gold_after_reload, layers.CORRECTED_GOLD_HOURLY_SQL),
     (layers.answers_after_corrected_batch, layers.CORRECTED_YELLOW_MONTHLY_AVERAGE_FARE_SQL),
     (layers.refresh_twice, layers.GOLD_HOURLY_SQL),
+    (bronze.bronze_delivery_reconciliation, bronze.BRONZE_DELIVERY_RECONCILIATION_SQL),
 ]
 
 
