@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.feeds import GREEN, YELLOW
 from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, resend_delivery, sql, trip_deliveries
@@ -13,7 +12,7 @@ from farebox.operators.quality import rows_per_date
 from farebox.operators.quality import silver_bronze_reconciliation as reconcile_silver
 from farebox.operators.rollup import monthly_average_amount
 from farebox.operators.unify import canonical_trips
-from farebox.plans.bronze import backfill, delete_batch
+from farebox.plans.bronze import delete_batch
 from farebox.plans.gold import build_gold
 from farebox.plans.refresh import refresh_all_layers, reload_batch
 from farebox.plans.silver import append_feed, build_silver

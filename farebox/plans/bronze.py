@@ -89,11 +89,17 @@ def delete_batch(warehouse: Warehouse, feed: FeedSpec, key: str) -> None:
 
 
 def load_month(
-    source: Deliveries, warehouse: Warehouse, feed: FeedSpec, month: Month, clock: Column | None = None
+    source: Deliveries,
+    warehouse: Warehouse,
+    feed: FeedSpec,
+    month: Month,
+    clock: Column | None = None,
+    check: bool = True,
 ) -> str:
     """Load one month's file straight from its delivery; returns the batch key."""
     key = feed.batch_key(month.year, month.month)
-    replace_batch(warehouse, feed, key, source.read(feed.file_name(month.year, month.month)), clock)
+    raw = source.read(feed.file_name(month.year, month.month), check=check)
+    replace_batch(warehouse, feed, key, raw, clock)
     return key
 
 
@@ -129,9 +135,9 @@ def backfill(
     def task(feed: FeedSpec, source: Deliveries, month: Month):
         def run() -> str:
             if land:
-                land_file(source, warehouse, feed, month)
+                land_file(source, warehouse, feed, month, check=False)
                 return load_from_landing(warehouse, feed, month, clock)
-            return load_month(source, warehouse, feed, month, clock)
+            return load_month(source, warehouse, feed, month, clock, check=False)
 
         return run
 

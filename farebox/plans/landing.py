@@ -34,10 +34,10 @@ def require_files(deliveries: Mapping[FeedSpec, Deliveries], first, last) -> Non
         raise MissingDelivery(f"no delivered file for: {listed}")
 
 
-def land_file(source: Deliveries, warehouse: Warehouse, feed: FeedSpec, month: Month) -> str:
+def land_file(source: Deliveries, warehouse: Warehouse, feed: FeedSpec, month: Month, check: bool = True) -> str:
     """Copy one file to landing table ``{feed}_{YYYY}_{MM}``; returns the table name."""
     table = feed.batch_key(month.year, month.month)
-    source.read(feed.file_name(month.year, month.month)).write.mode("overwrite").parquet(
+    source.read(feed.file_name(month.year, month.month), check=check).write.mode("overwrite").parquet(
         warehouse.landing_path(table)
     )
     return table
@@ -56,5 +56,5 @@ def land_files(
     tables = []
     for feed, source in chosen.items():
         for month in month_range(first, last):
-            tables.append(land_file(source, warehouse, feed, month))
+            tables.append(land_file(source, warehouse, feed, month, check=False))
     return tables

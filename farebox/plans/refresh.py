@@ -52,7 +52,7 @@ def refresh_all_layers(
     months = month_range(first, last)
     if land:
         land_tasks = [
-            (lambda s=source, f=feed, m=month: land_file(s, warehouse, f, m))
+            (lambda s=source, f=feed, m=month: land_file(s, warehouse, f, m, check=False))
             for feed, source in chosen.items()
             for month in months
         ]
@@ -65,7 +65,7 @@ def refresh_all_layers(
         ]
     else:
         load_tasks = [
-            (lambda s=source, f=feed, m=month: load_month(s, warehouse, f, m, clock))
+            (lambda s=source, f=feed, m=month: load_month(s, warehouse, f, m, clock, check=False))
             for feed, source in chosen.items()
             for month in months
         ]

@@ -34,8 +34,12 @@ class Deliveries:
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
-    def read(self, file_name: str) -> DataFrame:
-        """One file's rows with the file's own columns, order and types."""
+    def read(self, file_name: str, check: bool = True) -> DataFrame:
+        """One file's rows with the file's own columns, order and types.
+
+        A missing file raises :class:`MissingDelivery`; ``check=False`` lets a
+        store skip a separate presence check the caller has already made.
+        """
         raise NotImplementedError
 
     def exists(self, file_name: str) -> bool:
@@ -75,7 +79,7 @@ class FileDirectory(Deliveries):
     def _path(self, file_name: str) -> str:
         return f"{self.root}/{file_name}"
 
-    def read(self, file_name: str) -> DataFrame:
+    def read(self, file_name: str, check: bool = True) -> DataFrame:
         try:
             return self.spark.read.parquet(self._path(file_name))
         except AnalysisException as exc:
@@ -113,8 +117,9 @@ class DeliveryTable(Deliveries):
             self._table = self.spark.read.parquet(self.path)
         return self._table
 
-    def read(self, file_name: str) -> DataFrame:
-        if not self.exists(file_name):
+    def read(self, file_name: str, check: bool = True) -> DataFrame:
+        """One file's rows; ``check=False`` skips the presence check when the caller has done it."""
+        if check and not self.exists(file_name):
             raise MissingDelivery(f"no delivered file {file_name} in {self.path}")
         return self._slice([file_name]).drop(self.source_column)
 
