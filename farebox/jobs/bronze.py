@@ -27,7 +27,7 @@ def loaded_bronze(spark: SparkSession, deliveries_dir: str, feeds=(GREEN, YELLOW
 
 
 def load_bronze_batches(spark: SparkSession, deliveries_dir: str, first: str = DEFAULT_FIRST, last: str = DEFAULT_LAST) -> DataFrame:
-    """Load every batch of both feeds into bronze (twice, in reverse order the second time).
+    """Load every batch of both feeds into bronze twice, the second time feeds in the other order.
 
     Returns yellow bronze read back; reloading replaces each batch exactly, so
     the rows equal one load.
