@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.feeds import GREEN, YELLOW
+from farebox.feeds import feed as feed_named
 from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, resend_delivery, sql, trip_deliveries
 from farebox.jobs.bronze import loaded_bronze
 from farebox.operators.quality import gold_silver_reconciliation as reconcile_gold
@@ -64,12 +65,23 @@ def append_to_silver(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     return rows_per_date(warehouse.read_silver(), "pickup_date")
 
 
-def refresh_twice(spark: SparkSession, deliveries_dir: str, first: str = DEFAULT_FIRST, last: str = DEFAULT_LAST) -> DataFrame:
-    """Run the full refresh twice in a row and return gold read back."""
+def refresh_twice(
+    spark: SparkSession,
+    deliveries_dir: str,
+    first: str = DEFAULT_FIRST,
+    last: str = DEFAULT_LAST,
+    feeds: tuple[str, ...] = ("green_tripdata", "yellow_tripdata"),
+) -> DataFrame:
+    """Run the full refresh twice in a row and return gold read back.
+
+    ``feeds`` names the feeds whose files are landed and loaded; silver and
+    gold are rebuilt from every bronze table present.
+    """
     warehouse = Warehouse.scratch(spark, "refresh")
     deliveries = trip_deliveries(spark, deliveries_dir)
-    refresh_all_layers(deliveries, warehouse, first, last)
-    refresh_all_layers(deliveries, warehouse, first, last)
+    chosen = [feed_named(f) for f in feeds]
+    refresh_all_layers(deliveries, warehouse, first, last, feeds=chosen)
+    refresh_all_layers(deliveries, warehouse, first, last, feeds=chosen)
     return warehouse.read_gold()
 
 
