@@ -49,6 +49,7 @@ def test_reload_green_may_keeps_april_row_on_shared_date(loaded):
 
 def test_reload_with_only_failing_rows_empties_batch(loaded):
     spark, tmp, files, warehouse = loaded
+    # A made-up corrected delivery whose only row fails the gate.
     bad = [trip(YELLOW, dt.datetime(2023, 5, 3), dt.datetime(2023, 5, 3, 0, 5), -1.0, 5.0)]
     write_file(spark, f"{tmp}/fix", YELLOW, (2023, 5), bad)
     before = per_batch(warehouse, YELLOW)
@@ -59,6 +60,7 @@ def test_reload_with_only_failing_rows_empties_batch(loaded):
 
 
 def test_each_guarded_column_negative_then_null_is_dropped(spark, tmp_path):
+    # Made-up rows: each guarded column in turn is negative, then NULL.
     rows = []
     for c in GUARDED_COLUMNS:
         for bad in (-0.01, None):
