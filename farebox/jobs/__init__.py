@@ -30,6 +30,21 @@ def trip_deliveries(spark: SparkSession, deliveries_dir: str) -> dict[FeedSpec,
     return {f: DeliveryTable(spark, f"{root}/{name}") for f, name in DELIVERY_TABLES.items()}
 
 
+def bronze_views(spark: SparkSession, deliveries_dir: str, first: str = DEFAULT_FIRST, last: str = DEFAULT_LAST) -> dict:
+    """Bronze rows of both feeds for the range, computed without writing.
+
+    Both feeds' files are checked for presence first, side by side, so a
+    missing month fails the job before anything runs.
+    """
+    from farebox.plans.bronze import bronze_view
+    from farebox.plans.concurrent import run_all
+    from farebox.plans.landing import require_files
+
+    deliveries = trip_deliveries(spark, deliveries_dir)
+    run_all([lambda f=f: require_files({f: deliveries[f]}, first, last) for f in deliveries])
+    return {f: bronze_view(deliveries[f], f, first, last, check=False) for f in (GREEN, YELLOW)}
+
+
 def resend_delivery(spark: SparkSession, deliveries_dir: str) -> DeliveryTable:
     """The table of corrected re-deliveries in a folder."""
     return DeliveryTable(spark, f"{deliveries_dir.rstrip('/')}/{RESEND_TABLE}")

@@ -12,8 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.feeds import GREEN, YELLOW
-from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, sql, trip_deliveries
+from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, bronze_views, sql
 from farebox.operators.rollup import (
     daily_totals_by_fleet,
     hourly_rollup,
@@ -25,13 +24,11 @@ from farebox.operators.rollup import (
     passengers_by_hour_of_day,
 )
 from farebox.operators.unify import silver_trips
-from farebox.plans.bronze import bronze_view
 
 
 def silver_view(spark: SparkSession, deliveries_dir: str, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
     """Silver rows of both feeds for the range, computed without writing."""
-    deliveries = trip_deliveries(spark, deliveries_dir)
-    return silver_trips({f: bronze_view(deliveries[f], f, first, last) for f in (GREEN, YELLOW)})
+    return silver_trips(bronze_views(spark, deliveries_dir, first, last))
 
 
 def gold_view(spark: SparkSession, deliveries_dir: str, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:

@@ -77,9 +77,11 @@ def validate_file_schema(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     computed once from the schema and attached to each of its files.
     """
     deliveries = trip_deliveries(spark, deliveries_dir)
-    sources = [(YELLOW, "yellow_trips", deliveries[YELLOW])]
-    sources.append((feed_named("green_tripdata"), "green_trips", deliveries[feed_named("green_tripdata")]))
-    sources.append((YELLOW, "yellow_resend", resend_delivery(spark, deliveries_dir)))
+    sources = [
+        (YELLOW, "yellow_trips", deliveries[YELLOW]),
+        (GREEN, "green_trips", deliveries[GREEN]),
+        (YELLOW, "yellow_resend", resend_delivery(spark, deliveries_dir)),
+    ]
     out = None
     for spec, table_name, source in sources:
         diffs = schema_differences(source.table().schema, spec.schema)

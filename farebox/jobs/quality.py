@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.feeds import GREEN, YELLOW
-from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, resend_delivery, sql, trip_deliveries
+from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, bronze_views, resend_delivery, sql, trip_deliveries
 from farebox.operators import quality as q
-from farebox.plans.bronze import bronze_view
 
 
 def _bronze(spark: SparkSession, deliveries_dir: str, first=DEFAULT_FIRST, last=DEFAULT_LAST):
-    deliveries = trip_deliveries(spark, deliveries_dir)
-    return {f: bronze_view(deliveries[f], f, first, last) for f in (GREEN, YELLOW)}
+    return bronze_views(spark, deliveries_dir, first, last)
 
 
 def reversed_trip_alerts(spark: SparkSession, deliveries_dir: str) -> DataFrame:
