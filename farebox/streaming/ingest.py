@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,16 +41,26 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def arriving_files(
-    spark: SparkSession, inbox: str, schema: T.StructType | None = None, max_files: int = MAX_FILES_PER_TRIGGER
+    spark: SparkSession,
+    inbox: str,
+    schema: T.StructType | None = None,
+    max_files: int = MAX_FILES_PER_TRIGGER,
+    fallback: T.StructType | None = None,
 ) -> DataFrame:
     """Rows of files as they arrive in ``inbox``, with the ``source_file`` that carried each.
 
-    Without ``schema`` the layout of the files present at start is used. At
-    most ``max_files`` Parquet files enter one micro-batch, which bounds the
-    work per batch when a large backlog arrives at once.
+    Without ``schema`` the layout of the files present at start is used, or
+    ``fallback`` when the inbox is still empty. At most ``max_files`` Parquet
+    files enter one micro-batch, which bounds the work per batch when a large
+    backlog arrives at once.
     """
     if schema is None:
-        schema = spark.read.option("recursiveFileLookup", "true").parquet(inbox).schema
+        try:
+            schema = spark.read.option("recursiveFileLookup", "true").parquet(inbox).schema
+        except AnalysisException:
+            if fallback is None:
+                raise
+            schema = fallback
     rows = (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
@@ -61,7 +72,7 @@ def arriving_files(
 
 def bronze_stream(spark: SparkSession, inbox: str, feed: FeedSpec, schema: T.StructType | None = None) -> DataFrame:
     """Conformed, gated rows of arriving files in bronze layout; load time is the arrival batch's."""
-    raw = arriving_files(spark, inbox, schema)
+    raw = arriving_files(spark, inbox, schema, fallback=feed.schema)
     conformed = conform(raw, feed, keep=(SOURCE_FILE,))
     return add_lineage(apply_gate(conformed, feed), feed, batch_key_from_file(SOURCE_FILE))
 
@@ -160,7 +171,7 @@ def maintain_gate_counts(spark: SparkSession, inboxes: Mapping[FeedSpec, str], o
     """Keep per-file counts of rows read, kept and dropped by the gate current."""
     parts = []
     for f, inbox in inboxes.items():
-        raw = conform(arriving_files(spark, inbox), f, keep=(SOURCE_FILE,))
+        raw = conform(arriving_files(spark, inbox, fallback=f.schema), f, keep=(SOURCE_FILE,))
         parts.append(raw.select(batch_key_from_file(SOURCE_FILE).alias(BATCH_KEY), gate_outcome(f).alias("_outcome")))
     rows = parts[0]
     for p in parts[1:]:

@@ -77,3 +77,14 @@ def test_streamed_silver_is_partitioned_by_date(spark, tmp_path, inboxes):
     assert df.count() == 13
     assert df.where(F.col("pickup_date").isNull()).count() == 1
     assert any(p.name.startswith("pickup_date=") for p in (tmp_path / "silver").iterdir())
+
+
+def test_stream_started_on_an_empty_inbox_picks_up_later_files(spark, tmp_path, inboxes):
+    import os
+
+    os.makedirs(inboxes[YELLOW])
+    bronze, ckpt = f"{tmp_path}/bronze", f"{tmp_path}/ckpt"
+    ingest.ingest_bronze(spark, inboxes[YELLOW], YELLOW, bronze, ckpt)
+    arrive(spark, {YELLOW: inboxes[YELLOW]}, [(2023, 1)])
+    ingest.ingest_bronze(spark, inboxes[YELLOW], YELLOW, bronze, ckpt)
+    assert spark.read.parquet(bronze).count() == 4
