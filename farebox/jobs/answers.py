@@ -18,6 +18,7 @@ from farebox.operators.rollup import (
     hourly_rollup,
     monthly_average_amount,
     monthly_average_from_trips,
+    monthly_by_vendor,
     monthly_fare_by_fleet,
     passengers_by_date_hour,
     passengers_by_day_hour,
@@ -68,6 +69,11 @@ def monthly_average_fare_from_trips(spark: SparkSession, deliveries_dir: str) ->
     return monthly_average_from_trips(silver_view(spark, deliveries_dir), "yellow", "2023-01", "2023-05")
 
 
+def trips_by_vendor_month(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Trips, average amount and average passengers per fleet, meter vendor and month."""
+    return monthly_by_vendor(silver_view(spark, deliveries_dir))
+
+
 def daily_trip_totals_by_fleet(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     """Trips, amount and passengers per pickup date and fleet."""
     return daily_totals_by_fleet(gold_view(spark, deliveries_dir))
@@ -118,3 +124,10 @@ SELECT pickup_date, color, CAST(sum(quantity) AS BIGINT) AS trips,
        {sql.from_units('sum(amount_units)')} AS total_amount,
        {sql.from_units('sum(passenger_units)')} AS passenger_count
 FROM gold_units GROUP BY ALL"""
+
+TRIPS_BY_VENDOR_MONTH_SQL = f"""WITH {_LAYERS}
+SELECT color, vendor_id, CAST(year(pickup_date) AS INT) AS year, CAST(month(pickup_date) AS INT) AS month,
+       count(*) AS trips,
+       {sql.ratio(f"sum({sql.units('total_amount')})", 'count(*)')} AS average_total_amount,
+       {sql.ratio(f"sum({sql.units('passenger_count')})", 'count(*)')} AS average_passenger_count
+FROM silver WHERE pickup_date IS NOT NULL GROUP BY ALL"""

@@ -153,3 +153,21 @@ def sum_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataF
         F.count(F.lit(1)).alias("rows"),
         *[from_units(F.sum(to_units(m))).cast("double").alias(m) for m in measures],
     )
+
+
+def monthly_by_vendor(silver: DataFrame) -> DataFrame:
+    """Trips, average amount and average passengers per (fleet, meter vendor, year, month).
+
+    Read from silver, which keeps the vendor; rows without a pickup date are
+    left out. Averages are exact and rounded half away from zero.
+    """
+    trips = F.count(F.lit(1))
+    return (
+        silver.where(F.col("pickup_date").isNotNull())
+        .groupBy("color", "vendor_id", F.year("pickup_date").alias("year"), F.month("pickup_date").alias("month"))
+        .agg(
+            trips.alias("trips"),
+            rounded_ratio(F.sum(to_units("total_amount")), trips).alias("average_total_amount"),
+            rounded_ratio(F.sum(to_units("passenger_count")), trips).alias("average_passenger_count"),
+        )
+    )

@@ -13,6 +13,7 @@ LAZY = [
     (answers.monthly_average_fare_by_fleet, answers.MONTHLY_AVERAGE_FARE_BY_FLEET_SQL, None),
     (answers.monthly_average_fare_from_trips, answers.YELLOW_MONTHLY_AVERAGE_FROM_TRIPS_SQL, ("year", "month")),
     (answers.daily_trip_totals_by_fleet, answers.DAILY_TRIP_TOTALS_BY_FLEET_SQL, None),
+    (answers.trips_by_vendor_month, answers.TRIPS_BY_VENDOR_MONTH_SQL, None),
     (quality.reversed_trip_alerts, quality.REVERSED_TRIP_ALERTS_SQL, None),
     (quality.reversed_trips, quality.REVERSED_TRIPS_SQL, None),
     (quality.reversed_trips_by_batch, quality.REVERSED_TRIPS_BY_BATCH_SQL, None),
