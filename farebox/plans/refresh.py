@@ -18,7 +18,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.feeds import BATCH_KEY, FeedSpec
+from farebox.feeds import BATCH_KEY, FEEDS, FeedSpec
 from farebox.functions.months import month_range
 from farebox.operators.conform import check_conformable
 from farebox.plans.bronze import load_from_landing, load_month, replace_batch
@@ -94,7 +94,9 @@ def reload_batch(
 
     The delivery's columns are checked before anything is written. With
     ``landing`` the landing copy is replaced first. With ``update_layers``
-    silver and gold are refreshed for the touched dates only.
+    silver and gold are refreshed for the touched dates only; a silver date
+    holds every fleet, so those dates are rebuilt from the bronze of all
+    ``feeds`` (default: every known feed; an absent bronze table is empty).
     """
     check_conformable(raw.schema, feed)
     before = batch_dates(warehouse, feed, key) if update_layers else []
@@ -106,7 +108,7 @@ def reload_batch(
         return []
     after = batch_dates(warehouse, feed, key)
     touched = sorted(set(before) | set(after), key=lambda d: (d is None, d))
-    layer_feeds = list(feeds) if feeds is not None else [feed]
+    layer_feeds = list(feeds) if feeds is not None else list(FEEDS.values())
     refresh_silver_dates(warehouse, layer_feeds, touched, clock)
     refresh_gold_dates(warehouse, touched)
     return touched

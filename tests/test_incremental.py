@@ -46,3 +46,14 @@ def test_reload_rewrites_only_touched_dates(spark, tmp_path):
     build_silver(rebuilt, (GREEN, YELLOW))
     build_gold(rebuilt)
     assert normalise(warehouse.read_gold().collect()) == normalise(rebuilt.read_gold().collect())
+
+
+def test_reload_without_naming_feeds_keeps_other_fleets(spark, tmp_path):
+    write_golden(spark, f"{tmp_path}/files")
+    files = FileDirectory(spark, f"{tmp_path}/files")
+    warehouse = Warehouse(spark, f"{tmp_path}/wh")
+    refresh_all_layers({GREEN: files, YELLOW: files}, warehouse, "2023-01", "2023-05")
+    before = normalise(warehouse.read_gold().collect())
+    may = files.read(YELLOW.file_name(2023, 5))
+    reload_batch(warehouse, YELLOW, YELLOW.batch_key(2023, 5), may, update_layers=True)
+    assert normalise(warehouse.read_gold().collect()) == before
