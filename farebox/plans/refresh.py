@@ -70,7 +70,8 @@ def refresh_all_layers(
             for month in months
         ]
     run_all(load_tasks, max_concurrent)
-    build_silver(warehouse, list(deliveries), clock)
+    every_feed = list(dict.fromkeys([*FEEDS.values(), *deliveries]))
+    build_silver(warehouse, every_feed, clock)
     build_gold(warehouse)
 
 

@@ -108,3 +108,10 @@ def test_refresh_without_landing_gives_same_gold(spark, golden, tmp_path):
     refresh_all_layers({GREEN: files, YELLOW: files}, direct, "2023-01", "2023-05", land=False)
     assert gold_rows(direct) == gold_rows(golden)
     assert not direct.exists(direct.landing_path(YELLOW.batch_key(2023, 1)))
+
+
+def test_refreshing_one_feed_keeps_the_other_in_silver_and_gold(spark, golden, tmp_path):
+    files = FileDirectory(spark, golden.root.rsplit("/", 1)[0] + "/files")
+    before = gold_rows(golden)
+    refresh_all_layers({YELLOW: files}, golden, "2023-05", "2023-05")
+    assert gold_rows(golden) == before
