@@ -6,12 +6,14 @@ from pyspark.sql import SparkSession
 
 # Settings the library relies on: adaptive execution re-plans shuffles at run
 # time (coalescing small partitions, splitting skewed ones on rebalance and
-# joins), and trip times are kept as timestamps without time zone.
+# joins) and sizes rebalanced writes at about 128 MB per file, and trip times
+# are kept as timestamps without time zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
