@@ -102,3 +102,17 @@ def test_validate_file_schema_lists_every_difference(spark, sf001):
     files = {r[0] for r in ingest.validate_file_schema(spark, sf001).select("source_file").collect()}
     _, green_files = duck_rows("SELECT DISTINCT source_file FROM green_trips", sf001)
     assert {r[0] for r in green_files} <= files
+
+
+def test_scanning_a_month_without_a_file_is_an_error(spark, sf001):
+    from farebox.sources.deliveries import MissingDelivery
+
+    with pytest.raises(MissingDelivery, match="2023-07"):
+        ingest.scan_monthly_file(spark, sf001, month="2023-07")
+
+
+def test_relanded_table_takes_the_redelivery_layout(spark, sf001):
+    landed = ingest.replace_landing_copy(spark, sf001)
+    resend = spark.read.parquet(f"{sf001}/yellow_resend.parquet").drop("source_file")
+    assert landed.schema == resend.schema
+    assert landed.count() == resend.count()
