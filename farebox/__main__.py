@@ -7,6 +7,7 @@ and a warehouse folder:
 ``reload``   replace one batch from a corrected file, then refresh only the dates it touches
 ``compact``  rewrite a feed's bronze into fewer, larger files
 ``answer``   print an answer computed from the gold table
+``stream``   process newly arrived files once (``availableNow``) into a streamed table
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from farebox.operators.rollup import (
 )
 from farebox.session import build_session
 
+STREAMS = ("bronze", "silver", "rollup", "alerts", "gate-counts")
+
 ANSWERS = {
     "monthly-average-fare": lambda gold, a: monthly_average_amount(gold, a.color, a.first, a.last),
     "passengers-by-day-hour": lambda gold, a: passengers_by_day_hour(gold, a.from_date, a.to_date),
@@ -63,9 +66,37 @@ def parser() -> argparse.ArgumentParser:
     a.add_argument("--last", default="2023-05")
     a.add_argument("--from-date", type=dt.date.fromisoformat, default=dt.date(2023, 5, 1))
     a.add_argument("--to-date", type=dt.date.fromisoformat, default=dt.date(2023, 5, 31))
+
+    s = sub.add_parser("stream", help="process newly arrived files once into a streamed table")
+    s.add_argument("target", choices=sorted(STREAMS))
+    s.add_argument("--inbox", action="append", required=True, metavar="FEED=FOLDER", help="repeat per feed")
+    s.add_argument("--output", required=True, help="table the stream appends to or keeps current")
+    s.add_argument("--checkpoint", required=True, help="shared folder keeping the stream's progress")
     return p
 
 
+def _run_stream(spark, args) -> None:
+    from farebox.streaming import ingest
+
+    inboxes = {}
+    for item in args.inbox:
+        name, _, folder = item.partition("=")
+        inboxes[feed(name)] = folder
+    if args.target == "bronze":
+        (spec, inbox), *rest = inboxes.items()
+        if rest:
+            raise SystemExit("bronze streams take one feed; start one per feed")
+        ingest.ingest_bronze(spark, inbox, spec, args.output, args.checkpoint)
+    elif args.target == "silver":
+        ingest.ingest_silver(spark, inboxes, args.output, args.checkpoint)
+    elif args.target == "rollup":
+        ingest.maintain_hourly_rollup(spark, inboxes, args.output, args.checkpoint)
+    elif args.target == "alerts":
+        ingest.maintain_reversed_alerts(spark, inboxes, args.output, args.checkpoint)
+    else:
+        ingest.maintain_gate_counts(spark, inboxes, args.output, args.checkpoint)
+
+
 def main(argv: list[str] | None = None) -> int:
     from farebox.functions.months import parse_month
     from farebox.plans.bronze import compact_bronze
@@ -75,6 +106,9 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser().parse_args(argv)
     spark = build_session(args.master, app_name=f"farebox-{args.command}")
+    if args.command == "stream":
+        _run_stream(spark, args)
+        return 0
     warehouse = Warehouse(spark, args.warehouse)
     if args.command == "refresh":
         files = FileDirectory(spark, args.files)
