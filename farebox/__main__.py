@@ -25,7 +25,7 @@ from farebox.operators.rollup import (
 )
 from farebox.session import build_session
 
-STREAMS = ("bronze", "silver", "rollup", "alerts", "gate-counts")
+STREAMS = ("bronze", "silver", "rollup", "alerts", "gate-counts", "monthly-fare")
 
 ANSWERS = {
     "monthly-average-fare": lambda gold, a: monthly_average_amount(gold, a.color, a.first, a.last),
@@ -82,11 +82,14 @@ def _run_stream(spark, args) -> None:
     for item in args.inbox:
         name, _, folder = item.partition("=")
         inboxes[feed(name)] = folder
-    if args.target == "bronze":
+    if args.target in ("bronze", "monthly-fare"):
         (spec, inbox), *rest = inboxes.items()
         if rest:
-            raise SystemExit("bronze streams take one feed; start one per feed")
-        ingest.ingest_bronze(spark, inbox, spec, args.output, args.checkpoint)
+            raise SystemExit(f"{args.target} streams take one feed; start one per feed")
+        if args.target == "bronze":
+            ingest.ingest_bronze(spark, inbox, spec, args.output, args.checkpoint)
+        else:
+            ingest.maintain_monthly_average_fare(spark, inbox, spec, args.output, args.checkpoint)
     elif args.target == "silver":
         ingest.ingest_silver(spark, inboxes, args.output, args.checkpoint)
     elif args.target == "rollup":
