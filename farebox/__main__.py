@@ -47,6 +47,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--last", default="2023-05")
     r.add_argument("--feeds", nargs="+", default=sorted(FEEDS), help="feed names or colours")
     r.add_argument("--no-landing", action="store_true", help="load bronze straight from the files")
+    r.add_argument("--incremental", action="store_true", help="rewrite only the silver and gold dates the batches touch")
 
     b = sub.add_parser("reload", help="replace one batch from a corrected file")
     b.add_argument("--file", required=True, help="the corrected delivery (a Parquet file or folder)")
@@ -116,7 +117,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         files = FileDirectory(spark, args.files)
         chosen = [feed(f) for f in args.feeds]
-        refresh_all_layers({f: files for f in chosen}, warehouse, args.first, args.last, land=not args.no_landing)
+        refresh_all_layers(
+            {f: files for f in chosen},
+            warehouse,
+            args.first,
+            args.last,
+            land=not args.no_landing,
+            incremental=args.incremental,
+        )
     elif args.command == "reload":
         spec, m = feed(args.feed), parse_month(args.month)
         corrected = spark.read.parquet(args.file)

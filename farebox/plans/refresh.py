@@ -39,17 +39,23 @@ def refresh_all_layers(
     clock: Column | None = None,
     max_concurrent: int = DEFAULT_CONCURRENCY,
     land: bool = True,
+    incremental: bool = False,
 ) -> None:
     """Landing, bronze, silver and gold for the range; bronze changes only in-range batches.
 
     Every file is checked before the first write. Landing precedes bronze for
     each batch; independent batches run side by side. With ``land=False`` the
     landing copy is skipped and bronze is loaded straight from the deliveries,
-    which saves writing every delivered byte once more.
+    which saves writing every delivered byte once more. By default silver and
+    gold are rebuilt in full; with ``incremental=True`` only the dates the
+    reloaded batches had before or have now are rewritten, which keeps a
+    monthly run proportional to the month instead of the whole history.
     """
     chosen = {f: deliveries[f] for f in (feeds or deliveries)}
     require_files(chosen, first, last)
     months = month_range(first, last)
+    batches = [(f, f.batch_key(m.year, m.month)) for f in chosen for m in months]
+    before = _dates_of(warehouse, batches) if incremental else set()
     if land:
         land_tasks = [
             (lambda s=source, f=feed, m=month: land_file(s, warehouse, f, m, check=False))
@@ -71,10 +77,27 @@ def refresh_all_layers(
         ]
     run_all(load_tasks, max_concurrent)
     every_feed = list(dict.fromkeys([*FEEDS.values(), *deliveries]))
+    if incremental:
+        touched = sorted(before | _dates_of(warehouse, batches), key=lambda d: (d is None, d))
+        refresh_silver_dates(warehouse, every_feed, touched, clock)
+        refresh_gold_dates(warehouse, touched)
+        return
     build_silver(warehouse, every_feed, clock)
     build_gold(warehouse)
 
 
+def _dates_of(warehouse: Warehouse, batches: list[tuple[FeedSpec, str]]) -> set:
+    """Pickup dates the given batches hold in bronze, in one query per feed."""
+    dates: set = set()
+    by_feed: dict[FeedSpec, list[str]] = {}
+    for feed, key in batches:
+        by_feed.setdefault(feed, []).append(key)
+    for feed, keys in by_feed.items():
+        bronze = warehouse.read_bronze(feed).where(F.col(BATCH_KEY).isin(keys))
+        dates |= {r[0] for r in bronze.select(feed.pickup_date).distinct().collect()}
+    return dates
+
+
 def batch_dates(warehouse: Warehouse, feed: FeedSpec, key: str) -> list:
     """Pickup dates batch ``key`` currently has in bronze (None for the NULL date)."""
     bronze = warehouse.read_bronze(feed).where(F.col(BATCH_KEY) == key)

@@ -57,3 +57,25 @@ def test_reload_without_naming_feeds_keeps_other_fleets(spark, tmp_path):
     may = files.read(YELLOW.file_name(2023, 5))
     reload_batch(warehouse, YELLOW, YELLOW.batch_key(2023, 5), may, update_layers=True)
     assert normalise(warehouse.read_gold().collect()) == before
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, tmp_path):
+    write_golden(spark, f"{tmp_path}/files")
+    files = FileDirectory(spark, f"{tmp_path}/files")
+    full = Warehouse(spark, f"{tmp_path}/full")
+    refresh_all_layers({GREEN: files, YELLOW: files}, full, "2023-01", "2023-05")
+    inc = Warehouse(spark, f"{tmp_path}/inc")
+    refresh_all_layers({GREEN: files, YELLOW: files}, inc, "2023-01", "2023-03")
+    write_file(spark, f"{tmp_path}/files2", YELLOW, (2023, 1), rows_of(YELLOW, (2023, 1), exclude=("y2",)))
+    for m in ((2023, 4), (2023, 5)):
+        for feed in (GREEN, YELLOW):
+            write_file(spark, f"{tmp_path}/files2", feed, m, rows_of(feed, m))
+    write_file(spark, f"{tmp_path}/files2", GREEN, (2023, 1), rows_of(GREEN, (2023, 1)))
+    later = FileDirectory(spark, f"{tmp_path}/files2")
+    refresh_all_layers({GREEN: later, YELLOW: later}, inc, "2023-04", "2023-05", incremental=True)
+    refresh_all_layers({YELLOW: later}, inc, "2023-01", "2023-01", incremental=True)
+    refresh_all_layers({YELLOW: files}, inc, "2023-01", "2023-01", incremental=True)
+    assert normalise(inc.read_gold().collect()) == normalise(full.read_gold().collect())
+    assert normalise(inc.read_silver().drop("__timestamp").collect()) == normalise(
+        full.read_silver().drop("__timestamp").collect()
+    )
