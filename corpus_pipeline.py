@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.llm import identifiers, mixing, quality
+from farebox.llm import identifiers, mixing, near_duplicates, packing, quality
 from farebox.llm.tables import read_table, saved
 
 
@@ -17,6 +17,11 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return quality.keep_good_documents(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group that shares most of its five-word shingles."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
     return identifiers.redact_documents(docs)
@@ -27,10 +32,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.mix_documents(docs)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2048 tokens.
+
+    A document that the mix repeats is packed once for every copy.
+    """
+    return packing.pack_documents(docs)
+
+
 STAGES = [
     ("quality", drop_poor_documents),
+    ("near duplicates", drop_near_duplicates),
     ("pii", redact_personal_data),
     ("mixing", mix_sources),
+    ("packing", pack_sequences),
 ]
 
 
@@ -38,5 +53,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages applied to the ``documents`` table."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), f"pipeline-{name}")
+        docs = saved(stage(spark, docs, folder), f"pipeline-{name.replace(' ', '-')}")
     return docs

@@ -38,7 +38,7 @@ PASSES = 4
 BLOCKS = 32
 ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "logs", "ways", "rare")
 # Words are counted together until so many different ones are held.
-HELD = 1 << 20
+HELD = 1 << 19
 
 
 def tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken together up to so many bytes; a longer one is taken alone.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 20
 
 _random = np.random.default_rng(20)
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
