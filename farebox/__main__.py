@@ -135,7 +135,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "compact":
         compact_bronze(warehouse, feed(args.feed))
     else:
-        ANSWERS[args.name](warehouse.read_gold(), args).show(1000, truncate=False)
+        answer = ANSWERS[args.name](warehouse.read_gold(), args)
+        print(*answer.columns, sep="\t")
+        for row in answer.toLocalIterator():
+            print(*row, sep="\t")
     return 0
 
 

@@ -1,7 +1,7 @@
 """Column-level building blocks shared by the operators: gate predicates,
 exact decimal ratios and month and batch-key arithmetic."""
 
-from farebox.functions.exact import from_units, rounded_ratio, to_units
+from farebox.functions.exact import exact_average, exact_sum, rounded_ratio
 from farebox.functions.gate import has_negative, has_null, passes_gate, rejection_reason
 from farebox.functions.months import (
     Month,
@@ -13,7 +13,8 @@ from farebox.functions.months import (
 __all__ = [
     "Month",
     "batch_key_from_file",
-    "from_units",
+    "exact_average",
+    "exact_sum",
     "has_negative",
     "has_null",
     "month_range",
@@ -21,5 +22,4 @@ __all__ = [
     "passes_gate",
     "rejection_reason",
     "rounded_ratio",
-    "to_units",
 ]

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.feeds import GREEN, YELLOW, feed as feed_named
-from farebox.functions.exact import from_units, to_units
+from farebox.functions.exact import exact_sum
 from farebox.functions.months import parse_month
 from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, resend_delivery, sql, trip_deliveries
 from farebox.operators.conform import conform, schema_differences
 from farebox.plans.landing import land_files, missing_files
-from farebox.sources.deliveries import MissingDelivery, SOURCE_FILE
+from farebox.sources.deliveries import SOURCE_FILE
 from farebox.sources.warehouse import Warehouse
 
 
@@ -39,7 +39,7 @@ def land_monthly_files(spark: SparkSession, deliveries_dir: str, first: str = DE
     parts = [
         warehouse.read_landing(t).agg(
             F.count(F.lit(1)).alias("row_count"),
-            from_units(F.sum(to_units("total_amount"))).cast("double").alias("total_amount_sum"),
+            exact_sum("total_amount").alias("total_amount_sum"),
         ).select(F.lit(t).alias("landing_table"), "row_count", "total_amount_sum")
         for t in tables
     ]
@@ -115,13 +115,6 @@ def missing_month_files(spark: SparkSession, deliveries_dir: str, first: str = "
     return spark.createDataFrame(pairs, "feed string, month string")
 
 
-def require_month_files(spark: SparkSession, deliveries_dir: str, first: str, last: str) -> None:
-    """Raise :class:`MissingDelivery` when any (feed, month) in the range has no file."""
-    pairs = missing_files(trip_deliveries(spark, deliveries_dir), first, last)
-    if pairs:
-        raise MissingDelivery("no delivered file for: " + ", ".join(f"{f} {m}" for f, m in pairs))
-
-
 _RESEND_COLUMNS = ", ".join(f"CAST({n} AS {sql_type}) AS {n}" for n, sql_type in (
     ("VendorID", "BIGINT"), ("tpep_pickup_datetime", "TIMESTAMP"), ("tpep_dropoff_datetime", "TIMESTAMP"),
     ("passenger_count", "DOUBLE"), ("trip_distance", "DOUBLE"), ("RatecodeID", "DOUBLE"),

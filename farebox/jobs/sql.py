@@ -3,7 +3,7 @@
 The reference statements run on DuckDB over the delivery tables registered
 as views ``yellow_trips``, ``green_trips`` and ``yellow_resend``. They state
 each job's result independently of the Spark code: the gate as a plain
-conjunction, sums in integer cents, and ratios rounded half away from zero by
+conjunction, sums in whole millionths, and ratios rounded half away from zero by
 integer division.
 """
 
@@ -28,18 +28,18 @@ def batch_key(col: str = "source_file") -> str:
 
 
 def units(col: str) -> str:
-    """A decimal-valued double as integer hundredths."""
-    return f"CAST(round({col} * 100) AS BIGINT)"
+    """A decimal-valued double as whole millionths."""
+    return f"CAST(round({col} * 1000000) AS HUGEINT)"
 
 
 def from_units(expr: str) -> str:
-    return f"CAST({expr} AS DOUBLE) / 100"
+    return f"CAST({expr} AS DOUBLE) / 1000000"
 
 
 def ratio(units_sum: str, count: str) -> str:
-    """units_sum / count in hundredths, rounded half away from zero, as DOUBLE."""
+    """units_sum / count to two decimals, rounded half away from zero, as DOUBLE."""
     return (
-        f"CAST(sign({units_sum}) * ((2 * abs({units_sum}) + ({count})) // (2 * ({count}))) AS DOUBLE) / 100"
+        f"CAST(sign({units_sum}) * ((2 * abs({units_sum}) + 10000 * ({count})) // (20000 * ({count}))) AS DOUBLE) / 100"
     )
 
 
@@ -61,7 +61,7 @@ def canonical(feed: FeedSpec, source: str) -> str:
 
 
 def layers(first: str = "2023-01", last: str = "2023-05", yellow_bronze: str | None = None) -> str:
-    """WITH-list: green_bronze, yellow_bronze, silver and gold_units (sums in hundredths)."""
+    """WITH-list: green_bronze, yellow_bronze, silver and gold_units (sums in millionths)."""
     yb = yellow_bronze or bronze(YELLOW, first, last)
     return f"""
 green_bronze AS ({bronze(GREEN, first, last)}),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.feeds import BATCH_KEY, FeedSpec
-from farebox.functions.exact import from_units, to_units
+from farebox.functions.exact import exact_sum
 from farebox.functions.months import batch_key_from_file, file_month_start
 
 
@@ -139,17 +139,17 @@ def gold_silver_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
         "color",
         "pickup_date",
         F.lit(1).cast("long").alias("_rows"),
-        to_units("total_amount").alias("_s_units"),
+        F.col("total_amount").alias("_s"),
         zero.alias("_qty"),
-        zero.alias("_g_units"),
+        F.lit(0.0).alias("_g"),
     )
     g = gold.select(
         "color",
         "pickup_date",
         zero.alias("_rows"),
-        zero.alias("_s_units"),
+        F.lit(0.0).alias("_s"),
         F.col("quantity").cast("long").alias("_qty"),
-        to_units("total_amount").alias("_g_units"),
+        F.col("total_amount").alias("_g"),
     )
     return (
         s.unionByName(g)
@@ -157,18 +157,10 @@ def gold_silver_reconciliation(silver: DataFrame, gold: DataFrame) -> DataFrame:
         .agg(
             F.sum("_rows").alias("silver_rows"),
             F.sum("_qty").alias("gold_quantity"),
-            F.sum("_s_units").alias("_s"),
-            F.sum("_g_units").alias("_g"),
+            exact_sum("_s").alias("silver_total_amount"),
+            exact_sum("_g").alias("gold_total_amount"),
         )
         .where(F.col("silver_rows") > 0)
-        .select(
-            "color",
-            "pickup_date",
-            "silver_rows",
-            "gold_quantity",
-            from_units("_s").cast("double").alias("silver_total_amount"),
-            from_units("_g").cast("double").alias("gold_total_amount"),
-        )
     )
 
 

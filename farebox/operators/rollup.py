@@ -2,7 +2,7 @@
 
 Gold is an additive rollup of silver: per pickup date, wall-clock pickup hour
 and fleet, a trip count and the sums of amount and passengers. Sums are taken
-exactly in cents (see :mod:`farebox.functions.exact`), so they do not depend
+exactly (see :mod:`farebox.functions.exact`), so they do not depend
 on the order Spark adds rows in. Every answer is a ratio of sums over the
 rollup - never an average of averages - rounded half away from zero after an
 exact integer division.
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.exact import from_units, rounded_ratio, to_units
+from farebox.functions.exact import exact_average, exact_sum
 from farebox.functions.months import Month, parse_month
 
 GOLD_KEYS = ("pickup_date", "pickup_hour", "color")
@@ -37,21 +37,15 @@ def hourly_rollup(silver: DataFrame) -> DataFrame:
         )
         .agg(
             F.count(F.lit(1)).alias("quantity"),
-            F.sum(to_units("total_amount")).alias("_amount_units"),
-            F.sum(to_units("passenger_count")).alias("_passenger_units"),
-        )
-        .select(
-            *GOLD_KEYS,
-            "quantity",
-            from_units("_amount_units").cast("double").alias("total_amount"),
-            from_units("_passenger_units").cast("double").alias("passenger_count"),
+            exact_sum("total_amount").alias("total_amount"),
+            exact_sum("passenger_count").alias("passenger_count"),
         )
     )
 
 
 def weighted_average(measure: str, weight: str = "quantity", places: int = 2) -> Column:
     """Aggregate: sum(measure) / sum(weight), exact, rounded half away from zero."""
-    return rounded_ratio(F.sum(to_units(measure, places)), F.sum(weight), places)
+    return exact_average(measure, F.sum(weight), places)
 
 
 def _date_range(first: dt.date, last: dt.date) -> Column:
@@ -124,8 +118,8 @@ def daily_totals_by_fleet(gold: DataFrame) -> DataFrame:
     """Trips, amount and passengers per (pickup date, fleet), re-aggregated from the rollup."""
     return gold.groupBy("pickup_date", "color").agg(
         F.sum("quantity").alias("trips"),
-        from_units(F.sum(to_units("total_amount"))).cast("double").alias("total_amount"),
-        from_units(F.sum(to_units("passenger_count"))).cast("double").alias("passenger_count"),
+        exact_sum("total_amount").alias("total_amount"),
+        exact_sum("passenger_count").alias("passenger_count"),
     )
 
 
@@ -136,7 +130,7 @@ def monthly_average_from_trips(silver: DataFrame, color: str = "yellow", first="
     return (
         silver.where(_date_range(start.first_day, last_day) & (F.col("color") == color))
         .groupBy(F.year("pickup_date").alias("year"), F.month("pickup_date").alias("month"))
-        .agg(rounded_ratio(F.sum(to_units("total_amount")), F.count(F.lit(1))).alias("average_total_amount"))
+        .agg(exact_average("total_amount", F.count(F.lit(1))).alias("average_total_amount"))
         .orderBy(F.desc("year"), F.desc("month"))
     )
 
@@ -151,7 +145,7 @@ def sum_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataF
     """Row count and exact sums of ``measures`` per ``keys``."""
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        *[from_units(F.sum(to_units(m))).cast("double").alias(m) for m in measures],
+        *[exact_sum(m).alias(m) for m in measures],
     )
 
 
@@ -167,7 +161,7 @@ def monthly_by_vendor(silver: DataFrame) -> DataFrame:
         .groupBy("color", "vendor_id", F.year("pickup_date").alias("year"), F.month("pickup_date").alias("month"))
         .agg(
             trips.alias("trips"),
-            rounded_ratio(F.sum(to_units("total_amount")), trips).alias("average_total_amount"),
-            rounded_ratio(F.sum(to_units("passenger_count")), trips).alias("average_passenger_count"),
+            exact_average("total_amount", trips).alias("average_total_amount"),
+            exact_average("passenger_count", trips).alias("average_passenger_count"),
         )
     )

@@ -150,9 +150,9 @@ def compact_bronze(warehouse: Warehouse, feed: FeedSpec, target_file_bytes: int
 
     Rows, partitioning and load times are unchanged. Each (batch, date)
     partition gets ``min(files now, ceil(bytes / target))`` files: rows are
-    spread over that many buckets by a hash of the row, so a large date is
-    still written by several tasks and no partition ends with more files
-    than it had. The new layout is checkpointed to the shared checkpoint
+    spread over that many buckets by their place in the old files, so a large
+    date is still written by several tasks, even if most of it is copies of
+    one row, and no partition ends with more files than it had. The new layout is checkpointed to the shared checkpoint
     folder first, which cuts the lineage to the files being replaced.
     """
     path = warehouse.bronze_path(feed)
@@ -182,7 +182,7 @@ def compact_bronze(warehouse: Warehouse, feed: FeedSpec, target_file_bytes: int
         date_dir = F.coalesce(F.col(feed.pickup_date).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
         buckets = F.create_map(*[x for d, n in per_date.items() for x in (F.lit(d), F.lit(n))])
         n_files = F.coalesce(F.element_at(buckets, date_dir), F.lit(1))
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in feed.bronze_columns]), n_files)
+        bucket = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), n_files)
         laid_out = rows.repartition(sum(per_date.values()), F.col(feed.pickup_date), bucket).checkpoint(eager=True)
         (
             laid_out.drop(BATCH_KEY)

@@ -19,10 +19,15 @@ DEFAULT_CONCURRENCY = 4
 def run_all(tasks: Sequence[Callable[[], R]], max_concurrent: int = DEFAULT_CONCURRENCY) -> list[R]:
     """Run ``tasks`` with at most ``max_concurrent`` at a time; results in task order.
 
-    The first failure is raised after the tasks already started have ended.
+    After a failure no further task starts; it is raised when the started ones have ended.
     """
     if max_concurrent <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=max_concurrent) as pool:
         futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
+        try:
+            return [f.result() for f in futures]
+        except BaseException:
+            for future in futures:
+                future.cancel()
+            raise

@@ -8,7 +8,9 @@ a rerun only changes audit times. All files are checked before any write.
 
 ``reload_batch`` replaces one batch from a corrected delivery and, when asked,
 brings silver and gold up to date by rewriting only the dates that the old or
-the new batch touches.
+the new batch touches. The old batch's dates are noted in the warehouse before
+bronze changes and forgotten after gold is written, so that rerunning a stopped
+reload or incremental refresh also clears trips that only the old batch had.
 """
 
 from __future__ import annotations
@@ -55,7 +57,8 @@ def refresh_all_layers(
     require_files(chosen, first, last)
     months = month_range(first, last)
     batches = [(f, f.batch_key(m.year, m.month)) for f in chosen for m in months]
-    before = _dates_of(warehouse, batches) if incremental else set()
+    if incremental:
+        warehouse.mark_stale(_dates_of(warehouse, batches))
     if land:
         land_tasks = [
             (lambda s=source, f=feed, m=month: land_file(s, warehouse, f, m, check=False))
@@ -78,14 +81,20 @@ def refresh_all_layers(
     run_all(load_tasks, max_concurrent)
     every_feed = list(dict.fromkeys([*FEEDS.values(), *deliveries]))
     if incremental:
-        touched = sorted(before | _dates_of(warehouse, batches), key=lambda d: (d is None, d))
+        touched = _by_date(warehouse.stale_dates() | _dates_of(warehouse, batches))
         refresh_silver_dates(warehouse, every_feed, touched, clock)
         refresh_gold_dates(warehouse, touched)
+        warehouse.clear_stale()
         return
     build_silver(warehouse, every_feed, clock)
     build_gold(warehouse)
 
 
+def _by_date(dates: set) -> list:
+    """Dates in order, the missing one last."""
+    return sorted(dates, key=lambda d: (d is None, d))
+
+
 def _dates_of(warehouse: Warehouse, batches: list[tuple[FeedSpec, str]]) -> set:
     """Pickup dates the given batches hold in bronze, in one query per feed."""
     dates: set = set()
@@ -123,7 +132,8 @@ def reload_batch(
     ``feeds`` (default: every known feed; an absent bronze table is empty).
     """
     check_conformable(raw.schema, feed)
-    before = batch_dates(warehouse, feed, key) if update_layers else []
+    if update_layers:
+        warehouse.mark_stale(batch_dates(warehouse, feed, key))
     if landing:
         raw.write.mode("overwrite").parquet(warehouse.landing_path(key))
         raw = warehouse.read_landing(key)
@@ -131,8 +141,9 @@ def reload_batch(
     if not update_layers:
         return []
     after = batch_dates(warehouse, feed, key)
-    touched = sorted(set(before) | set(after), key=lambda d: (d is None, d))
+    touched = _by_date(warehouse.stale_dates() | set(after))
     layer_feeds = list(feeds) if feeds is not None else list(FEEDS.values())
     refresh_silver_dates(warehouse, layer_feeds, touched, clock)
     refresh_gold_dates(warehouse, touched)
+    warehouse.clear_stale()
     return touched

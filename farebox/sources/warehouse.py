@@ -159,6 +159,26 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
+    # dates that silver and gold still have to catch up with
+    @property
+    def _stale_path(self) -> str:
+        return f"{self.root}/stale_dates"
+
+    def mark_stale(self, dates) -> None:
+        """Note dates whose bronze is about to change, so that a stopped refresh can be repaired."""
+        rows = self.spark.createDataFrame([(d,) for d in dates], "pickup_date date")
+        rows.coalesce(1).write.mode("append").parquet(self._stale_path)
+
+    def stale_dates(self) -> set:
+        """Dates noted since silver and gold were last brought up to date."""
+        if not self.exists(self._stale_path):
+            return set()
+        return {r[0] for r in self.spark.read.schema("pickup_date date").parquet(self._stale_path).distinct().collect()}
+
+    def clear_stale(self) -> None:
+        """Forget the noted dates once gold is written."""
+        self.spark.createDataFrame([], "pickup_date date").write.mode("overwrite").parquet(self._stale_path)
+
     def register_views(self, feeds, prefix: str = "") -> list[str]:
         """Expose the layers as temporary views so they can be queried by name in SQL.
 

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.feeds import BATCH_KEY, FeedSpec
-from farebox.functions.exact import from_units, rounded_ratio, to_units
+from farebox.functions.exact import exact_average
 from farebox.functions.months import batch_key_from_file, parse_month
 from farebox.operators.conform import conform
 from farebox.operators.gate import apply_gate, gate_outcome
 from farebox.operators.lineage import add_lineage
-from farebox.operators.rollup import GOLD_KEYS
+from farebox.operators.rollup import hourly_rollup
 from farebox.operators.unify import canonical_trips, stamp
 from farebox.sources.deliveries import SOURCE_FILE
 
@@ -130,23 +130,7 @@ def _maintain(aggregated: DataFrame, path: str, checkpoint: str, finish=None) ->
 def maintain_hourly_rollup(spark: SparkSession, inboxes: Mapping[FeedSpec, str], gold_path: str, checkpoint: str) -> None:
     """Keep the hourly rollup of all arriving gated trips current."""
     trips = _canonical_union(spark, inboxes)
-    agg = trips.groupBy(
-        F.col("pickup_date"), F.hour("pickup_datetime").alias("pickup_hour"), F.col("color")
-    ).agg(
-        F.count(F.lit(1)).alias("quantity"),
-        F.sum(to_units("total_amount")).alias("_amount_units"),
-        F.sum(to_units("passenger_count")).alias("_passenger_units"),
-    )
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            *GOLD_KEYS,
-            "quantity",
-            from_units("_amount_units").cast("double").alias("total_amount"),
-            from_units("_passenger_units").cast("double").alias("passenger_count"),
-        )
-
-    _maintain(agg, gold_path, checkpoint, finish)
+    _maintain(hourly_rollup(trips), gold_path, checkpoint)
 
 
 def maintain_reversed_alerts(spark: SparkSession, inboxes: Mapping[FeedSpec, str], out_path: str, checkpoint: str) -> None:
@@ -187,8 +171,8 @@ def maintain_monthly_average_fare(
 ) -> None:
     """Keep the monthly average amount per trip of one feed current for a month range.
 
-    Running sums in cents and counts are the state; the rounded ratio is
-    taken from them when the result is written.
+    Exact running sums and counts are the state; the rounded ratio is taken
+    from them when the result is written.
     """
     start, end = parse_month(first), parse_month(last)
     date = F.col(feed.pickup_date)
@@ -196,13 +180,9 @@ def maintain_monthly_average_fare(
         (date >= F.lit(start.first_day)) & (date < F.lit(end.next().first_day))
     )
     agg = rows.groupBy(F.year(date).alias("year"), F.month(date).alias("month")).agg(
-        F.sum(to_units("total_amount")).alias("_amount_units"), F.count(F.lit(1)).alias("_trips")
+        exact_average("total_amount", F.count(F.lit(1))).alias("average_total_amount")
     )
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("year", "month", rounded_ratio(F.col("_amount_units"), F.col("_trips")).alias("average_total_amount"))
-
-    _maintain(agg, out_path, checkpoint, finish)
+    _maintain(agg, out_path, checkpoint)
 
 
 def with_zero_counts(counts: DataFrame, feeds, key: str = "bronze_table", value: str = "reversed_trips") -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farebox.feeds import GUARDED_COLUMNS
-from farebox.functions.exact import rounded_ratio, to_units
+from farebox.functions.exact import exact_average, exact_sum, rounded_ratio
 from farebox.functions.gate import has_negative, has_null, passes_gate
 from farebox.functions.months import batch_key, month_range, parse_month
 
@@ -31,11 +31,27 @@ def test_rounded_ratio_ties_and_zero_denominator(spark):
     assert got == [10.13, -10.13, 0.0, 0.0, None]
 
 
-def test_to_units_reads_cents_exactly(spark):
-    values = [0.29, 20.25, 358890.23, -0.0, -12.35, None]
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = [r[0] for r in df.select(to_units("x")).collect()]
-    assert got == [29, 2025, 35889023, 0, -1235, None]
+def test_sums_are_exact_and_nan_stays_in_its_group(spark):
+    nan, inf = float("nan"), float("inf")
+    groups = {
+        "cents": [0.29, 20.25, 358890.23, -0.0, -12.35, None],
+        "below a cent": [1.004, 1.004, 1.004],
+        "half": [0.005, 0.0],
+        "nan": [nan, 1.0],
+        "infinite": [inf, 2.5],
+        "missing": [None],
+    }
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, x double")
+    found = df.groupBy("g").agg(exact_sum("x").alias("s"), exact_average("x", F.count("*")).alias("a")).collect()
+    found = {r["g"]: (r["s"], r["a"]) for r in found}
+    assert str(found.pop("nan")) == "(nan, nan)"
+    assert found == {
+        "cents": (358898.42, 59816.4),
+        "below a cent": (3.012, 1.0),
+        "half": (0.005, 0.0),
+        "infinite": (inf, inf),
+        "missing": (None, None),
+    }
 
 
 row_values = st.one_of(st.none(), st.floats(-5, 5), st.just(float("nan")), st.just(-0.0))

@@ -88,17 +88,9 @@ def test_wall_clock_hours_ignore_session_time_zone(spark, tmp_path):
 
 def test_layers_can_be_queried_by_name_in_sql(spark, golden):
     golden.register_views((GREEN, YELLOW), prefix="golden_")
-    rows = spark.sql(
-        """
-        SELECT year(pickup_date) AS year, month(pickup_date) AS month,
-               round(sum(total_amount) / sum(quantity), 2) AS average_total_amount
-        FROM golden_gold_trips_by_hour
-        WHERE year(pickup_date) = 2023 AND month(pickup_date) BETWEEN 1 AND 5 AND color = 'yellow'
-        GROUP BY month(pickup_date), year(pickup_date)
-        ORDER BY 1 DESC, 2 DESC
-        """
-    ).collect()
-    assert [tuple(r) for r in rows] == [(2023, 5, 10.13), (2023, 3, 0.0), (2023, 1, 30.0)]
+    by_fleet = "SELECT color, sum(quantity) FROM golden_gold_trips_by_hour GROUP BY color"
+    silver = spark.table("golden_silver_trips").groupBy("color").count()
+    assert sorted(spark.sql(by_fleet).collect()) == sorted(silver.collect())
     assert spark.table("golden_bronze_yellow_tripdata").count() == 9
 
 

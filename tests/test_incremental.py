@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from farebox.feeds import GREEN, YELLOW
 from farebox.plans.gold import build_gold
 from farebox.plans.refresh import refresh_all_layers, reload_batch
@@ -79,3 +81,30 @@ def test_incremental_refresh_equals_full_rebuild(spark, tmp_path):
     assert normalise(inc.read_silver().drop("__timestamp").collect()) == normalise(
         full.read_silver().drop("__timestamp").collect()
     )
+
+
+@pytest.mark.parametrize("stop_at", ["refresh_silver_dates", "refresh_gold_dates"])
+def test_rerun_of_a_stopped_reload_clears_old_trips(spark, tmp_path, monkeypatch, stop_at):
+    from farebox.plans import refresh
+
+    files = {f: FileDirectory(spark, f"{tmp_path}/files") for f in (GREEN, YELLOW)}
+    for feed in files:
+        write_file(spark, f"{tmp_path}/files", feed, (2023, 1), rows_of(feed, (2023, 1)))
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    refresh.refresh_all_layers(files, wh, "2023-01", "2023-01")
+    write_file(spark, f"{tmp_path}/fix", YELLOW, (2023, 1), rows_of(YELLOW, (2023, 1), exclude=("y3",)))
+    corrected = FileDirectory(spark, f"{tmp_path}/fix").read(YELLOW.file_name(2023, 1))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(refresh, stop_at, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.reload_batch(wh, YELLOW, YELLOW.batch_key(2023, 1), corrected, update_layers=True)
+    refresh.reload_batch(wh, YELLOW, YELLOW.batch_key(2023, 1), corrected, update_layers=True)
+    found = sorted(wh.read_gold().collect(), key=str)
+    build_silver(wh, (GREEN, YELLOW))
+    build_gold(wh)
+    assert found == sorted(wh.read_gold().collect(), key=str)
+    assert wh.stale_dates() == set()
