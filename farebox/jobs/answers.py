@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.feeds import GREEN, YELLOW
 from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, bronze_views, sql
 from farebox.operators.rollup import (
     daily_totals_by_fleet,
@@ -23,6 +24,7 @@ from farebox.operators.rollup import (
     passengers_by_date_hour,
     passengers_by_day_hour,
     passengers_by_hour_of_day,
+    route_medians,
 )
 from farebox.operators.unify import silver_trips
 
@@ -74,6 +76,13 @@ def trips_by_vendor_month(spark: SparkSession, deliveries_dir: str) -> DataFrame
     return monthly_by_vendor(silver_view(spark, deliveries_dir))
 
 
+def route_fares(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Trips and median amount for every pickup and dropoff zone, both fleets together."""
+    columns = ["PULocationID", "DOLocationID", "total_amount"]
+    trips = [bronze.select(*columns) for bronze in bronze_views(spark, deliveries_dir).values()]
+    return route_medians(trips[0].unionByName(trips[1]))
+
+
 def daily_trip_totals_by_fleet(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     """Trips, amount and passengers per pickup date and fleet."""
     return daily_totals_by_fleet(gold_view(spark, deliveries_dir))
@@ -131,3 +140,8 @@ SELECT color, vendor_id, CAST(year(pickup_date) AS INT) AS year, CAST(month(pick
        {sql.ratio(f"sum({sql.units('total_amount')})", 'count(*)')} AS average_total_amount,
        {sql.ratio(f"sum({sql.units('passenger_count')})", 'count(*)')} AS average_passenger_count
 FROM silver WHERE pickup_date IS NOT NULL GROUP BY ALL"""
+
+ROUTE_FARES_SQL = f"""
+SELECT PULocationID AS pickup_zone, DOLocationID AS dropoff_zone, count(*) AS trips, median(total_amount) AS median_total_amount
+FROM (SELECT PULocationID, DOLocationID, total_amount FROM ({sql.bronze(GREEN)})
+      UNION ALL SELECT PULocationID, DOLocationID, total_amount FROM ({sql.bronze(YELLOW)})) GROUP BY ALL"""

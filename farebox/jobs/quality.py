@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.feeds import GREEN, YELLOW
 from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, bronze_views, resend_delivery, sql, trip_deliveries
 from farebox.operators import quality as q
+from farebox.operators.conform import conform
 
 
 def _bronze(spark: SparkSession, deliveries_dir: str, first=DEFAULT_FIRST, last=DEFAULT_LAST):
@@ -49,6 +50,20 @@ def out_of_month_rows_by_batch(spark: SparkSession, deliveries_dir: str) -> Data
     return q.out_of_month_rows(d[YELLOW].table(), YELLOW).unionByName(q.out_of_month_rows(d[GREEN].table(), GREEN))
 
 
+def late_arrivals_by_batch(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Rows per delivered file that pass the gate and were picked up more than a day before its month."""
+    d = trip_deliveries(spark, deliveries_dir)
+    late = [q.late_arrivals(d[f].table(), f) for f in (YELLOW, GREEN)]
+    return late[0].unionByName(late[1])
+
+
+def compare_redelivery(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Trips per pickup date that stay, go and come when March 2023 is replaced by its re-delivery."""
+    old = trip_deliveries(spark, deliveries_dir)[YELLOW].read(YELLOW.file_name(2023, 3))
+    new = resend_delivery(spark, deliveries_dir).table()
+    return q.compare_deliveries(conform(old, YELLOW), conform(new, YELLOW), YELLOW)
+
+
 def exact_duplicate_rows(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     """Rows, distinct rows and repeated rows per delivery of all three delivery tables."""
     d = trip_deliveries(spark, deliveries_dir)
@@ -115,3 +130,19 @@ EXACT_DUPLICATE_ROWS_SQL = " UNION ALL ".join(
     f"FROM (SELECT *, count(*) AS c FROM {t} GROUP BY ALL) GROUP BY source_file"
     for t in ("yellow_trips", "green_trips", "yellow_resend")
 )
+
+LATE_ARRIVALS_BY_BATCH_SQL = " UNION ALL ".join(
+    f"SELECT {sql.batch_key()} AS transient_table_name, CAST(count_if(late) AS BIGINT) AS late_rows, "
+    f"min(CASE WHEN late THEN CAST({f.pickup} AS DATE) END) AS earliest_pickup_date FROM "
+    f"(SELECT *, {f.pickup} < {_FILE_START} - INTERVAL 1 DAY AND {sql.GATE} AS late FROM {sql.TABLES[f]}) GROUP BY ALL"
+    for f in (YELLOW, GREEN)
+)
+
+_COMPARED = ", ".join(YELLOW.column_names)
+COMPARE_REDELIVERY_SQL = f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, CAST(sum(least(o, n)) AS BIGINT) AS kept_rows,
+       CAST(sum(o - least(o, n)) AS BIGINT) AS removed_rows, CAST(sum(n - least(o, n)) AS BIGINT) AS added_rows
+FROM (SELECT {_COMPARED}, sum(o) AS o, sum(n) AS n FROM (
+        SELECT {_COMPARED}, 1 AS o, 0 AS n FROM yellow_trips WHERE source_file = '{YELLOW.file_name(2023, 3)}'
+        UNION ALL SELECT {_COMPARED}, 0 AS o, 1 AS n FROM yellow_resend) GROUP BY {_COMPARED})
+GROUP BY 1"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.feeds import BATCH_KEY, FeedSpec
 from farebox.functions.exact import exact_sum
+from farebox.functions.gate import passes_gate
 from farebox.functions.months import batch_key_from_file, file_month_start
 
 
@@ -74,6 +75,34 @@ def out_of_month_rows(raw: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
+def late_arrivals(raw: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Per delivered file: rows passing the gate that were picked up more than a day before its month, and the earliest such date."""
+    early = F.col(feed.pickup) < file_month_start("source_file") - F.expr("INTERVAL 1 DAY")
+    late = early & passes_gate(feed.guarded)
+    return raw.groupBy(batch_key_from_file("source_file").alias(BATCH_KEY)).agg(
+        F.count_if(late).alias("late_rows"),
+        F.min(F.when(late, F.col(feed.pickup).cast("date"))).alias("earliest_pickup_date"),
+    )
+
+
+def compare_deliveries(old: DataFrame, new: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Rows kept, removed and added per pickup date when ``new`` replaces ``old``.
+
+    Both have the feed's declared columns, on which rows are compared. Copies
+    of a row are counted before the shuffle, so no row is hot.
+    """
+    sides = old.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(
+        new.withColumns({"_old": F.lit(0), "_new": F.lit(1)})
+    )
+    rows = sides.groupBy(*feed.column_names).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    kept = F.least("_old", "_new")
+    return rows.groupBy(F.col(feed.pickup).cast("date").alias("pickup_date")).agg(
+        F.sum(kept).alias("kept_rows"),
+        F.sum(F.col("_old") - kept).alias("removed_rows"),
+        F.sum(F.col("_new") - kept).alias("added_rows"),
+    )
+
+
 def exact_duplicate_rows(raw: DataFrame, table_name: str) -> DataFrame:
     """Per delivery (table, file): rows, distinct rows and rows occurring more than once.
 

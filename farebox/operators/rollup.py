@@ -165,3 +165,14 @@ def monthly_by_vendor(silver: DataFrame) -> DataFrame:
             exact_average("passenger_count", trips).alias("average_passenger_count"),
         )
     )
+
+
+def route_medians(trips: DataFrame) -> DataFrame:
+    """Trips and the exact median amount per pickup and dropoff zone.
+
+    The median is taken from counts of equal amounts, which combine before the
+    shuffle, so a busy route costs as many rows as it has different amounts.
+    """
+    return trips.groupBy(
+        F.col("PULocationID").alias("pickup_zone"), F.col("DOLocationID").alias("dropoff_zone")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.median("total_amount").alias("median_total_amount"))

@@ -20,6 +20,9 @@ LAZY = [
     (quality.daily_reversed_trip_counts, quality.DAILY_REVERSED_TRIP_COUNTS_SQL, None),
     (quality.batch_lineage_summary, quality.BATCH_LINEAGE_SUMMARY_SQL, None),
     (quality.out_of_month_rows_by_batch, quality.OUT_OF_MONTH_ROWS_BY_BATCH_SQL, None),
+    (answers.route_fares, answers.ROUTE_FARES_SQL, None),
+    (quality.late_arrivals_by_batch, quality.LATE_ARRIVALS_BY_BATCH_SQL, None),
+    (quality.compare_redelivery, quality.COMPARE_REDELIVERY_SQL, None),
     (quality.exact_duplicate_rows, quality.EXACT_DUPLICATE_ROWS_SQL, None),
     (gate.non_negative_gate, gate.YELLOW_ROWS_PASSING_GATE_SQL, None),
     (gate.gate_counts_by_batch, gate.GATE_COUNTS_BY_BATCH_SQL, None),
