@@ -67,29 +67,12 @@ def work_root(spark: SparkSession) -> str:
     return local
 
 
-_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-
-
-def tune_listing(spark: SparkSession) -> None:
-    """On a local master, list partition folders on the driver instead of in a job.
-
-    Date-partitioned layers have a few hundred folders. Spark lists more than
-    32 paths with a distributed job, which helps on a cluster over object
-    storage but only adds a job's overhead when driver and executors share
-    one machine. Only Spark's default is replaced; a value set by the user
-    stays.
-    """
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(_LISTING_THRESHOLD) == "32":
-        spark.conf.set(_LISTING_THRESHOLD, "100000")
-
-
 class Warehouse:
     """Paths, readers and writers of the four layers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        tune_listing(spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "run") -> Warehouse:
