@@ -6,6 +6,7 @@ and a warehouse folder:
 ``refresh``  land, load bronze, rebuild silver and gold for a month range
 ``reload``   replace one batch from a corrected file, then refresh only the dates it touches
 ``compact``  rewrite a feed's bronze into fewer, larger files
+``alerts``   print how many reversed trips each bronze table holds
 ``answer``   print an answer computed from the gold table
 ``stream``   process newly arrived files once (``availableNow``) into a streamed table
 """
@@ -17,6 +18,7 @@ import datetime as dt
 import sys
 
 from farebox.feeds import FEEDS, feed
+from farebox.operators.quality import reversed_trip_count
 from farebox.operators.rollup import (
     monthly_average_amount,
     monthly_fare_by_fleet,
@@ -49,6 +51,8 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--no-landing", action="store_true", help="load bronze straight from the files")
     r.add_argument("--incremental", action="store_true", help="rewrite only the silver and gold dates the batches touch")
 
+    r.add_argument("--register", action="store_true", help="enter the layers in the session's catalog")
+
     b = sub.add_parser("reload", help="replace one batch from a corrected file")
     b.add_argument("--file", required=True, help="the corrected delivery (a Parquet file or folder)")
     b.add_argument("--warehouse", required=True)
@@ -59,6 +63,10 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--warehouse", required=True)
     c.add_argument("--feed", required=True)
 
+    q = sub.add_parser("alerts", help="count reversed trips in stored bronze")
+    q.add_argument("--warehouse", required=True)
+    q.add_argument("--feeds", nargs="+", default=sorted(FEEDS), help="feed names or colours")
+
     a = sub.add_parser("answer", help="print an answer from the gold table")
     a.add_argument("name", choices=sorted(ANSWERS))
     a.add_argument("--warehouse", required=True)
@@ -71,12 +79,13 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("stream", help="process newly arrived files once into a streamed table")
     s.add_argument("target", choices=sorted(STREAMS))
     s.add_argument("--inbox", action="append", required=True, metavar="FEED=FOLDER", help="repeat per feed")
-    s.add_argument("--output", required=True, help="table the stream appends to or keeps current")
+    s.add_argument("--output", required=True, help="table the stream appends to or keeps current; for bronze, the warehouse")
     s.add_argument("--checkpoint", required=True, help="shared folder keeping the stream's progress")
     return p
 
 
 def _run_stream(spark, args) -> None:
+    from farebox.sources.warehouse import Warehouse
     from farebox.streaming import ingest
 
     inboxes = {}
@@ -88,7 +97,7 @@ def _run_stream(spark, args) -> None:
         if rest:
             raise SystemExit(f"{args.target} streams take one feed; start one per feed")
         if args.target == "bronze":
-            ingest.ingest_bronze(spark, inbox, spec, args.output, args.checkpoint)
+            ingest.ingest_bronze(Warehouse(spark, args.output), inbox, spec, args.checkpoint)
         else:
             ingest.maintain_monthly_average_fare(spark, inbox, spec, args.output, args.checkpoint)
     elif args.target == "silver":
@@ -125,6 +134,8 @@ def main(argv: list[str] | None = None) -> int:
             land=not args.no_landing,
             incremental=args.incremental,
         )
+        if args.register:
+            warehouse.register_tables(chosen)
     elif args.command == "reload":
         spec, m = feed(args.feed), parse_month(args.month)
         corrected = spark.read.parquet(args.file)
@@ -134,6 +145,9 @@ def main(argv: list[str] | None = None) -> int:
         print(f"replaced {spec.batch_key(m.year, m.month)}; refreshed {len(touched)} date(s)")
     elif args.command == "compact":
         compact_bronze(warehouse, feed(args.feed))
+    elif args.command == "alerts":
+        for spec in map(feed, args.feeds):
+            print(*reversed_trip_count(warehouse.read_bronze(spec), spec).first(), sep="\t")
     else:
         answer = ANSWERS[args.name](warehouse.read_gold(), args)
         print(*answer.columns, sep="\t")

@@ -122,10 +122,7 @@ def atomic_batch_replace(spark: SparkSession, deliveries_dir: str, reads: int =
     deliveries = trip_deliveries(spark, deliveries_dir)
     table = SnapshotBronze(warehouse, YELLOW, view_name=f"yellow_bronze_{warehouse.root.rsplit('-', 1)[-1]}")
     for m in range(1, 6):
-        table.current[YELLOW.batch_key(2023, m)] = table.write_load(
-            YELLOW.batch_key(2023, m), deliveries[YELLOW].read(YELLOW.file_name(2023, m))
-        )
-    table.publish()
+        table.replace(YELLOW.batch_key(2023, m), deliveries[YELLOW].read(YELLOW.file_name(2023, m)))
     key = YELLOW.batch_key(2023, 3)
 
     def march() -> int:
@@ -138,15 +135,15 @@ def atomic_batch_replace(spark: SparkSession, deliveries_dir: str, reads: int =
     def reader() -> None:
         while not stop.is_set() or len(seen) < reads:
             seen.append(march())
-            if len(seen) >= reads * 4:
-                break
 
     thread = threading.Thread(target=reader)
     thread.start()
-    table.replace(key, resend_delivery(spark, deliveries_dir).read(YELLOW.file_name(2023, 3)))
-    new_rows = march()
-    stop.set()
-    thread.join()
+    try:
+        table.replace(key, resend_delivery(spark, deliveries_dir).read(YELLOW.file_name(2023, 3)))
+        new_rows = march()
+    finally:
+        stop.set()
+        thread.join()
     table.retire_superseded()
 
     def label(n: int) -> str:

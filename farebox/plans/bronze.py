@@ -28,7 +28,7 @@ from farebox.operators.lineage import add_lineage
 from farebox.sources.deliveries import SOURCE_FILE, Deliveries
 from farebox.sources.warehouse import Warehouse, work_root
 from farebox.plans.concurrent import DEFAULT_CONCURRENCY, run_all
-from farebox.plans.landing import land_file, require_files
+from farebox.plans.landing import land_files, require_files
 
 
 def bronze_rows(raw: DataFrame, feed: FeedSpec, batch_key: Column, clock: Column | None = None) -> DataFrame:
@@ -129,13 +129,14 @@ def backfill(
     """
     chosen = {f: deliveries[f] for f in (feeds or deliveries)}
     require_files(chosen, first, last)
+    if land:
+        land_files(chosen, warehouse, first, last, max_concurrent=max_concurrent, check=False)
     for feed in chosen:
         warehouse.create_bronze_if_absent(feed)
 
     def task(feed: FeedSpec, source: Deliveries, month: Month):
         def run() -> str:
             if land:
-                land_file(source, warehouse, feed, month, check=False)
                 return load_from_landing(warehouse, feed, month, clock)
             return load_month(source, warehouse, feed, month, clock, check=False)
 

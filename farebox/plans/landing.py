@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from farebox.feeds import FeedSpec
-from farebox.functions.months import Month, month_range
-from farebox.sources.deliveries import Deliveries, MissingDelivery
-from farebox.sources.warehouse import Warehouse
+from farebox.functions.months import Month, batch_key_from_file, month_range
+from farebox.plans.concurrent import DEFAULT_CONCURRENCY, run_all
+from farebox.sources.deliveries import SOURCE_FILE, Deliveries, MissingDelivery
+from farebox.sources.warehouse import LANDING_TABLE, Warehouse
 
 
 def missing_files(deliveries: Mapping[FeedSpec, Deliveries], first, last) -> list[tuple[str, str]]:
@@ -43,18 +44,43 @@ def land_file(source: Deliveries, warehouse: Warehouse, feed: FeedSpec, month: M
     return table
 
 
+def _land_slices(source: Deliveries, warehouse: Warehouse, feed: FeedSpec, months: list[Month]) -> list[str]:
+    """Copy many files of one delivery table in one scan, each to its own landing table."""
+    for rows in source.scan([feed.file_name(m.year, m.month) for m in months]):
+        (
+            rows.withColumn(LANDING_TABLE, batch_key_from_file(SOURCE_FILE))
+            .drop(SOURCE_FILE)
+            .hint("rebalance", LANDING_TABLE)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(LANDING_TABLE)
+            .parquet(warehouse.landing_root)
+        )
+    return [feed.batch_key(m.year, m.month) for m in months]
+
+
 def land_files(
     deliveries: Mapping[FeedSpec, Deliveries],
     warehouse: Warehouse,
     first,
     last,
     feeds: Iterable[FeedSpec] | None = None,
+    max_concurrent: int = DEFAULT_CONCURRENCY,
+    check: bool = True,
 ) -> list[str]:
-    """Land every file of ``feeds`` in the inclusive month range; fail first if any is missing."""
+    """Land every file of ``feeds`` in the inclusive month range; fail first if any is missing.
+
+    A delivery table is read once, however many of its files are landed;
+    separate files are copied one by one, side by side.
+    """
     chosen = {f: deliveries[f] for f in (feeds or deliveries)}
-    require_files(chosen, first, last)
-    tables = []
+    if check:
+        require_files(chosen, first, last)
+    months = month_range(first, last)
+    tasks = []
     for feed, source in chosen.items():
-        for month in month_range(first, last):
-            tables.append(land_file(source, warehouse, feed, month, check=False))
-    return tables
+        if source.one_table and months:
+            tasks.append(lambda s=source, f=feed: _land_slices(s, warehouse, f, months))
+        else:
+            tasks += [lambda s=source, f=feed, m=m: [land_file(s, warehouse, f, m, check=False)] for m in months]
+    return [table for tables in run_all(tasks, max_concurrent) for table in tables]

@@ -26,7 +26,7 @@ from farebox.operators.conform import check_conformable
 from farebox.plans.bronze import load_from_landing, load_month, replace_batch
 from farebox.plans.concurrent import DEFAULT_CONCURRENCY, run_all
 from farebox.plans.gold import build_gold, refresh_gold_dates
-from farebox.plans.landing import land_file, require_files
+from farebox.plans.landing import land_files, require_files
 from farebox.plans.silver import build_silver, refresh_silver_dates
 from farebox.sources.deliveries import Deliveries
 from farebox.sources.warehouse import Warehouse
@@ -48,7 +48,8 @@ def refresh_all_layers(
     Every file is checked before the first write. Landing precedes bronze for
     each batch; independent batches run side by side. With ``land=False`` the
     landing copy is skipped and bronze is loaded straight from the deliveries,
-    which saves writing every delivered byte once more. By default silver and
+    which saves writing every delivered byte once more; this suits separate
+    files, since a delivery table is then scanned for each month. By default silver and
     gold are rebuilt in full; with ``incremental=True`` only the dates the
     reloaded batches had before or have now are rewritten, which keeps a
     monthly run proportional to the month instead of the whole history.
@@ -60,12 +61,7 @@ def refresh_all_layers(
     if incremental:
         warehouse.mark_stale(_dates_of(warehouse, batches))
     if land:
-        land_tasks = [
-            (lambda s=source, f=feed, m=month: land_file(s, warehouse, f, m, check=False))
-            for feed, source in chosen.items()
-            for month in months
-        ]
-        run_all(land_tasks, max_concurrent)
+        land_files(chosen, warehouse, first, last, max_concurrent=max_concurrent, check=False)
     for feed in chosen:
         warehouse.create_bronze_if_absent(feed)
     if land:

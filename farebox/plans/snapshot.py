@@ -8,7 +8,8 @@ Readers query a global temporary view whose file list is fixed when it is
 published: the current load of every batch. Replacing a batch writes the new
 load completely, then publishes a new view in one catalog operation. A query
 resolves the view once, so it reads either the whole old load or the whole
-new one. Superseded loads stay on disk until :meth:`retire_superseded`, which
+new one. Which loads were published is kept beside the table, one small record
+for each, so every session sees the same batches. Superseded loads stay on disk until :meth:`retire_superseded`, which
 a caller runs once no reader can still be using them.
 """
 
@@ -26,6 +27,7 @@ from farebox.plans.bronze import bronze_rows
 from farebox.sources.warehouse import Warehouse
 
 LOAD_ID = "load_id"
+PUBLISHED = T.StructType([T.StructField(BATCH_KEY, T.StringType()), T.StructField(LOAD_ID, T.StringType())])
 
 
 class SnapshotBronze:
@@ -37,8 +39,8 @@ class SnapshotBronze:
         self.feed = feed
         self.root = warehouse.table_path("bronze_loads", feed.name)
         self.view_name = view_name or f"{feed.name}_bronze"
-        self.current: dict[str, str] = {}
         self._superseded: list[str] = []
+        self.publish()
 
     @property
     def view(self) -> str:
@@ -48,34 +50,44 @@ class SnapshotBronze:
         fields = [f for f in self.feed.bronze_schema.fields if f.name != BATCH_KEY]
         return T.StructType(fields + [T.StructField(BATCH_KEY, T.StringType()), T.StructField(LOAD_ID, T.StringType())])
 
+    def current(self) -> dict[str, str]:
+        """The folder of the latest published load of every batch."""
+        published = self.warehouse.read_table("bronze_published", self.feed.name, PUBLISHED)
+        latest = published.groupBy(BATCH_KEY).agg(F.max(LOAD_ID)).collect()
+        return {key: self._folder(key, load_id) for key, load_id in latest}
+
+    def _folder(self, key: str, load_id: str) -> str:
+        return f"{self.root}/{BATCH_KEY}={key}/{LOAD_ID}={load_id}"
+
     def write_load(self, key: str, raw: DataFrame, clock: Column | None = None) -> str:
-        """Write a new load of batch ``key`` next to the current one; returns its folder."""
+        """Write a new load of batch ``key`` next to the current one; returns its id."""
         rows = bronze_rows(raw, self.feed, F.lit(key), clock)
         load_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        path = f"{self.root}/{BATCH_KEY}={key}/{LOAD_ID}={load_id}"
         (
             rows.drop(BATCH_KEY)
             .hint("rebalance", self.feed.pickup_date)
             .write.mode("errorifexists")
             .partitionBy(self.feed.pickup_date)
-            .parquet(path)
+            .parquet(self._folder(key, load_id))
         )
-        return path
+        return load_id
 
     def publish(self) -> None:
         """Point the view at the current load of every batch, in one catalog operation."""
         schema = self._schema()
-        if self.current:
-            df = self.spark.read.schema(schema).option("basePath", self.root).parquet(*self.current.values())
+        loads = self.current().values()
+        if loads:
+            df = self.spark.read.schema(schema).option("basePath", self.root).parquet(*loads)
         else:
             df = self.spark.createDataFrame([], schema)
         df.select(*self.feed.bronze_columns).createOrReplaceGlobalTempView(self.view_name)
 
     def replace(self, key: str, raw: DataFrame, clock: Column | None = None) -> None:
         """Replace batch ``key``: write the new load, then switch the view to it."""
-        path = self.write_load(key, raw, clock)
-        old = self.current.get(key)
-        self.current[key] = path
+        load_id = self.write_load(key, raw, clock)
+        old = self.current().get(key)
+        record = self.spark.createDataFrame([(key, load_id)], PUBLISHED).coalesce(1)
+        record.write.mode("append").parquet(self.warehouse.table_path("bronze_published", self.feed.name))
         self.publish()
         if old:
             self._superseded.append(old)

@@ -31,6 +31,8 @@ class MissingDelivery(FileNotFoundError):
 class Deliveries:
     """Read access to delivered files by name."""
 
+    one_table = False  # whether all files are slices of one table, best read in one scan
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
@@ -105,6 +107,8 @@ class FileDirectory(Deliveries):
 class DeliveryTable(Deliveries):
     """Delivered files stored as slices of one table keyed by ``source_file``."""
 
+    one_table = True
+
     def __init__(self, spark: SparkSession, path: str, source_column: str = SOURCE_FILE):
         super().__init__(spark)
         self.path = path

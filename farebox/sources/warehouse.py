@@ -1,6 +1,6 @@
 """Layered tables kept as Parquet directories under one root.
 
-``{root}/landing/{batch}``      one unchanged copy per delivered file
+``{root}/landing/landing_table={batch}``  one unchanged copy per delivered file
 ``{root}/bronze/{feed}``        conformed, gated rows, partitioned by batch key, then pickup date
 ``{root}/silver/trips``         both feeds in canonical form, partitioned by pickup date
 ``{root}/gold/trips_by_hour``   hourly rollup
@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 
 from farebox.feeds import BATCH_KEY, FeedSpec
 
+LANDING_TABLE = "landing_table"
+
 SILVER_SCHEMA = T.StructType(
     [
         T.StructField("vendor_id", T.LongType(), True),
@@ -80,8 +82,12 @@ class Warehouse:
         return cls(spark, f"{work_root(spark)}/farebox-{name}-{uuid.uuid4().hex[:12]}")
 
     # paths
+    @property
+    def landing_root(self) -> str:
+        return f"{self.root}/landing"
+
     def landing_path(self, table: str) -> str:
-        return f"{self.root}/landing/{table}"
+        return f"{self.landing_root}/{LANDING_TABLE}={table}"
 
     def bronze_path(self, feed: FeedSpec) -> str:
         return f"{self.root}/bronze/{feed.name}"
@@ -162,20 +168,21 @@ class Warehouse:
         """Forget the noted dates once gold is written."""
         self.spark.createDataFrame([], "pickup_date date").write.mode("overwrite").parquet(self._stale_path)
 
-    def register_views(self, feeds, prefix: str = "") -> list[str]:
-        """Expose the layers as temporary views so they can be queried by name in SQL.
+    def register_tables(self, feeds) -> list[str]:
+        """Enter the written layers in the session's catalog, so that SQL finds them by name.
 
-        Views: ``{prefix}bronze_{feed}`` per feed, ``{prefix}silver_trips`` and
-        ``{prefix}gold_trips_by_hour``. Returns the view names.
+        ``bronze.{feed}`` for each feed, ``silver.trips`` and
+        ``gold.trips_by_hour`` are catalog views over the layers' files: with a
+        shared metastore every later session has them too, and they show each
+        rebuild without being registered again. Returns the names.
         """
-        names = []
-        for feed in feeds:
-            name = f"{prefix}bronze_{feed.name}"
-            self.read_bronze(feed).createOrReplaceTempView(name)
-            names.append(name)
-        self.read_silver().createOrReplaceTempView(f"{prefix}silver_trips")
-        self.read_gold().createOrReplaceTempView(f"{prefix}gold_trips_by_hour")
-        return names + [f"{prefix}silver_trips", f"{prefix}gold_trips_by_hour"]
+        layers = [("bronze", f.name, self.bronze_path(f), f.bronze_schema) for f in feeds]
+        layers += [("silver", "trips", self.silver_path, SILVER_SCHEMA), ("gold", "trips_by_hour", self.gold_path, GOLD_SCHEMA)]
+        for layer, name, path, schema in layers:
+            columns = ", ".join(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/catalog/{layer}'")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT {columns} FROM parquet.`{path}`")
+        return [f"{layer}.{name}" for layer, name, _, _ in layers]
 
     def create_bronze_if_absent(self, feed: FeedSpec) -> None:
         """Create an empty bronze table for ``feed`` unless its folder exists.

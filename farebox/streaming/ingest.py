@@ -2,14 +2,19 @@
 
 Files arrive in an inbox folder, one per feed and month, named
 ``{feed}_{YYYY}-{MM}.parquet`` (a single Parquet file or a folder of part
-files). Streams read new files as they appear, take each row's batch key
-from the name of the file that carried it, and apply the same conformance,
-gate and lineage rules as the batch load.
+files). Months may differ in column order, spelling and types, and a stream
+has one fixed layout. So a first stream follows the names of arriving files,
+reads each with its own layout under the rules of the batch load, and either
+replaces the file's bronze batch or copies its rows, conformed, to
+``{inbox}/_conformed``, which the other streams read. A file that lacks a
+declared column stops the run with an error naming the column; the run goes on
+from there once the file is mended.
 
 Every stream keeps its progress in a checkpoint folder, so a stopped job
 resumes where it left off: file sinks commit each micro-batch exactly once,
 and aggregate state survives restarts. Runs use ``availableNow``: process
 what has arrived, then stop, which is how a scheduled job drives a stream.
+Jobs that share an inbox run one after another.
 No watermark is set: a trip arriving months late still counts, and the state
 this keeps is one row per key (hour, month or file), which grows with the
 calendar, not with the number of trips.
@@ -17,64 +22,82 @@ calendar, not with the number of trips.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.feeds import BATCH_KEY, FeedSpec
 from farebox.functions.exact import exact_average
-from farebox.functions.months import batch_key_from_file, parse_month
-from farebox.operators.conform import conform
+from farebox.functions.months import batch_key, batch_key_from_file, parse_month
+from farebox.operators.conform import check_conformable, conform
 from farebox.operators.gate import apply_gate, gate_outcome
 from farebox.operators.lineage import add_lineage
 from farebox.operators.rollup import hourly_rollup
 from farebox.operators.unify import canonical_trips, stamp
+from farebox.plans.bronze import replace_batch
 from farebox.sources.deliveries import SOURCE_FILE
+from farebox.sources.warehouse import Warehouse
 
-_FILE_NAME = r"([^/]+_\d{4}-\d{2}\.parquet)(/[^/]*)?$"
-
+_DELIVERY = re.compile(r"(.*/([^/]+_\d{4}-\d{2}\.parquet))(/[^/]*)?")
+_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 MAX_FILES_PER_TRIGGER = 1000
 
 
-def arriving_files(
-    spark: SparkSession,
-    inbox: str,
-    schema: T.StructType | None = None,
-    max_files: int = MAX_FILES_PER_TRIGGER,
-    fallback: T.StructType | None = None,
-) -> DataFrame:
-    """Rows of files as they arrive in ``inbox``, with the ``source_file`` that carried each.
+def _on_arrival(spark: SparkSession, inbox: str, checkpoint: str, handle: Callable[[int, dict], None]) -> None:
+    """Call ``handle`` with the new files of each micro-batch: {delivery's path: paths of its new parts}.
 
-    Without ``schema`` the layout of the files present at start is used, or
-    ``fallback`` when the inbox is still empty. At most ``max_files`` Parquet
-    files enter one micro-batch, which bounds the work per batch when a large
-    backlog arrives at once.
+    Only names are read here. A micro-batch that failed is handled again with
+    the same names, so ``handle`` must replace what an earlier try wrote.
     """
-    if schema is None:
-        try:
-            schema = spark.read.option("recursiveFileLookup", "true").parquet(inbox).schema
-        except AnalysisException:
-            if fallback is None:
-                raise
-            schema = fallback
-    rows = (
-        spark.readStream.schema(schema)
+    names = (
+        spark.readStream.format("binaryFile")
+        .schema(_FILE)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(inbox)
+        .option("pathGlobFilter", "*.parquet")
+        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+        .load(inbox)
+        .select("path")
     )
-    return rows.withColumn(SOURCE_FILE, F.regexp_extract(F.col("_metadata.file_path"), _FILE_NAME, 1))
 
+    def group(batch: DataFrame, batch_id: int) -> None:
+        arrived: dict[str, list[str]] = {}
+        for (path,) in batch.collect():
+            match = _DELIVERY.fullmatch(path)
+            if not match:
+                raise ValueError(f"not named like a monthly delivery: {path}")
+            arrived.setdefault(match[1], []).append(path)
+        if arrived:
+            handle(batch_id, arrived)
+
+    _run(names.writeStream.foreachBatch(group), checkpoint)
+
+
+def arriving_files(spark: SparkSession, inbox: str, feed: FeedSpec) -> DataFrame:
+    """Rows of files as they arrive, in the declared layout, with the ``source_file`` that carried each."""
+    schema = T.StructType([*feed.schema.fields, T.StructField(SOURCE_FILE, T.StringType())])
+    rows = f"{inbox}/_conformed/rows"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{rows}/none")
+
+    def copy(batch_id: int, arrived: dict[str, list[str]]) -> None:
+        parts = [
+            conform(spark.read.parquet(*paths), feed).withColumn(SOURCE_FILE, F.lit(delivery.rsplit("/", 1)[1]))
+            for delivery, paths in arrived.items()
+        ]
+        reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{rows}/{batch_id}")
 
-def bronze_stream(spark: SparkSession, inbox: str, feed: FeedSpec, schema: T.StructType | None = None) -> DataFrame:
+    _on_arrival(spark, inbox, f"{inbox}/_conformed/progress", copy)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return stream.option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(rows)
+
+
+def bronze_stream(spark: SparkSession, inbox: str, feed: FeedSpec) -> DataFrame:
     """Conformed, gated rows of arriving files in bronze layout; load time is the arrival batch's."""
-    raw = arriving_files(spark, inbox, schema, fallback=feed.schema)
-    conformed = conform(raw, feed, keep=(SOURCE_FILE,))
-    return add_lineage(apply_gate(conformed, feed), feed, batch_key_from_file(SOURCE_FILE))
+    return add_lineage(apply_gate(arriving_files(spark, inbox, feed), feed), feed, batch_key_from_file(SOURCE_FILE))
 
 
 def _run(writer, checkpoint: str, target: str | None = None) -> None:
@@ -83,15 +106,23 @@ def _run(writer, checkpoint: str, target: str | None = None) -> None:
     handle.awaitTermination()
 
 
-def ingest_bronze(spark: SparkSession, inbox: str, feed: FeedSpec, bronze_path: str, checkpoint: str) -> None:
-    """Append every newly arrived passing row to a bronze table fed by this stream.
+def ingest_bronze(warehouse: Warehouse, inbox: str, feed: FeedSpec, checkpoint: str) -> None:
+    """Load every newly arrived file into the warehouse's bronze table as a batch of its own.
 
-    The table is partitioned like batch bronze (batch key, then pickup date);
-    the file sink's commit log makes each micro-batch land exactly once.
+    Each file replaces its batch, as a batch load does, so streamed and batch
+    loads share one table and a repeated micro-batch adds nothing. A file that
+    gains parts later is loaded again as a whole.
     """
-    rows = bronze_stream(spark, inbox, feed)
-    writer = rows.writeStream.format("parquet").partitionBy(BATCH_KEY, feed.pickup_date).outputMode("append")
-    _run(writer, checkpoint, bronze_path)
+    spark = warehouse.spark
+
+    def load(_batch_id: int, arrived: dict[str, list[str]]) -> None:
+        files = {delivery: spark.read.parquet(delivery) for delivery in arrived}
+        for rows in files.values():
+            check_conformable(rows.schema, feed)
+        for delivery, rows in files.items():
+            replace_batch(warehouse, feed, batch_key(delivery.rsplit("/", 1)[1]), rows)
+
+    _on_arrival(spark, inbox, checkpoint, load)
 
 
 def _canonical_union(spark: SparkSession, inboxes: Mapping[FeedSpec, str]) -> DataFrame:
@@ -152,7 +183,7 @@ def maintain_gate_counts(spark: SparkSession, inboxes: Mapping[FeedSpec, str], o
     """Keep per-file counts of rows read, kept and dropped by the gate current."""
     parts = []
     for f, inbox in inboxes.items():
-        raw = conform(arriving_files(spark, inbox, fallback=f.schema), f, keep=(SOURCE_FILE,))
+        raw = arriving_files(spark, inbox, f)
         parts.append(raw.select(batch_key_from_file(SOURCE_FILE).alias(BATCH_KEY), gate_outcome(f).alias("_outcome")))
     rows = parts[0]
     for p in parts[1:]:

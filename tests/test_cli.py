@@ -17,6 +17,10 @@ def test_refresh_reload_and_answer_from_the_command_line(spark, tmp_path):
     with contextlib.redirect_stdout(out):
         main(["answer", "monthly-average-fare", "--warehouse", wh])
     assert "10.13" in out.getvalue() and "30.0" in out.getvalue()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        main(["alerts", "--warehouse", wh])
+    assert sorted(out.getvalue().split()) == ["1", "1", "green_tripdata", "yellow_tripdata"]
 
     write_file(spark, f"{tmp_path}/fix", YELLOW, (2023, 1), rows_of(YELLOW, (2023, 1), exclude=("y3",)))
     with contextlib.redirect_stdout(io.StringIO()):

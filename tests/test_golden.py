@@ -87,11 +87,12 @@ def test_wall_clock_hours_ignore_session_time_zone(spark, tmp_path):
 
 
 def test_layers_can_be_queried_by_name_in_sql(spark, golden):
-    golden.register_views((GREEN, YELLOW), prefix="golden_")
-    by_fleet = "SELECT color, sum(quantity) FROM golden_gold_trips_by_hour GROUP BY color"
-    silver = spark.table("golden_silver_trips").groupBy("color").count()
+    golden.register_tables((GREEN, YELLOW))
+    by_fleet = "SELECT color, sum(quantity) FROM gold.trips_by_hour GROUP BY color"
+    silver = spark.newSession().table("silver.trips").groupBy("color").count()
     assert sorted(spark.sql(by_fleet).collect()) == sorted(silver.collect())
-    assert spark.table("golden_bronze_yellow_tripdata").count() == 9
+    assert spark.table("bronze.yellow_tripdata").count() == 9
+    assert spark.table("gold.trips_by_hour").schema == golden.read_gold().schema
 
 
 def test_refresh_without_landing_gives_same_gold(spark, golden, tmp_path):

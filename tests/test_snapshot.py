@@ -40,3 +40,18 @@ def test_readers_see_whole_old_or_whole_new_batch(spark, tmp_path):
     assert table.read().count() == 7
     assert len(table.retire_superseded()) == 1
     assert table.read().count() == 7
+
+
+def test_a_reopened_table_keeps_its_batches(spark, tmp_path):
+    write_golden(spark, f"{tmp_path}/files")
+    files = FileDirectory(spark, f"{tmp_path}/files")
+    january, may = (files.read(YELLOW.file_name(2023, m)) for m in (1, 5))
+    first = SnapshotBronze(Warehouse(spark, f"{tmp_path}/wh"), YELLOW, view_name="snapshot_first")
+    first.replace(YELLOW.batch_key(2023, 1), january)
+    second = SnapshotBronze(Warehouse(spark, f"{tmp_path}/wh"), YELLOW, view_name="snapshot_second")
+    assert second.read().count() == 4
+    second.replace(YELLOW.batch_key(2023, 5), may)
+    assert second.read().count() == 8
+    second.replace(YELLOW.batch_key(2023, 1), january.limit(0))
+    first.publish()
+    assert first.read().count() == 4

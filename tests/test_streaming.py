@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.feeds import GREEN, YELLOW
+from farebox.plans.bronze import replace_batch
+from farebox.sources.warehouse import Warehouse
 from farebox.streaming import ingest
 from tests.golden import EXPECTED_GOLD, rows_of, write_file
 
@@ -36,15 +38,54 @@ def test_streamed_rollup_equals_batch_rollup_across_restart(spark, tmp_path, inb
     assert got == sorted(EXPECTED_GOLD, key=key)
 
 
-def test_streamed_bronze_has_each_row_once(spark, tmp_path, inboxes):
-    bronze, ckpt = f"{tmp_path}/bronze", f"{tmp_path}/ckpt"
+def test_streamed_and_batch_loads_share_one_bronze_table(spark, tmp_path, inboxes):
+    warehouse, inbox = Warehouse(spark, f"{tmp_path}/wh"), inboxes[YELLOW]
     for months in WAVES:
-        arrive(spark, {YELLOW: inboxes[YELLOW]}, months)
-        ingest.ingest_bronze(spark, inboxes[YELLOW], YELLOW, bronze, ckpt)
-        ingest.ingest_bronze(spark, inboxes[YELLOW], YELLOW, bronze, ckpt)
-    df = spark.read.parquet(bronze)
-    per_batch = {r[0]: r[1] for r in df.groupBy("transient_table_name").count().collect()}
-    assert per_batch == {"yellow_tripdata_2023_01": 4, "yellow_tripdata_2023_03": 1, "yellow_tripdata_2023_05": 4}
+        arrive(spark, {YELLOW: inbox}, months)
+        ingest.ingest_bronze(warehouse, inbox, YELLOW, f"{tmp_path}/ckpt")
+        ingest.ingest_bronze(warehouse, inbox, YELLOW, f"{tmp_path}/ckpt")
+
+    def per_batch():
+        return dict(warehouse.read_bronze(YELLOW).groupBy("transient_table_name").count().collect())
+
+    loaded = {"yellow_tripdata_2023_01": 4, "yellow_tripdata_2023_03": 1, "yellow_tripdata_2023_05": 4}
+    assert per_batch() == loaded
+    ingest.ingest_bronze(warehouse, inbox, YELLOW, f"{tmp_path}/new_ckpt")  # every file once more
+    assert per_batch() == loaded
+    january = spark.read.parquet(f"{inbox}/{YELLOW.file_name(2023, 1)}")
+    replace_batch(warehouse, YELLOW, "yellow_tripdata_2023_06", january)
+    replace_batch(warehouse, YELLOW, "yellow_tripdata_2023_05", january.limit(0))
+    assert per_batch() == {"yellow_tripdata_2023_01": 4, "yellow_tripdata_2023_03": 1, "yellow_tripdata_2023_06": 4}
+
+
+def test_file_lacking_a_column_stops_the_stream_until_it_is_mended(spark, tmp_path, inboxes):
+    inbox, out, ckpt = inboxes[YELLOW], f"{tmp_path}/fare", f"{tmp_path}/ckpt"
+    arrive(spark, {YELLOW: inbox}, [(2023, 1)])
+    ingest.maintain_monthly_average_fare(spark, inbox, YELLOW, out, ckpt)
+    write_file(spark, f"{tmp_path}/made", YELLOW, (2023, 5), rows_of(YELLOW, (2023, 5)))
+    may = spark.read.parquet(f"{tmp_path}/made/{YELLOW.file_name(2023, 5)}")
+    target = f"{inbox}/{YELLOW.file_name(2023, 5)}"
+
+    may.drop("tip_amount").write.parquet(target)
+    with pytest.raises(Exception, match="tip_amount"):
+        ingest.maintain_monthly_average_fare(spark, inbox, YELLOW, out, ckpt)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(2023, 1, 30.0)]
+
+    may.write.mode("overwrite").parquet(target)
+    ingest.maintain_monthly_average_fare(spark, inbox, YELLOW, out, ckpt)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(2023, 1, 30.0), (2023, 5, 10.13)]
+
+
+def test_later_file_may_have_other_types_and_spelling(spark, tmp_path, inboxes):
+    inbox, out, ckpt = inboxes[YELLOW], f"{tmp_path}/fare", f"{tmp_path}/ckpt"
+    arrive(spark, {YELLOW: inbox}, [(2023, 1)])
+    ingest.maintain_monthly_average_fare(spark, inbox, YELLOW, out, ckpt)
+    write_file(spark, f"{tmp_path}/made", YELLOW, (2023, 5), rows_of(YELLOW, (2023, 5)))
+    may = spark.read.parquet(f"{tmp_path}/made/{YELLOW.file_name(2023, 5)}")
+    may = may.withColumn("passenger_count", F.col("passenger_count").cast("long")).withColumnRenamed("airport_fee", "Airport_fee")
+    may.select(*reversed(may.columns)).write.parquet(f"{inbox}/{YELLOW.file_name(2023, 5)}")
+    ingest.maintain_monthly_average_fare(spark, inbox, YELLOW, out, ckpt)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [(2023, 1, 30.0), (2023, 5, 10.13)]
 
 
 def test_streamed_alerts_and_gate_counts(spark, tmp_path, inboxes):
@@ -83,8 +124,8 @@ def test_stream_started_on_an_empty_inbox_picks_up_later_files(spark, tmp_path,
     import os
 
     os.makedirs(inboxes[YELLOW])
-    bronze, ckpt = f"{tmp_path}/bronze", f"{tmp_path}/ckpt"
-    ingest.ingest_bronze(spark, inboxes[YELLOW], YELLOW, bronze, ckpt)
+    warehouse, ckpt = Warehouse(spark, f"{tmp_path}/wh"), f"{tmp_path}/ckpt"
+    ingest.ingest_bronze(warehouse, inboxes[YELLOW], YELLOW, ckpt)
     arrive(spark, {YELLOW: inboxes[YELLOW]}, [(2023, 1)])
-    ingest.ingest_bronze(spark, inboxes[YELLOW], YELLOW, bronze, ckpt)
-    assert spark.read.parquet(bronze).count() == 4
+    ingest.ingest_bronze(warehouse, inboxes[YELLOW], YELLOW, ckpt)
+    assert warehouse.read_bronze(YELLOW).count() == 4
