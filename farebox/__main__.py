@@ -4,9 +4,10 @@ Commands work on a folder of delivered files (``{feed}_{YYYY}-{MM}.parquet``)
 and a warehouse folder:
 
 ``refresh``  land, load bronze, rebuild silver and gold for a month range
+``update``   find the files that are new or changed and carry only those through all layers
 ``reload``   replace one batch from a corrected file, then refresh only the dates it touches
 ``compact``  rewrite a feed's bronze into fewer, larger files
-``alerts``   print how many reversed trips each bronze table holds
+``alerts``   count reversed trips in each bronze table, log and print the counts
 ``answer``   print an answer computed from the gold table
 ``stream``   process newly arrived files once (``availableNow``) into a streamed table
 """
@@ -17,8 +18,9 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark.sql import functions as F
+
 from farebox.feeds import FEEDS, feed
-from farebox.operators.quality import reversed_trip_count
 from farebox.operators.rollup import (
     monthly_average_amount,
     monthly_fare_by_fleet,
@@ -53,6 +55,10 @@ def parser() -> argparse.ArgumentParser:
 
     r.add_argument("--register", action="store_true", help="enter the layers in the session's catalog")
 
+    u = sub.add_parser("update", help="load only files that are new or changed")
+    u.add_argument("--files", required=True, help="folder of delivered monthly files")
+    u.add_argument("--warehouse", required=True)
+
     b = sub.add_parser("reload", help="replace one batch from a corrected file")
     b.add_argument("--file", required=True, help="the corrected delivery (a Parquet file or folder)")
     b.add_argument("--warehouse", required=True)
@@ -63,7 +69,7 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--warehouse", required=True)
     c.add_argument("--feed", required=True)
 
-    q = sub.add_parser("alerts", help="count reversed trips in stored bronze")
+    q = sub.add_parser("alerts", help="count reversed trips in stored bronze and log the counts")
     q.add_argument("--warehouse", required=True)
     q.add_argument("--feeds", nargs="+", default=sorted(FEEDS), help="feed names or colours")
 
@@ -112,7 +118,9 @@ def _run_stream(spark, args) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     from farebox.functions.months import parse_month
+    from farebox.plans.alerts import log_reversed_trips, read_alerts
     from farebox.plans.bronze import compact_bronze
+    from farebox.plans.changes import load_changed_files
     from farebox.plans.refresh import refresh_all_layers, reload_batch
     from farebox.sources.deliveries import FileDirectory
     from farebox.sources.warehouse import Warehouse
@@ -136,6 +144,10 @@ def main(argv: list[str] | None = None) -> int:
         )
         if args.register:
             warehouse.register_tables(chosen)
+    elif args.command == "update":
+        files = FileDirectory(spark, args.files)
+        for f in load_changed_files({f: files for f in FEEDS.values()}, warehouse):
+            print(f.key, f.action, sep="\t")
     elif args.command == "reload":
         spec, m = feed(args.feed), parse_month(args.month)
         corrected = spark.read.parquet(args.file)
@@ -146,8 +158,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "compact":
         compact_bronze(warehouse, feed(args.feed))
     elif args.command == "alerts":
-        for spec in map(feed, args.feeds):
-            print(*reversed_trip_count(warehouse.read_bronze(spec), spec).first(), sep="\t")
+        run = log_reversed_trips(warehouse, map(feed, args.feeds))
+        for row in read_alerts(warehouse).where(F.col("run") == run).orderBy("bronze_table").collect():
+            print(row["bronze_table"], row["reversed_trips"], sep="\t")
     else:
         answer = ANSWERS[args.name](warehouse.read_gold(), args)
         print(*answer.columns, sep="\t")

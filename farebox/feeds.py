@@ -9,7 +9,7 @@ is a new spec, not new code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -96,6 +96,11 @@ class FeedSpec:
     pickup_date: str
     vendor: str = "VendorID"
     guarded: tuple[str, ...] = GUARDED_COLUMNS
+    optional: tuple[str, ...] = ()  # declared columns that a file may lack
+
+    def with_optional(self, column: str, data_type: T.DataType) -> FeedSpec:
+        """This feed with one more column, which is NULL for files and stored batches without it."""
+        return replace(self, columns=(*self.columns, (column, data_type)), optional=(*self.optional, column))
 
     @property
     def schema(self) -> T.StructType:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.feeds import BATCH_KEY, GREEN, YELLOW, FeedSpec
+from farebox.functions.exact import exact_sum
+from farebox.functions.months import month_range
 from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, resend_delivery, sql, trip_deliveries
 from farebox.operators.rollup import sum_by
+from farebox.plans.alerts import log_reversed_trips, read_alerts
 from farebox.plans.bronze import backfill, compact_bronze, delete_batch
 from farebox.plans.refresh import reload_batch
 from farebox.sources.warehouse import Warehouse
@@ -82,6 +86,34 @@ def compact_bronze_files(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     return batch_date_totals(warehouse.read_bronze(YELLOW), YELLOW)
 
 
+def add_bronze_column(spark: SparkSession, deliveries_dir: str, column: str = "cbd_congestion_fee") -> DataFrame:
+    """Rows and fees per yellow batch after bronze gains a fee that only March's re-delivery carries.
+
+    Batches stored before keep their files; they read as NULL in the new column.
+    """
+    warehouse = loaded_bronze(spark, deliveries_dir, feeds=(YELLOW,))
+    wider = YELLOW.with_optional(column, T.DoubleType())
+    resend = resend_delivery(spark, deliveries_dir).read(YELLOW.file_name(2023, 3))
+    reload_batch(warehouse, wider, YELLOW.batch_key(2023, 3), resend)
+    backfill({wider: trip_deliveries(spark, deliveries_dir)[YELLOW]}, warehouse, "2023-06", "2023-06")
+    return warehouse.read_bronze(wider).groupBy(BATCH_KEY).agg(
+        F.count("*").alias("rows"), F.count(column).alias("fee_rows"), exact_sum(column).alias("fee_total")
+    )
+
+
+def log_bronze_alerts(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """The alert log after a run for each month loaded and one after March's yellow batch is replaced."""
+    warehouse = Warehouse.scratch(spark, "alerts")
+    deliveries = trip_deliveries(spark, deliveries_dir)
+    for month in month_range(DEFAULT_FIRST, DEFAULT_LAST):
+        backfill(deliveries, warehouse, month, month)
+        log_reversed_trips(warehouse, (GREEN, YELLOW))
+    resend = resend_delivery(spark, deliveries_dir).read(YELLOW.file_name(2023, 3))
+    reload_batch(warehouse, YELLOW, YELLOW.batch_key(2023, 3), resend)
+    log_reversed_trips(warehouse, (GREEN, YELLOW))
+    return read_alerts(warehouse)
+
+
 def _batch_date_totals(source: str, date_col: str = "tpep_pickup_date") -> str:
     return (
         f"SELECT transient_table_name, {date_col}, count(*) AS rows, "
@@ -166,7 +198,6 @@ def bronze_delivery_reconciliation(
     and rows stored in bronze; a correct load stores exactly the delivered
     rows minus the rejected ones.
     """
-    from farebox.functions.months import month_range
     from farebox.operators.quality import delivery_bronze_reconciliation
 
     warehouse = loaded_bronze(spark, deliveries_dir, first=first, last=last)
@@ -183,3 +214,24 @@ BRONZE_DELIVERY_RECONCILIATION_SQL = " UNION ALL ".join(
     f"FROM {sql.TABLES[f]} WHERE source_file IN {sql.file_list(f)} GROUP BY ALL"
     for f in (GREEN, YELLOW)
 )
+
+YELLOW_FEES_BY_BATCH_SQL = f"""SELECT transient_table_name, count(*) AS rows, count(fee) AS fee_rows,
+       {sql.from_units('sum(' + sql.units('fee') + ')')} AS fee_total FROM (
+  SELECT {sql.batch_key()} AS transient_table_name, CAST(NULL AS DOUBLE) AS fee FROM yellow_trips
+  WHERE source_file IN {sql.file_list(YELLOW, last='2023-06', skip=('2023-03',))} AND {sql.GATE}
+  UNION ALL SELECT 'yellow_tripdata_2023_03', cbd_congestion_fee FROM yellow_resend WHERE {sql.GATE})
+GROUP BY ALL"""
+
+
+def _reversed_after(run: int) -> str:
+    """Reversed trips of both bronze tables after the loads of months 1 to ``run``, the sixth run being the correction."""
+    last = f"2023-{min(run, 5):02d}"
+    sources = {GREEN: sql.bronze(GREEN, last=last), YELLOW: sql.corrected_yellow_bronze() if run > 5 else sql.bronze(YELLOW, last=last)}
+    return " UNION ALL ".join(
+        f"SELECT {run} AS run, '{f.name}' AS bronze_table, count_if({f.pickup} > {f.dropoff})::BIGINT AS reversed_trips FROM ({source})"
+        for f, source in sources.items()
+    )
+
+
+# Without the time of each run.
+REVERSED_TRIP_LOG_SQL = " UNION ALL ".join(map(_reversed_after, range(1, 7)))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.feeds import GREEN, YELLOW
+from farebox.feeds import BATCH_KEY, GREEN, YELLOW
 from farebox.feeds import feed as feed_named
 from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, resend_delivery, sql, trip_deliveries
 from farebox.jobs.bronze import loaded_bronze
@@ -12,11 +13,13 @@ from farebox.operators.quality import gold_silver_reconciliation as reconcile_go
 from farebox.operators.quality import rows_per_date
 from farebox.operators.quality import silver_bronze_reconciliation as reconcile_silver
 from farebox.operators.rollup import monthly_average_amount
-from farebox.operators.unify import canonical_trips
+from farebox.operators.unify import canonical_trips, union_feeds
 from farebox.plans.bronze import delete_batch
+from farebox.plans.changes import load_changed_files
 from farebox.plans.gold import build_gold
-from farebox.plans.refresh import refresh_all_layers, reload_batch
+from farebox.plans.refresh import rebuild_layers, refresh_all_layers, reload_batch
 from farebox.plans.silver import append_feed, build_silver
+from farebox.sources.deliveries import Redelivered
 from farebox.sources.warehouse import Warehouse
 
 BOTH = (GREEN, YELLOW)
@@ -90,8 +93,7 @@ def _reload_march(spark: SparkSession, deliveries_dir: str, incremental: bool) -
     resend = resend_delivery(spark, deliveries_dir).read(YELLOW.file_name(2023, 3))
     reload_batch(warehouse, YELLOW, YELLOW.batch_key(2023, 3), resend, update_layers=incremental, feeds=BOTH)
     if not incremental:
-        build_silver(warehouse, BOTH)
-        build_gold(warehouse)
+        rebuild_layers(warehouse, BOTH)
     return warehouse
 
 
@@ -117,6 +119,36 @@ def gold_silver_reconciliation(spark: SparkSession, deliveries_dir: str) -> Data
     return reconcile_gold(warehouse.read_silver(), warehouse.read_gold())
 
 
+def load_changed_deliveries(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Routine run after June arrives and March's yellow file is replaced: only these are loaded.
+
+    Returns every delivered file's batch with what the run did and its bronze rows.
+    """
+    warehouse = Warehouse.scratch(spark, "changes")
+    deliveries = trip_deliveries(spark, deliveries_dir)
+    load_changed_files(deliveries, warehouse, last=DEFAULT_LAST)
+    corrected = Redelivered(deliveries[YELLOW], resend_delivery(spark, deliveries_dir))
+    files = load_changed_files({**deliveries, YELLOW: corrected}, warehouse)
+    done = spark.createDataFrame([(f.key, f.action) for f in files], f"{BATCH_KEY} string, action string")
+    keys = [warehouse.read_bronze(f).select(BATCH_KEY) for f in BOTH]
+    rows = keys[0].union(keys[1]).groupBy(BATCH_KEY).agg(F.count("*").alias("rows"))
+    return done.join(rows, BATCH_KEY, "left").select(BATCH_KEY, "action", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+def publish_layer_tables(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Every table that the catalog lists for the four layers after a refresh, with its columns and rows."""
+    warehouse = Warehouse.scratch(spark, "catalog")
+    refresh_all_layers(trip_deliveries(spark, deliveries_dir), warehouse, DEFAULT_FIRST, DEFAULT_LAST)
+    warehouse.register_tables(BOTH)
+    counts = []
+    for layer in ("landing", "bronze", "silver", "gold"):
+        for name in sorted(t.name for t in spark.catalog.listTables(layer) if not t.isTemporary):
+            table = spark.table(f"{layer}.{name}")
+            about = F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(len(table.columns)).alias("column_count")
+            counts.append(table.agg(F.count("*").alias("row_count")).select(*about, "row_count"))
+    return union_feeds(counts)
+
+
 _LAYERS = sql.layers()
 _CORRECTED = sql.layers(yellow_bronze=sql.corrected_yellow_bronze())
 
@@ -147,3 +179,40 @@ SELECT CAST(year(pickup_date) AS INT) AS year, CAST(month(pickup_date) AS INT) A
 FROM gold_units
 WHERE color = 'yellow' AND pickup_date BETWEEN DATE '2023-01-01' AND DATE '2023-05-31'
 GROUP BY ALL ORDER BY year DESC, month DESC"""
+
+_BATCHES = " UNION ALL ".join(f"SELECT {sql.batch_key()} AS transient_table_name FROM {t}" for t in ("yellow_trips", "green_trips"))
+
+LOADED_CHANGES_SQL = f"""WITH bronze AS (
+  SELECT transient_table_name FROM ({sql.bronze(GREEN, '2023-01', '2023-06')})
+  UNION ALL SELECT transient_table_name FROM ({sql.corrected_yellow_bronze('2023-06')}))
+SELECT transient_table_name,
+       CASE WHEN transient_table_name LIKE '%2023_06' THEN 'new'
+            WHEN transient_table_name = 'yellow_tripdata_2023_03' THEN 'changed' ELSE 'unchanged' END AS action,
+       (SELECT count(*) FROM bronze WHERE bronze.transient_table_name = files.transient_table_name) AS rows
+FROM (SELECT DISTINCT transient_table_name FROM ({_BATCHES})) files"""
+
+_LANDED = " UNION ALL ".join(
+    f"SELECT 'landing' AS layer, {sql.batch_key()} AS table_name, {len(f.columns)} AS column_count, count(*) AS row_count "
+    f"FROM {sql.TABLES[f]} WHERE source_file IN {sql.file_list(f)} GROUP BY ALL"
+    for f in BOTH
+)
+
+CATALOG_TABLES_SQL = f"""WITH {_LAYERS}
+{_LANDED}
+UNION ALL SELECT 'bronze', 'green_tripdata', {len(GREEN.bronze_columns)}, count(*) FROM green_bronze
+UNION ALL SELECT 'bronze', 'yellow_tripdata', {len(YELLOW.bronze_columns)}, count(*) FROM yellow_bronze
+UNION ALL SELECT 'silver', 'trips', 8, count(*) FROM silver
+UNION ALL SELECT 'gold', 'trips_by_hour', 6, count(*) FROM gold_units"""
+
+
+def _totals(layer: str, moment: str, layers: str) -> str:
+    """Trips and amount of silver or gold, which are equal."""
+    total = sql.from_units("sum(amount_units)")
+    return f"SELECT '{layer}' AS layer, '{moment}' AS moment, CAST(sum(quantity) AS BIGINT) AS trips, {total} AS total_amount FROM (WITH {layers} SELECT * FROM gold_units)"
+
+
+LAYER_TOTALS_AROUND_REBUILD_SQL = " UNION ALL ".join(
+    _totals(layer, moment, _CORRECTED if moment == "after" else _LAYERS)
+    for layer in ("silver", "gold")
+    for moment in ("before", "failed", "after")
+)

@@ -76,13 +76,13 @@ gold_units AS (
 )"""
 
 
-def corrected_yellow_bronze() -> str:
+def corrected_yellow_bronze(last: str = "2023-05") -> str:
     """Yellow bronze with March 2023 replaced by the gated rows of the re-delivery."""
     cols = ", ".join(YELLOW.column_names)
     return (
         f"SELECT {cols}, CAST(tpep_pickup_datetime AS DATE) AS tpep_pickup_date, transient_table_name FROM ("
         f"SELECT {cols}, {batch_key()} AS transient_table_name FROM yellow_trips "
-        f"WHERE source_file IN {file_list(YELLOW, skip=('2023-03',))} AND {GATE} "
+        f"WHERE source_file IN {file_list(YELLOW, last=last, skip=('2023-03',))} AND {GATE} "
         f"UNION ALL SELECT {cols}, 'yellow_tripdata_2023_03' AS transient_table_name FROM yellow_resend WHERE {GATE})"
     )
 

@@ -5,8 +5,8 @@ differently, use a narrower or wider numeric type, or carry columns the feed
 does not declare. Conformance selects the declared columns by name,
 case-insensitively, casts them to the declared types and puts them in
 declared order; undeclared columns are dropped. A missing declared column is
-an error, raised while the plan is built, so no table is touched; it is never
-filled with NULLs. Casts that an insert into the declared type would refuse,
+an error, raised while the plan is built, so no table is touched; only columns
+that the feed declares optional are filled with NULLs. Casts that an insert into the declared type would refuse,
 such as text to number, are refused too.
 """
 
@@ -78,7 +78,10 @@ def schema_differences(
 
 
 def check_conformable(found: T.StructType, feed: FeedSpec) -> dict[str, str]:
-    """Map each declared column to the file's column, or raise :class:`SchemaMismatch`."""
+    """Map each declared column to the file's column, or raise :class:`SchemaMismatch`.
+
+    Optional columns that the file lacks are left out.
+    """
     present = {f.name: f for f in found.fields}
     by_lower: dict[str, T.StructField] = {}
     for f in found.fields:
@@ -88,7 +91,7 @@ def check_conformable(found: T.StructType, feed: FeedSpec) -> dict[str, str]:
     for d in feed.schema.fields:
         f = present.get(d.name) or by_lower.get(d.name.lower())
         if f is None:
-            missing.append(d.name)
+            missing += [d.name] if d.name not in feed.optional else []
         elif not _castable(f.dataType, d.dataType):
             refused.append(f"{f.name} ({f.dataType.simpleString()} to {d.dataType.simpleString()})")
         else:
@@ -107,5 +110,6 @@ def conform(df: DataFrame, feed: FeedSpec, keep: tuple[str, ...] = ()) -> DataFr
     the declared ones unchanged.
     """
     mapping = check_conformable(df.schema, feed)
-    cols = [F.col(mapping[d.name]).cast(d.dataType).alias(d.name) for d in feed.schema.fields]
+    found = {name: F.col(column) for name, column in mapping.items()}
+    cols = [found.get(d.name, F.lit(None)).cast(d.dataType).alias(d.name) for d in feed.schema.fields]
     return df.select(*cols, *[F.col(k) for k in keep])

@@ -40,7 +40,8 @@ def refresh_gold_dates(warehouse: Warehouse, dates: Sequence) -> None:
     present = {r[0] for r in rows.select("pickup_date").distinct().collect()}
     _write_gold(rows, warehouse, "dynamic")
     empty = warehouse.spark.createDataFrame([], GOLD_SCHEMA).drop("pickup_date")
+    table = warehouse.gold_path
     for d in dates:
-        path = f"{warehouse.gold_path}/pickup_date={date_dir(d)}"
+        path = f"{table}/pickup_date={date_dir(d)}"
         if d not in present and warehouse.exists(path):
             empty.write.mode("overwrite").parquet(path)

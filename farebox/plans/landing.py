@@ -7,7 +7,7 @@ together. Before anything is written, every file of the run must exist.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from farebox.feeds import FeedSpec
 from farebox.functions.months import Month, batch_key_from_file, month_range
@@ -59,6 +59,13 @@ def _land_slices(source: Deliveries, warehouse: Warehouse, feed: FeedSpec, month
     return [feed.batch_key(m.year, m.month) for m in months]
 
 
+def landing_tasks(source: Deliveries, warehouse: Warehouse, feed: FeedSpec, months: list[Month]) -> list[Callable[[], list[str]]]:
+    """Independent tasks that land these months' files and return the tables' names."""
+    if source.one_table and months:
+        return [lambda: _land_slices(source, warehouse, feed, months)]
+    return [lambda m=m: [land_file(source, warehouse, feed, m, check=False)] for m in months]
+
+
 def land_files(
     deliveries: Mapping[FeedSpec, Deliveries],
     warehouse: Warehouse,
@@ -77,10 +84,5 @@ def land_files(
     if check:
         require_files(chosen, first, last)
     months = month_range(first, last)
-    tasks = []
-    for feed, source in chosen.items():
-        if source.one_table and months:
-            tasks.append(lambda s=source, f=feed: _land_slices(s, warehouse, f, months))
-        else:
-            tasks += [lambda s=source, f=feed, m=m: [land_file(s, warehouse, f, m, check=False)] for m in months]
+    tasks = [task for feed, source in chosen.items() for task in landing_tasks(source, warehouse, feed, months)]
     return [table for tables in run_all(tasks, max_concurrent) for table in tables]

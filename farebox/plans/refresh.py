@@ -59,7 +59,7 @@ def refresh_all_layers(
     months = month_range(first, last)
     batches = [(f, f.batch_key(m.year, m.month)) for f in chosen for m in months]
     if incremental:
-        warehouse.mark_stale(_dates_of(warehouse, batches))
+        warehouse.mark_stale(dates_of(warehouse, batches))
     if land:
         land_files(chosen, warehouse, first, last, max_concurrent=max_concurrent, check=False)
     for feed in chosen:
@@ -75,15 +75,32 @@ def refresh_all_layers(
             for month in months
         ]
     run_all(load_tasks, max_concurrent)
-    every_feed = list(dict.fromkeys([*FEEDS.values(), *deliveries]))
+    every_feed = list({f.name: f for f in [*FEEDS.values(), *deliveries]}.values())
     if incremental:
-        touched = _by_date(warehouse.stale_dates() | _dates_of(warehouse, batches))
-        refresh_silver_dates(warehouse, every_feed, touched, clock)
-        refresh_gold_dates(warehouse, touched)
-        warehouse.clear_stale()
-        return
-    build_silver(warehouse, every_feed, clock)
-    build_gold(warehouse)
+        catch_up(warehouse, every_feed, dates_of(warehouse, batches), clock)
+    else:
+        rebuild_layers(warehouse, every_feed, clock)
+
+
+def rebuild_layers(warehouse: Warehouse, feeds: Iterable[FeedSpec], clock: Column | None = None) -> None:
+    """Build silver and gold anew from bronze while readers keep the tables they have.
+
+    Readers are switched once both tables are complete. A rebuild that fails
+    changes nothing for them, and the next one starts over.
+    """
+    rebuilt = warehouse.unpublished()
+    build_silver(rebuilt, feeds, clock)
+    build_gold(rebuilt)
+    warehouse.publish(rebuilt)
+
+
+def catch_up(warehouse: Warehouse, feeds: Iterable[FeedSpec], dates: set, clock: Column | None = None) -> list:
+    """Bring silver and gold up to date for ``dates`` and all dates noted as stale; returns them."""
+    touched = _by_date(warehouse.stale_dates() | dates)
+    refresh_silver_dates(warehouse, feeds, touched, clock)
+    refresh_gold_dates(warehouse, touched)
+    warehouse.clear_stale()
+    return touched
 
 
 def _by_date(dates: set) -> list:
@@ -91,7 +108,7 @@ def _by_date(dates: set) -> list:
     return sorted(dates, key=lambda d: (d is None, d))
 
 
-def _dates_of(warehouse: Warehouse, batches: list[tuple[FeedSpec, str]]) -> set:
+def dates_of(warehouse: Warehouse, batches: list[tuple[FeedSpec, str]]) -> set:
     """Pickup dates the given batches hold in bronze, in one query per feed."""
     dates: set = set()
     by_feed: dict[FeedSpec, list[str]] = {}
@@ -136,10 +153,5 @@ def reload_batch(
     replace_batch(warehouse, feed, key, raw, clock)
     if not update_layers:
         return []
-    after = batch_dates(warehouse, feed, key)
-    touched = _by_date(warehouse.stale_dates() | set(after))
     layer_feeds = list(feeds) if feeds is not None else list(FEEDS.values())
-    refresh_silver_dates(warehouse, layer_feeds, touched, clock)
-    refresh_gold_dates(warehouse, touched)
-    warehouse.clear_stale()
-    return touched
+    return catch_up(warehouse, layer_feeds, set(batch_dates(warehouse, feed, key)), clock)

@@ -76,7 +76,8 @@ def refresh_silver_dates(
     present = {r[0] for r in rows.select("pickup_date").distinct().collect()}
     _write_silver(rows, warehouse, "overwrite", overwrite_mode="dynamic")
     empty = warehouse.spark.createDataFrame([], SILVER_SCHEMA).drop("pickup_date")
+    table = warehouse.silver_path
     for d in dates:
-        path = f"{warehouse.silver_path}/pickup_date={date_dir(d)}"
+        path = f"{table}/pickup_date={date_dir(d)}"
         if d not in present and warehouse.exists(path):
             empty.write.mode("overwrite").parquet(path)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SOURCE_FILE = "source_file"
@@ -60,6 +60,10 @@ class Deliveries:
         """
         return [self.read(n).withColumn(SOURCE_FILE, F.lit(n)) for n in file_names]
 
+    def stamps(self) -> dict[str, str]:
+        """For each delivered file a text that changes whenever the file is written again."""
+        raise NotImplementedError
+
     def missing(self, file_names: Sequence[str]) -> list[str]:
         """The names among ``file_names`` that have no delivered file."""
         return [n for n in file_names if not self.exists(n)]
@@ -71,6 +75,11 @@ class Deliveries:
             raise MissingDelivery(f"no delivered file for: {', '.join(missing)}")
 
 
+def _stamp() -> Column:
+    """Aggregate: number, size and latest change of stored files, as one text."""
+    return F.concat_ws(" ", F.count("*").cast("string"), F.sum("length").cast("string"), F.max("modificationTime").cast("string"))
+
+
 class FileDirectory(Deliveries):
     """Delivered files stored as ``{root}/{file_name}``."""
 
@@ -94,14 +103,16 @@ class FileDirectory(Deliveries):
             return False
         return True
 
+    def _listing(self) -> DataFrame:
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
+        name = F.regexp_extract("path", r"([^/]+_\d{4}-\d{2}\.parquet)(/|$)", 1)
+        return listing.select(name.alias(SOURCE_FILE), "length", "modificationTime").where(F.col(SOURCE_FILE) != "")
+
     def file_names(self) -> DataFrame:
-        listing = (
-            self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(self.root)
-            .select(F.regexp_extract("path", r"([^/]+_\d{4}-\d{2}\.parquet)(/|$)", 1).alias(SOURCE_FILE))
-        )
-        return listing.where(F.col(SOURCE_FILE) != "").distinct()
+        return self._listing().select(SOURCE_FILE).distinct()
+
+    def stamps(self) -> dict[str, str]:
+        return dict(self._listing().groupBy(SOURCE_FILE).agg(_stamp()).collect())
 
 
 class DeliveryTable(Deliveries):
@@ -136,6 +147,12 @@ class DeliveryTable(Deliveries):
     def file_names(self) -> DataFrame:
         return self.table().select(F.col(self.source_column).alias(SOURCE_FILE)).distinct()
 
+    def stamps(self) -> dict[str, str]:
+        """All files share the stamp of the whole table."""
+        stored = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        stamp = f"{self.path} {stored.agg(_stamp()).first()[0]}"
+        return {r[0]: stamp for r in self.file_names().collect()}
+
     def missing(self, file_names: Sequence[str]) -> list[str]:
         """One pushed-down aggregate finds which of ``file_names`` are present."""
         if not file_names:
@@ -152,3 +169,35 @@ class DeliveryTable(Deliveries):
         if self.source_column != SOURCE_FILE:
             df = df.withColumnRenamed(self.source_column, SOURCE_FILE)
         return [df]
+
+
+class Redelivered(Deliveries):
+    """Deliveries in which corrected files take the place of those with the same names."""
+
+    def __init__(self, first: Deliveries, corrected: Deliveries):
+        super().__init__(first.spark)
+        self.first, self.corrected = first, corrected
+        self.one_table = first.one_table
+        self._replaced = {r[0] for r in corrected.file_names().collect()}
+
+    def _holder(self, file_name: str) -> Deliveries:
+        return self.corrected if file_name in self._replaced else self.first
+
+    def read(self, file_name: str, check: bool = True) -> DataFrame:
+        return self._holder(file_name).read(file_name, check)
+
+    def exists(self, file_name: str) -> bool:
+        return self._holder(file_name).exists(file_name)
+
+    def file_names(self) -> DataFrame:
+        return self.first.file_names().union(self.corrected.file_names()).distinct()
+
+    def stamps(self) -> dict[str, str]:
+        return self.first.stamps() | self.corrected.stamps()
+
+    def scan(self, file_names: Sequence[str]) -> list[DataFrame]:
+        parts = []
+        for holder in (self.first, self.corrected):
+            names = [n for n in file_names if self._holder(n) is holder]
+            parts += holder.scan(names) if names else []
+        return parts

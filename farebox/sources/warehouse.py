@@ -5,6 +5,11 @@
 ``{root}/silver/trips``         both feeds in canonical form, partitioned by pickup date
 ``{root}/gold/trips_by_hour``   hourly rollup
 
+A full rebuild of silver and gold writes both under ``{root}/alternate`` while
+readers keep the present ones, and a small record in ``{root}/published`` then
+switches readers to the new pair. The next rebuild goes the other way round, so
+two copies exist at most, and a query has until that rebuild to finish.
+
 Bronze puts the batch key first in its partition path so that replacing one
 batch is a static overwrite of one directory: it removes every old row of the
 batch whatever its date, spares other batches on shared dates, and works with
@@ -25,6 +30,8 @@ from pyspark.sql import types as T
 from farebox.feeds import BATCH_KEY, FeedSpec
 
 LANDING_TABLE = "landing_table"
+ALTERNATE = "alternate/"
+PUBLISHED = "version int, place string"
 
 SILVER_SCHEMA = T.StructType(
     [
@@ -72,9 +79,10 @@ def work_root(spark: SparkSession) -> str:
 class Warehouse:
     """Paths, readers and writers of the four layers."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, place: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._place = place
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str = "run") -> Warehouse:
@@ -97,11 +105,34 @@ class Warehouse:
 
     @property
     def silver_path(self) -> str:
-        return f"{self.root}/silver/trips"
+        return f"{self.root}/{self._layers_place()}silver/trips"
 
     @property
     def gold_path(self) -> str:
-        return f"{self.root}/gold/trips_by_hour"
+        return f"{self.root}/{self._layers_place()}gold/trips_by_hour"
+
+    # the pair of silver and gold that readers see
+    def _published(self) -> tuple[int, str]:
+        try:
+            records = self.spark.read.schema(PUBLISHED).parquet(f"{self.root}/published")
+        except AnalysisException:
+            return 0, ""
+        return tuple(records.agg(F.max(F.struct("version", "place"))).first()[0] or (0, ""))
+
+    def _layers_place(self) -> str:
+        return self._published()[1] if self._place is None else self._place
+
+    def unpublished(self) -> Warehouse:
+        """This warehouse with the place for silver and gold that no reader looks at."""
+        return Warehouse(self.spark, self.root, "" if self._layers_place() else ALTERNATE)
+
+    def publish(self, rebuilt: Warehouse) -> None:
+        """Switch readers to the silver and gold of ``rebuilt``, and the catalog's views of them if there are any."""
+        record = self.spark.createDataFrame([(self._published()[0] + 1, rebuilt._layers_place())], PUBLISHED)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+        for name, path, schema in rebuilt._layer_tables():
+            if self._is_registered(name):
+                self._create_view(name, path, schema)
 
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -168,21 +199,50 @@ class Warehouse:
         """Forget the noted dates once gold is written."""
         self.spark.createDataFrame([], "pickup_date date").write.mode("overwrite").parquet(self._stale_path)
 
+    def landed_tables(self) -> list[str]:
+        """Names of all landing tables, found by listing their files."""
+        try:
+            files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.landing_root)
+        except AnalysisException:
+            return []
+        return sorted(r[0] for r in files.select(LANDING_TABLE).distinct().collect()) if LANDING_TABLE in files.columns else []
+
+    def _layer_tables(self) -> list[tuple[str, str, T.StructType]]:
+        return [("silver.trips", self.silver_path, SILVER_SCHEMA), ("gold.trips_by_hour", self.gold_path, GOLD_SCHEMA)]
+
+    def _is_registered(self, name: str) -> bool:
+        """Whether the catalog has a view of this warehouse's table ``name``."""
+        if not self.spark.catalog.tableExists(name):
+            return False
+        owner = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('warehouse')").first()
+        return owner is not None and owner["value"] == self.root
+
+    def _create_view(self, name: str, path: str, schema: T.StructType) -> None:
+        try:
+            self.spark.read.parquet(path)
+            value, source = "`{}`", f"FROM parquet.`{path}`"
+        except AnalysisException:  # no data files yet
+            value, source = "NULL", "WHERE false"
+        columns = ", ".join(f"CAST({value.format(c.name)} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('warehouse' = '{self.root}') AS SELECT {columns} {source}")
+
     def register_tables(self, feeds) -> list[str]:
         """Enter the written layers in the session's catalog, so that SQL finds them by name.
 
-        ``bronze.{feed}`` for each feed, ``silver.trips`` and
-        ``gold.trips_by_hour`` are catalog views over the layers' files: with a
-        shared metastore every later session has them too, and they show each
-        rebuild without being registered again. Returns the names.
+        ``landing.{batch}`` for each landed file, ``bronze.{feed}`` for each
+        feed, ``silver.trips`` and ``gold.trips_by_hour`` are catalog views over
+        the layers' files: with a shared metastore every later session has them
+        too, and they show each rebuild without being registered again. Only a
+        bronze table that has no rows yet must be. Returns the names.
         """
-        layers = [("bronze", f.name, self.bronze_path(f), f.bronze_schema) for f in feeds]
-        layers += [("silver", "trips", self.silver_path, SILVER_SCHEMA), ("gold", "trips_by_hour", self.gold_path, GOLD_SCHEMA)]
-        for layer, name, path, schema in layers:
-            columns = ", ".join(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+        tables = [(f"landing.{t}", self.landing_path(t), self.read_landing(t).schema) for t in self.landed_tables()]
+        tables += [(f"bronze.{f.name}", self.bronze_path(f), f.bronze_schema) for f in feeds]
+        tables += self._layer_tables()
+        for layer in dict.fromkeys(name.split(".")[0] for name, _, _ in tables):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/catalog/{layer}'")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT {columns} FROM parquet.`{path}`")
-        return [f"{layer}.{name}" for layer, name, _, _ in layers]
+        for table in tables:
+            self._create_view(*table)
+        return [name for name, _, _ in tables]
 
     def create_bronze_if_absent(self, feed: FeedSpec) -> None:
         """Create an empty bronze table for ``feed`` unless its folder exists.

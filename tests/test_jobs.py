@@ -50,6 +50,10 @@ WRITING = [
     (layers.answers_after_corrected_batch, layers.CORRECTED_YELLOW_MONTHLY_AVERAGE_FARE_SQL),
     (layers.refresh_twice, layers.GOLD_HOURLY_SQL),
     (bronze.bronze_delivery_reconciliation, bronze.BRONZE_DELIVERY_RECONCILIATION_SQL),
+    (bronze.add_bronze_column, bronze.YELLOW_FEES_BY_BATCH_SQL),
+    (lambda *at: bronze.log_bronze_alerts(*at).drop("checked_at"), bronze.REVERSED_TRIP_LOG_SQL),
+    (layers.load_changed_deliveries, layers.LOADED_CHANGES_SQL),
+    (layers.publish_layer_tables, layers.CATALOG_TABLES_SQL),
 ]
 
 
