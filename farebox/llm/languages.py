@@ -10,11 +10,11 @@ language is the one that codes it shortest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +26,7 @@ ORDER = 3
 TEXTS_PER_LANGUAGE = 400
 BYTES_PER_TEXT = 4000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Bytes of text scored at once.
 CHUNK = 1 << 20
 PREDICTION = T.StructType().add("lang", T.StringType()).add("score", T.DoubleType())

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
@@ -34,6 +35,10 @@ END = 0
 # How the vocabulary's makers split a text before merging, and their only special token.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+# White space as the pattern above sees it, in runs too long for the pattern: up to
+# the last character, which belongs to the next word, or to the end of the text.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_BLANK = re.compile(rf"[{WHITE}]{{100000,}}(?:(?=<\|endoftext\|>|\Z)|(?=[{WHITE}]))")
 # Pieces of one length are ranked in parts of about so many rows.
 RANKED = 100_000
 PIECES = T.ArrayType(
@@ -50,6 +55,22 @@ def tokenizer(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text of any length."""
+    try:
+        return encoding.encode(text, allowed_special="all")
+    except ValueError:  # the splitting pattern gave up on a very long run of white space
+        runs = list(LONG_BLANK.finditer(text))
+        if not runs:
+            raise
+    ids, done = [], 0
+    for run in runs:
+        ids += encoding.encode(text[done : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(run[0])
+        done = run.end()
+    return ids + encoding.encode(text[done:], allowed_special="all")
+
+
 def cut_into_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
     """A row per piece of each document's ids, with piece, start, length and ids_crc32.
 
@@ -59,10 +80,10 @@ def cut_into_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY)
 
     @F.pandas_udf(PIECES)
     def pieces(texts: pd.Series) -> pd.Series:
-        encode = tokenizer(ranks_file).encode
+        encoding = tokenizer(ranks_file)
 
         def cut(text: str | None) -> list[dict]:
-            ids = np.array([*encode(text or "", allowed_special="all"), END], "<u4")
+            ids = np.array([*token_ids(encoding, text or ""), END], "<u4")
             edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             return [
                 {"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes())}

@@ -1,6 +1,7 @@
 """Document operators against brute-force versions, on small rows with odd ones among them."""
 
 import collections
+import os
 import random
 import re
 import zlib
@@ -8,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from farebox.llm import identifiers, languages, mixing, near_duplicates, packing, perplexity, quality
 
@@ -172,6 +174,13 @@ def test_packing_is_gapless_and_tight(docs, rows, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 1_500_000 + "b", "\n" * 1_500_000, "a\n" + "\t" * 1_200_000 + "<|endoftext|> b" + " " * 1_200_000])
+def test_long_white_space_has_the_usual_ids(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    expected = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(packing.tokenizer(f"{folder}/byte_bpe_50k.tiktoken"), text) == expected
+
+
 def test_language_of_held_out_documents(docs, empty):
     model = languages.train(docs.where("doc_id % 2 = 0"))
     found = languages.predict_languages(docs.where("doc_id % 2 = 1 or doc_id >= 400"), model).collect()
