@@ -17,7 +17,8 @@ from farebox.llm.tables import SPACES, let, read_table, same, saved
 LEAST_WORDS = 50
 CORE_SHARE = 0.75
 STEPS = 3
-FARTHEST = 60.0
+# Were the four statistics normal, one clean document in 200,000 would lie farther out.
+FARTHEST = 30.0
 
 # Transformed statistics, and the spread below which differences don't matter.
 FEATURES = {
