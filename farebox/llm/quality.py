@@ -3,19 +3,20 @@
 Some texts fail fixed rules: too few words, or mostly repeated passages. The
 rest are compared with their peers. For each language and source a minimum
 covariance determinant estimate finds the centre and spread of the tightest
-three quarters of the documents, which junk cannot pull along, and documents
-far from it by Mahalanobis distance are rejected.
+half of them, which junk cannot pull along while it is the smaller part, and
+documents far from it by Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.tables import SPACES, let, read_table, same, saved
 
 LEAST_WORDS = 50
-CORE_SHARE = 0.75
 STEPS = 3
 # Were the four statistics normal, one clean document in 200,000 would lie farther out.
 FARTHEST = 30.0
@@ -32,6 +33,20 @@ PAIRS = [(a, b) for i, a in enumerate(NAMES) for b in NAMES[: i + 1]]
 GROUP = ["lang", "source"]
 
 
+def _widening(share: float) -> float:
+    """Variance of four normal statistics over that of the ``share`` of rows nearest to their centre."""
+    low, high = 0.0, 50.0
+    for _ in range(60):
+        x = (low + high) / 2
+        low, high = (x, high) if 1 - math.exp(-x) * (1 + x) < share else (low, x)
+    return share / (share - math.exp(-low) * low * low / 2)
+
+
+# Sizes a core can have, as shares of its group.
+SHARES = [percent / 100 for percent in range(50, 101)]
+WIDENING = [_widening(share) for share in SHARES]
+
+
 def _repeated_words(words: Column) -> Column:
     """Words inside any window of three words that occurs twice or more."""
 
@@ -74,8 +89,8 @@ def word_statistics(text: Column) -> Column:
 
 
 def _distance(features: DataFrame, shape: DataFrame) -> DataFrame:
-    """Squared Mahalanobis distance of each row from its group's centre, by forward substitution."""
-    joined = features.join(shape, same(features, shape, GROUP)).drop(*(shape[c] for c in GROUP))
+    """Squared Mahalanobis distance of each row from its group's centre, by forward substitution; NULL without a centre."""
+    joined = features.join(shape, same(features, shape, GROUP), "left").drop(*(shape[c] for c in GROUP))
     solved: dict[str, Column] = {}
     for i, a in enumerate(NAMES):
         rest = F.col(a) - F.col(f"mean_{a}")
@@ -87,9 +102,12 @@ def _distance(features: DataFrame, shape: DataFrame) -> DataFrame:
 
 
 def _shape(rows: DataFrame) -> DataFrame:
-    """Per group the mean and the Cholesky root of the covariance, widened by the least spreads."""
+    """Per group the mean and the Cholesky root of the covariance of all its rows, given the core's and its ``widening``.
+
+    The least spreads are added.
+    """
     sums = [F.avg(a).alias(f"mean_{a}") for a in NAMES]
-    sums += [F.covar_pop(a, b).alias(f"root_{a}_{b}") for a, b in PAIRS]
+    sums += [(F.covar_pop(a, b) * F.first("widening")).alias(f"root_{a}_{b}") for a, b in PAIRS]
     shape = rows.groupBy(*GROUP).agg(*sums)
     for i, a in enumerate(NAMES):
         for j, b in enumerate(NAMES[: i + 1]):
@@ -104,22 +122,31 @@ def _shape(rows: DataFrame) -> DataFrame:
     return shape
 
 
-def outlier_distance(features: DataFrame, steps: int = STEPS, core: float = CORE_SHARE) -> DataFrame:
-    """``features`` (lang, source and the transformed statistics) with each row's robust squared distance.
+def outlier_distance(features: DataFrame, steps: int = STEPS) -> DataFrame:
+    """``features`` (lang, source, base_failed and the transformed statistics) with each row's robust squared distance.
 
-    Concentration steps: estimate centre and spread, keep the nearest ``core``
-    share of each group, and estimate again from these. The first step starts
-    from the rows nearest to the group's medians. All steps are aggregates
-    that combine before the shuffle, so a hot source costs no more than others.
+    Concentration steps: estimate centre and spread, keep the nearest half of
+    each group, and estimate again from these. The first step starts from the
+    rows nearest to the group's medians. Rows with base_failed are measured,
+    but take no part in the estimate; where all rows failed, the distance is
+    NULL. Small groups have a larger core, up to all of five rows, as a spread
+    in four directions needs that many. All steps are aggregates that combine
+    before the shuffle, so a hot source costs no more than others.
     """
-    medians = features.groupBy(*GROUP).agg(
+    peers = features.where(~F.col("base_failed"))
+    medians = peers.groupBy(*GROUP).agg(
         *(F.percentile_approx(a, 0.5, 1000).alias(f"mean_{a}") for a in NAMES),
         *(F.lit(FEATURES[a][1] if a == b else 0.0).alias(f"root_{a}_{b}") for a, b in PAIRS),
     )
     shape = saved(medians, "quality-medians")
+    n = F.count("*")
+    size = F.least(F.floor(50 * (n + len(NAMES) + 1) / n), F.lit(100)).cast("int") - 50
     for _ in range(steps):
-        rows = _distance(features, shape)
-        cut = rows.groupBy(*GROUP).agg(F.percentile_approx("distance", core, 1000).alias("cut"))
+        rows = _distance(peers, shape)
+        cut = rows.groupBy(*GROUP).agg(
+            F.get(F.percentile_approx("distance", SHARES, 1000), size).alias("cut"),
+            F.get(F.array(*map(F.lit, WIDENING)), size).alias("widening"),
+        )
         near = rows.join(cut, same(rows, cut, GROUP)).drop(*(cut[c] for c in GROUP)).where("distance <= cut")
         shape = saved(_shape(near), "quality-shape")
     return _distance(features, shape)
@@ -130,7 +157,7 @@ def judge_documents(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
 
     Returns doc_id, lang, source, the statistics, base_failed, distance and
     kept. NULL languages and sources form groups of their own; a group's only
-    row has distance 0. Repeated rows are judged alike.
+    row has distance 0, or NULL if it failed the fixed rules. Repeated rows are judged alike.
     """
     measured = docs.select("doc_id", "lang", "source", word_statistics(F.col("text")).alias("s")).select("doc_id", *GROUP, "s.*")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

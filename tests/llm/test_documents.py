@@ -77,6 +77,18 @@ def test_quality_keeps_clean_documents_and_drops_outliers(spark, docs, empty):
     assert quality.keep_good_documents(empty).count() == 0
 
 
+def test_junk_that_is_much_of_a_group_is_dropped(spark):
+    # Texts, symbols and repeated passages made up for the test.
+    r = random.Random(3)
+    text = lambda: [r.choice(["alpha", "beta", "gamma", "delta", "on", "it"]) + str(r.randrange(99)) for _ in range(80)]
+    clean = [(i, " ".join(text()), "x", "s") for i in range(120)]
+    junk = [(200 + i, " ".join(w + "###&&" for w in text()), "x", "s") for i in range(80)]
+    failed = [(400 + i, "### " * 60, "x", "s") for i in range(200)] + [(700, "too short", "y", "s")]
+    judged = quality.judge_documents(spark.createDataFrame(clean + junk + failed, "doc_id long, text string, lang string, source string"))
+    assert judged.count() == len(clean + junk + failed)
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(120))
+
+
 def test_components_match_all_pairs(docs, rows, monkeypatch):
     sets = {}
     for doc_id, text, *_ in rows:
