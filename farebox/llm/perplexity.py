@@ -4,18 +4,19 @@ Words fall into classes, and a text's probability is that of its sequence of
 classes times that of each word within its class. Frequent words are assigned
 to classes by exchange: each pass over the corpus counts the classes on both
 sides of every such word, and the word moves to the class that makes the corpus
-most likely. All other words, seen or not, take a class from their last byte,
-so a word's class is always known where the word stands.
+most likely. Then every other word of the corpus takes the class that its own
+neighbours make most likely. Only unseen words have classes of their own, by
+their last byte.
 
-Counts of all words are kept in one table. The most frequent word of each slot
-of a fixed number of slots is sent to every task; only the remaining, rare
-words of a text meet the table in a join, so no key of the join is hot.
+Counts and classes of all words are kept in one table. The most frequent word of
+each slot of a fixed number of slots is sent to every task; only the remaining,
+rare words of a text meet the table in a join, so no key of the join is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,9 @@ END_CLASS = CLASSES + ENDINGS
 ALL = END_CLASS + 1
 PASSES = 4
 BLOCKS = 32
-ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "logs", "ways", "rare")
+ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "logs", "ways", "rare", "sequence", "learned", "more", "rest")
+# Sequences of classes are worked on for so many texts at once.
+TEXTS = 500
 # Words are counted together until so many different ones are held.
 HELD = 1 << 19
 
@@ -162,26 +165,32 @@ def neighbour_counts(texts: DataFrame, lexicon: Lexicon, sides: bool = True) ->
     add.__annotations__ = {"parts": Iterator[pd.DataFrame], "return": Iterator[pd.DataFrame]}
     summed = texts.mapInArrow(count, "block int, sums binary").groupBy("block").applyInPandas(add, "block int, sums binary")
     found = {r["block"]: np.frombuffer(r["sums"], np.int64) for r in summed.collect()}
+    shared.destroy()
     pairs = found.pop(0, np.zeros(ALL * ALL, np.int64)).reshape(ALL, ALL)
     near = [found[b].reshape(2, -1, ALL) for b in sorted(found)]
     return pairs, np.concatenate(near, axis=1) if near else np.zeros((2, EXCHANGED, ALL), np.int64)
 
 
+def _gains(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each class before a word, and each after it, adds to the log probability of the word's possible classes."""
+    joint = np.log(pairs + 0.1)
+    total = np.log(pairs.sum(0) + 0.1 * ALL)[:CLASSES]
+    return joint[:, :CLASSES] - total, joint[:CLASSES].T - total
+
+
 def exchange(lexicon: Lexicon, pairs: np.ndarray, near: np.ndarray, turn: int) -> Lexicon:
     """Move each exchanged word to its most likely class, given where the others stand.
 
     Words move in two alternating halves, so that words that share their
     neighbours don't swap classes back and forth.
     """
-    joint = np.log(pairs + 0.1)
-    total = np.log(pairs.sum(0) + 0.1 * ALL)
-    gain = near[1] @ joint[:CLASSES].T + near[0] @ joint[:, :CLASSES]
-    gain -= 2 * near[0].sum(1, keepdims=True) * total[:CLASSES]
+    before, after = _gains(pairs)
+    gain = near[0] @ before + near[1] @ after
     slots = np.flatnonzero(lexicon.place >= 0)
     moving = slots[(lexicon.place[slots] + turn) % 2 == 0] if turn else slots
     group = lexicon.group.copy()
     group[moving] = gain[lexicon.place[moving]].argmax(1)
-    return Lexicon(lexicon.word, lexicon.count, lexicon.place, group)
+    return replace(lexicon, group=group)
 
 
 def learn_classes(texts: DataFrame, lexicon: Lexicon, passes: int = PASSES) -> Lexicon:
@@ -191,6 +200,138 @@ def learn_classes(texts: DataFrame, lexicon: Lexicon, passes: int = PASSES) -> L
     return lexicon
 
 
+def remaining_words(texts: DataFrame, lexicon: Lexicon, pairs: np.ndarray) -> DataFrame:
+    """(word, n, group, held) of every word that was not exchanged, with its most likely class.
+
+    ``held`` tells whether the word has a slot of the lexicon. None of these
+    words is among the most frequent, so they are dealt out evenly.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+    before_gain, after_gain = _gains(pairs)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            for _, ids, bounds in tokens(batch.column(0)):
+                slots, own, token, before, is_word = known.sequence(ids, bounds)
+                here = ~own | (known.place[slots] < 0)
+                near = before * ALL + np.concatenate([token[1:], [END_CLASS]])
+                columns = [pa.array(ids[here].view(np.int64)), pa.array(near[is_word][here].astype(np.int16))]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "near"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            lists, word = batch.column("near"), batch.column("word")
+            row = np.repeat(np.arange(len(lists)) * ALL, lists.value_lengths().to_numpy())
+            near, n = (x.to_numpy() for x in lists.flatten().flatten())
+            cells = len(lists) * ALL
+            before = np.bincount(row + near // ALL, n, cells).reshape(-1, ALL)
+            after = np.bincount(row + near % ALL, n, cells).reshape(-1, ALL)
+            group = (before @ before_gain + after @ after_gain).argmax(1)
+            ids = word.to_numpy().view(np.uint64)
+            held = known.word[(ids >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] == ids
+            columns = [word, pa.array(before.sum(1).astype(np.int64)), pa.array(group.astype(np.int32)), pa.array(held)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "group", "held"])
+
+    seen = texts.mapInArrow(neighbours, "word long, near short").repartition("word").groupBy("word", "near").agg(F.count("*").alias("n"))
+    lists = seen.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
+    rest = saved(lists.mapInArrow(choose, "word long, n long, group int, held boolean"), "remaining-words")
+    shared.destroy()
+    return rest
+
+
+def settle(lexicon: Lexicon, rest: DataFrame) -> tuple[Lexicon, np.ndarray]:
+    """The lexicon with the classes of all its words, and the number of different words by class."""
+    found = rest.where("held").select("word", "group").toArrow()
+    group = lexicon.group.copy()
+    group[(found["word"].to_numpy().view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] = found["group"].to_numpy()
+    kinds = np.bincount(group[lexicon.place >= 0], minlength=ALL)
+    for row in rest.groupBy("group").agg(F.count("*").alias("n")).collect():
+        kinds[row["group"]] += row["n"]
+    return replace(lexicon, group=group), kinds
+
+
+def class_sequences(docs: DataFrame, lexicon: Lexicon, rest: DataFrame, kept: list[str]) -> DataFrame:
+    """The columns ``kept`` of ``docs`` with the classes of the tokens of ``text``.
+
+    ``sequence`` has a byte for each token, where words without a slot count
+    as unseen; ``learned`` has the places and classes of those that are in
+    ``rest`` after all. ``n_known`` and ``logs`` count the known words and add
+    up the logarithms of their counts plus one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((lexicon, np.log10(lexicon.count + 1.0)))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, logs = shared.value
+        for batch in batches:
+            columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
+            for row, ids, bounds in tokens(batch.column(batch.schema.get_field_index("text"))):
+                slots, own, token, _, _ = known.sequence(ids, bounds)
+                size = len(bounds) - 1
+                first = (bounds + np.arange(size + 1)).astype(np.int32)
+                count = np.concatenate([[0.0], np.cumsum(np.where(own, logs[slots], 0.0))])
+                met = np.concatenate([[0], np.cumsum(own)])
+                rare = np.concatenate([[0], np.cumsum(~own)])
+                at = (np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds)))[~own]
+                words = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(ids[~own].view(np.int64))], ["at", "word"])
+                found = [
+                    pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(first), pa.py_buffer(token.astype(np.uint8))]),
+                    pa.ListArray.from_arrays(pa.array(rare[bounds], pa.int32()), words),
+                    pa.array(np.diff(met[bounds])),
+                    pa.array(np.diff(count[bounds])),
+                ]
+                yield pa.RecordBatch.from_arrays([*(c.slice(row, size) for c in columns), *found], [*kept, "sequence", "rare", "n_known", "logs"])
+
+    schema = T.StructType(list(docs.select(*kept).schema)).add("sequence", "binary")
+    schema = schema.add("rare", T.ArrayType(T.StructType().add("at", "integer").add("word", "long"))).add("n_known", "long").add("logs", "double")
+    found = docs.select(*kept, "text").mapInArrow(place, schema)
+    found = saved(found.withColumn("__row", F.monotonically_increasing_id()), "sequences")
+    shared.destroy()
+    rare = found.select("__row", F.inline("rare")).join(rest.where("not held"), "word")
+    learned = rare.groupBy("__row").agg(
+        F.collect_list(F.struct("at", "group")).alias("learned"), F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("rest")
+    )
+    return found.drop("rare").join(learned, "__row", "left").select(
+        *kept,
+        "sequence",
+        F.coalesce("learned", F.array().cast("array<struct<at:int,group:int>>")).alias("learned"),
+        (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        (F.col("logs") + F.coalesce("rest", F.lit(0.0))).alias("logs"),
+    )
+
+
+def steps_taken(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some texts at a time, the pairs of classes of all tokens and those before them, and where each text begins."""
+    for start in range(0, batch.num_rows, TEXTS):
+        part = batch.slice(start, TEXTS)
+        sequence, learned = part.column(part.schema.get_field_index("sequence")), part.column(part.schema.get_field_index("learned"))
+        _, offsets, data = sequence.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[sequence.offset : sequence.offset + len(sequence) + 1]
+        token = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].astype(np.int16)
+        first = offsets[:-1] - offsets[0]
+        at, group = (x.to_numpy() for x in learned.flatten().flatten())
+        token[np.repeat(first, learned.value_lengths().to_numpy()) + at] = group
+        yield np.concatenate([[END_CLASS], token[:-1]]).astype(np.int16) * ALL + token, first
+
+
+def count_pairs(sequences: DataFrame) -> np.ndarray:
+    """How often each class follows each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(ALL * ALL, np.int64)
+        for batch in batches:
+            for taken, _ in steps_taken(batch):
+                pairs += np.bincount(taken, minlength=ALL * ALL)
+        cells = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(pairs[cells])], ["cell", "n"])
+
+    pairs = np.zeros(ALL * ALL, np.int64)
+    for row in sequences.select("sequence", "learned").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        pairs[row["cell"]] = row["n"]
+    return pairs.reshape(ALL, ALL)
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probabilities of the ``text`` of ``docs``, learned from the one column of ``training``.
 
@@ -200,69 +341,35 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     with the names of the new ones.
     """
     texts = training.toDF("text")
-    counts = saved(count_words(texts), "lexicon")
-    lexicon = learn_classes(texts, frequent_words(counts))
-    pairs, _ = neighbour_counts(texts, lexicon, sides=False)
-
-    size = counts.groupBy(F.expr(f"word & {ENDINGS - 1}").alias("ending")).agg(F.count("*").alias("n")).collect()
-    kinds = np.zeros(ALL)
-    for row in size:
-        kinds[CLASSES + row["ending"]] = row["n"]
-    moved = lexicon.place >= 0
-    kinds += np.bincount(lexicon.group[moved], minlength=ALL)
-    kinds -= np.bincount(CLASSES + (lexicon.word[moved] & np.uint64(ENDINGS - 1)).astype(np.int64), minlength=ALL)
+    lexicon = learn_classes(texts, frequent_words(count_words(texts)))
+    rest = remaining_words(texts, lexicon, neighbour_counts(texts, lexicon, sides=False)[0])
+    lexicon, kinds = settle(lexicon, rest)
+    pairs = count_pairs(class_sequences(texts, lexicon, rest, []))
     ends = int(pairs[:, END_CLASS].sum())
     kinds[END_CLASS] = ends > 0
     total, different = int(pairs.sum()), int(kinds.sum())
 
     # A class's words share its tokens, with one more for each and one for all unseen words.
     steps = np.log10((pairs + 1) / (pairs.sum(1, keepdims=True) + ALL)) - np.log10(pairs.sum(0) + kinds + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((lexicon, steps, np.log10(lexicon.count + 1.0)))
+    steps = steps.ravel()
     per_token = float(np.log10(total + different + 1))
     kept = [c for c in docs.columns if c not in ("text", *ADDED)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, steps, logs = shared.value
         for batch in batches:
-            out = []
-            for _, ids, bounds in tokens(batch.column("text")):
-                slots, own, token, before, _ = known.sequence(ids, bounds)
-                first = bounds[:-1] + np.arange(len(bounds) - 1)
-                ways = np.add.reduceat(steps[before, token], first)
-                count = np.concatenate([[0.0], np.cumsum(np.where(own, logs[slots], 0.0))])
-                met = np.concatenate([[0], np.cumsum(own)])
-                rare = np.concatenate([[0], np.cumsum(~own)])
-                lists = pa.ListArray.from_arrays(pa.array(rare[bounds], pa.int32()), pa.array(ids[~own].view(np.int64)))
-                out.append(
-                    pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.diff(bounds) + 1),
-                            pa.array(np.diff(met[bounds]) + (ends > 0)),
-                            pa.array(np.diff(count[bounds]) + np.log10(ends + 1)),
-                            pa.array(ways),
-                            lists,
-                        ],
-                        ["n_tokens", "n_known", "logs", "ways", "rare"],
-                    )
-                )
-            scored = pa.Table.from_batches(out).combine_chunks().to_batches() if out else []
-            for part in scored:
-                columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
-                yield pa.RecordBatch.from_arrays([*columns, *part.columns], [*kept, *part.schema.names])
-
-    found = docs.select(*kept, "text").mapInArrow(
-        score,
-        docs.select(*kept).schema.add("n_tokens", "long").add("n_known", "long").add("logs", "double").add("ways", "double").add("rare", T.ArrayType(T.LongType())),
-    )
-    found = saved(found.withColumn("__row", F.monotonically_increasing_id()), "scores")
-    rare = found.select("__row", F.explode("rare").alias("word")).join(counts, "word")
-    rest = rare.groupBy("__row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("rest"))
-    joined = found.join(rest, "__row", "left")
-    logs = F.col("logs") + F.coalesce("rest", F.lit(0.0))
-    return joined.select(
+            parts = [(np.add.reduceat(steps[taken], first), np.diff(first, append=len(taken))) for taken, first in steps_taken(batch)]
+            if parts:
+                ways, n = (pa.array(np.concatenate(x)) for x in zip(*parts, strict=True))
+                columns = [batch.column(batch.schema.get_field_index(c)) for c in (*kept, "n_known", "logs")]
+                yield pa.RecordBatch.from_arrays([*columns, n.cast(pa.int64()), ways], [*kept, "n_known", "logs", "n_tokens", "ways"])
+
+    sequences = class_sequences(docs, lexicon, rest, kept)
+    schema = T.StructType(list(sequences.select(*kept, "n_known", "logs").schema)).add("n_tokens", "long").add("ways", "double")
+    logs = F.col("logs") + float(np.log10(ends + 1))
+    return sequences.mapInArrow(score, schema).select(
         *kept,
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        (F.col("n_known") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * per_token).alias("base_score"),
         (logs + F.col("ways")).alias("score"),

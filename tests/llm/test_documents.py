@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -223,6 +224,36 @@ def test_scores_match_a_plain_count(docs, rows, empty):
     assert perplexity.score_texts(docs, empty.select("text")).count() == len(rows)
 
 
+def test_infrequent_words_take_the_class_of_their_neighbours(spark, monkeypatch):
+    # Made-up words: "n..." stand between "the" and "is", "v..." between "to" and "it", all with the same ending.
+    monkeypatch.setattr(perplexity, "EXCHANGED", 32)
+    rows = [(f"the n{i}x is to v{i}x it",) for i in range(300) for _ in range(2)]
+    texts = spark.createDataFrame(rows, "text string")
+    lexicon = perplexity.learn_classes(texts, perplexity.frequent_words(perplexity.count_words(texts)))
+    rest = perplexity.remaining_words(texts, lexicon, perplexity.neighbour_counts(texts, lexicon, sides=False)[0])
+    group = {r["word"]: r["group"] for r in rest.collect()}
+    number = lambda word: int(next(perplexity.tokens(pa.array([word])))[1].view(np.int64)[0])
+    nouns, verbs = ({group[number(f"{c}{i}x")] for i in range(300) if number(f"{c}{i}x") in group} for c in "nv")
+    assert len(group) == 604 - 32
+    assert len(nouns) == len(verbs) == 1
+    assert nouns != verbs
+
+
+def test_words_without_a_slot_score_like_others(spark, docs, monkeypatch):
+    scores = lambda: {r["doc_id"]: r["score"] for r in perplexity.score_texts(docs.select("doc_id", "text"), docs.select("text")).collect()}
+    monkeypatch.setattr(perplexity, "EXCHANGED", 32)
+    expected = scores()
+    held = perplexity.frequent_words
+
+    def without_slots(counts):
+        lexicon = held(counts)
+        lexicon.word[lexicon.place < 0] = 0
+        return lexicon
+
+    monkeypatch.setattr(perplexity, "frequent_words", without_slots)
+    assert scores() == pytest.approx(expected)
+
+
 def test_remainder_is_of_the_id_written_as_text(spark):
     found = spark.range(20).select("id", languages.remainder(F.col("id"), 7).alias("r")).collect()
     assert all(r["r"] == zlib.crc32(str(r["id"]).encode()) % 7 for r in found)
