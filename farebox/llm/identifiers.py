@@ -43,8 +43,10 @@ AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
 DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
 BRACKET = re.compile(r"[\[({<]\s*(?:at|dot|[@.])\s*[\])}>]", re.I)
 BRACKETED = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})", re.I)
-SPOKEN = re.compile(r"(?<=[A-Za-z0-9])( at )[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*?(?: dot )[A-Za-z0-9-]+", re.I)
-SPOKEN_PART = re.compile(r" (?:(at)|dot) ", re.I)
+# Parts of addresses joined by signs in any form. Runs are taken whole, so that long ones are read once.
+JOINT = rf"(?: at | dot |[@.]|{AT}|{DOT})"
+ADDRESS = re.compile(rf"[A-Za-z0-9_%+-]++(?:{JOINT}[A-Za-z0-9_%+-]++)++", re.I)
+JOINTS = re.compile(rf"(?P<at> at |@|{AT})|(?: dot |\.|{DOT})", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -128,6 +130,22 @@ class Rewritten:
         return e if closing else s
 
 
+def _spoken_signs(text: str) -> list[tuple[int, int, str]]:
+    """Edits of the spoken signs in addresses, whatever form the other signs have.
+
+    A spoken "at" needs a disguised dot after it: "look at example.com" is no address.
+    """
+    edits = set()
+    for run in ADDRESS.finditer(text):
+        joints = list(JOINTS.finditer(text, *run.span()))
+        signs = [i for i, m in enumerate(joints) if m["at"]]
+        for before, at, after in zip([-1, *signs], signs, [*signs[1:], len(joints)]):
+            domain = joints[at + 1 : after]
+            if domain and (joints[at][0].lower() != " at " or any(m[0] != "." for m in domain)):
+                edits |= {(*m.span(), "@" if m["at"] else ".") for m in joints[before + 1 : after] if m[0].lower() in (" at ", " dot ")}
+    return sorted(edits)
+
+
 def rewrite(text: str) -> Rewritten:
     """Undo disguises; ``edits`` is empty for texts without any."""
     out = Rewritten(text)
@@ -140,20 +158,19 @@ def rewrite(text: str) -> Rewritten:
             for part in SPELLED_PART.finditer(out.text, *run.span()):
                 edits.append((*part.span(), DIGITS[part[1].lower()] if part[1] else "." if part[2] else ""))
         out.apply(edits)
-    if BRACKET.search(out.text):
+    bracketed = BRACKET.search(out.text)
+    if " dot " in lower or (bracketed and " at " in lower):
+        out.apply(_spoken_signs(out.text))
+    if bracketed:
         out.apply([(m.start(), m.end(), "@" if m["at"] else ".") for m in BRACKETED.finditer(out.text)])
-    if " dot " in lower:
-        edits = []
-        for run in SPOKEN.finditer(out.text):
-            edits += [(*m.span(), "@" if m[1] else ".") for m in SPOKEN_PART.finditer(out.text, *run.span())]
-        out.apply(edits)
     return out
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, plain) of all identifiers, by kind, then start.
 
-    Disguised ones must hold a rewritten part and not overlap a plain one.
+    Disguised ones must hold a rewritten part and not overlap a plain one, but
+    for e-mail addresses of which only a part is plain.
     """
     if not text:
         return []
@@ -164,7 +181,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
         for kind, a, b in plain_spans(rewritten.text):
             i = bisect_right(rewritten.edits, (b, -1)) - 1
             start, end = rewritten.source(a, b)
-            if i >= 0 and rewritten.edits[i][1] > a and all(end <= s or start >= e for _, s, e, _ in plain):
+            apart = all(end <= s or start >= e or (kind == k == "email" and start <= s and e <= end and (s, e) != (start, end)) for k, s, e, _ in plain)
+            if i >= 0 and rewritten.edits[i][1] > a and apart:
                 spans.append((kind, start, end, False))
     return sorted(spans, key=lambda x: (KINDS.index(x[0]), x[1], x[2]))
 

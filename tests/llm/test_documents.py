@@ -147,6 +147,21 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, part):
     assert part not in identifiers.redact(text)
 
 
+@pytest.mark.parametrize(
+    "address",
+    [  # Addresses made up for the test.
+        "jane (at) example dot com",
+        "jane@example dot com",
+        "jane at example (dot) com",
+        "jane at example dot co dot uk",
+        "jane dot doe at example dot com",
+        "jane dot doe@example.com",
+    ],
+)
+def test_addresses_with_signs_in_mixed_forms_go_whole(address):
+    assert identifiers.redact(f"Mail: {address}, or call.") == "Mail: <EMAIL>, or call."
+
+
 def test_clean_texts_stay(docs, empty):
     assert identifiers.redact_documents(docs).where("text <> 'x'").count() == docs.where("text is not null").count()
     assert identifiers.redact("look at example.com. one two three") == "look at example.com. one two three"
