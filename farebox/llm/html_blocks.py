@@ -12,13 +12,16 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol optgroup option p pre section select "
     "summary table tbody td textarea tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# The head holds only elements without text of the page, and its end tag may be left out.
+VOID_TAGS = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
+# Elements whose content is skipped up to their end tag; without one, only the tag is.
+EMBEDDED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("noscript", "template", "svg", "object")}
 # An opening tag of these ends an open one of the same kind, as its end tag may be left out.
 ALONE = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol table div section article aside nav header footer main form select dl".split())
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|head|noscript|template|svg|iframe|object|title)\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|iframe|title)\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>",
     re.I | re.S,
@@ -46,7 +49,7 @@ def blocks(page: str | None) -> list[tuple[str, list[int], float]]:
     """(text, path features, share of text in links) of each block with text, in page order.
 
     Character references are decoded and white space becomes single spaces.
-    Scripts, styles, the head and comments hold no text.
+    Scripts, styles, titles, drawings and comments hold no text.
     """
     out: list[tuple[str, list[int], float]] = []
     open_tags: list[tuple[str, tuple[str, ...]]] = []
@@ -74,7 +77,8 @@ def blocks(page: str | None) -> list[tuple[str, list[int], float]]:
 
     done = 0
     page = page or ""
-    for found in MARKUP.finditer(page):
+    unclosed: set[str] = set()
+    while found := MARKUP.search(page, done):
         if found.start() > done:
             add(page[done : found.start()])
         done = found.end()
@@ -84,6 +88,13 @@ def blocks(page: str | None) -> list[tuple[str, list[int], float]]:
         if tag == "br":
             parts.append(" ")
             continue
+        if tag in EMBEDDED and not found[2] and tag not in unclosed:
+            if tag == "svg" and found[4].endswith("/"):
+                continue
+            if end := EMBEDDED[tag].search(page, done):
+                done = end.end()
+                continue
+            unclosed.add(tag)
         if tag in BLOCK_TAGS:
             end_block()
         if found[2]:

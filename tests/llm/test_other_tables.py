@@ -31,6 +31,20 @@ def test_blocks_of_untidy_markup():
     assert blocks(None) == blocks("") == []
 
 
+@pytest.mark.parametrize(
+    "page",
+    [  # Pages made up for the test.
+        "<html><head><meta charset=utf-8><title>t</title><style>a{}</style><body><p>Text</p></body></html>",
+        "<head class='x'><title>t</title><p>Text",
+        "<head><title>t</title></head><svg width='5'/><p>Text</p>",
+        "<object data='x'><p>Text</p>",
+        "<svg><text>drawn</text></svg><svg/><p>Text</p><svg><text>drawn</text></svg>",
+    ],
+)
+def test_elements_without_end_tag_leave_the_rest_of_the_page(page):
+    assert [text for text, _, _ in blocks(page)] == ["Text"]
+
+
 def test_labeller_finds_the_article_on_unseen_layouts(spark):
     layouts = [main_text.Layout(seed) for seed in range(50_000, 50_100)]
     pages = [blocks(x.html) for x in layouts]
