@@ -54,7 +54,8 @@ class Tree:
                 split(start, start + half)
                 split(start + half, end)
         self.nodes = nodes
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.int32)
+        small = len(ids) == 0 or (vectors.min() >= -(2**31) and vectors.max() < 2**31)
+        self.ids, self.vectors = ids[order], vectors[order].astype(np.int32 if small else np.int64)
         self.low = np.array([self.vectors[a:b].min(0) for a, b, _ in nodes], np.float64)
         self.high = np.array([self.vectors[a:b].max(0) for a, b, _ in nodes], np.float64)
         self.least_id = np.array([self.ids[a:b].min() for a, b, _ in nodes])

@@ -24,6 +24,13 @@ def test_matches_are_those_of_all_pairs(spark):
     assert nearest.top_matches(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_large_components_keep_their_value():
+    vectors = np.array([[2**33, 1], [5, 2], [-(2**34), 3]])
+    tree = nearest.Tree(np.arange(3), vectors)
+    scores, found = tree.search(np.array([9]), np.array([[1, 1]]), np.array([-np.inf]), 3)
+    assert (scores[0].tolist(), found[0].tolist()) == ([2**33 + 1, 7, 3 - 2**34], [0, 1, 2])
+
+
 def test_blocks_of_untidy_markup():
     # Unclosed and nested elements made up for the test.
     page = "<head><title>t</title></head><p>a &amp;\n b<p class='x y'>c<br>d<script>if (a<b) '</p>'</script><ul><li>e<li><a href='>'>f</a></ul><!-- g"
