@@ -44,7 +44,8 @@ def exact_average(col: Column | str, count: Column, places: int = 2) -> Column:
     exact, other = _sums(col)
     whole = exact * F.lit(Decimal(10**_PLACES))
     count_in_units = count.cast("decimal(20,0)") * F.lit(Decimal(10 ** (_PLACES - places)))
-    return F.when(other.isNull(), rounded_ratio(whole, count_in_units, places)).otherwise(other / count)
+    everything = other + F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.when(other.isNull(), rounded_ratio(whole, count_in_units, places)).otherwise(F.round(everything / count, places))
 
 
 def rounded_ratio(numerator_units: Column, denominator: Column, places: int = 2) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,25 +143,16 @@ YELLOW_BATCH_TOTALS_WITH_CORRECTED_MARCH_SQL = _batch_date_totals(sql.corrected_
 def atomic_batch_replace(spark: SparkSession, deliveries_dir: str, reads: int = 40) -> DataFrame:
     """Replace yellow March 2023 with its re-delivery while a reader keeps counting it.
 
-    Bronze is published through a view that switches atomically. A reader
-    thread counts the March batch through the view before, during and after
-    the replacement. Returns one row per distinct count seen: how often it was
-    seen and whether it is the whole old batch, the whole new one, or
-    neither (which would mean a reader saw a gap or both).
+    A reader thread counts the March batch before, during and after the
+    replacement. Returns one row per distinct count seen: how often it was seen
+    and whether it is the whole old batch, the whole new one, or neither (which
+    would mean a reader saw a gap or both).
     """
-    import threading
-
-    from farebox.plans.snapshot import SnapshotBronze
-
-    warehouse = Warehouse.scratch(spark, "snapshot")
-    deliveries = trip_deliveries(spark, deliveries_dir)
-    table = SnapshotBronze(warehouse, YELLOW, view_name=f"yellow_bronze_{warehouse.root.rsplit('-', 1)[-1]}")
-    for m in range(1, 6):
-        table.replace(YELLOW.batch_key(2023, m), deliveries[YELLOW].read(YELLOW.file_name(2023, m)))
+    warehouse = loaded_bronze(spark, deliveries_dir, feeds=(YELLOW,))
     key = YELLOW.batch_key(2023, 3)
 
     def march() -> int:
-        return table.read().where(F.col(BATCH_KEY) == key).count()
+        return warehouse.read_bronze(YELLOW).where(F.col(BATCH_KEY) == key).count()
 
     old_rows = march()
     seen: list[int] = []
@@ -171,19 +165,16 @@ def atomic_batch_replace(spark: SparkSession, deliveries_dir: str, reads: int =
     thread = threading.Thread(target=reader)
     thread.start()
     try:
-        table.replace(key, resend_delivery(spark, deliveries_dir).read(YELLOW.file_name(2023, 3)))
+        reload_batch(warehouse, YELLOW, key, resend_delivery(spark, deliveries_dir).read(YELLOW.file_name(2023, 3)))
         new_rows = march()
     finally:
         stop.set()
         thread.join()
-    table.retire_superseded()
 
     def label(n: int) -> str:
         return "old" if n == old_rows else "new" if n == new_rows else "neither"
 
-    counts: dict[int, int] = {}
-    for n in seen + [new_rows]:
-        counts[n] = counts.get(n, 0) + 1
+    counts = Counter([*seen, new_rows])
     return spark.createDataFrame(
         [(n, c, label(n)) for n, c in sorted(counts.items())], "march_rows long, observations long, batch_state string"
     )

@@ -2,10 +2,10 @@
 
 The bronze table of a feed lives at ``bronze/{feed}`` and is partitioned by
 batch key, then pickup date. A batch is the set of rows that came in one
-file, whatever their own dates. Loading a batch is a static overwrite of its
-``transient_table_name=<key>`` directory: it removes exactly that batch's old
-rows - also on dates the new delivery no longer has - leaves other batches
-alone even on shared dates, and with an empty input deletes the batch.
+file, whatever their own dates. Loading a batch replaces exactly that batch's
+old rows - also on dates the new delivery no longer has - and leaves other
+batches alone even on shared dates. Readers see the old rows until all new ones
+are there.
 
 Conformance runs while the plan is built, so a delivery that lacks a declared
 column fails before the old batch is touched.
@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from farebox.operators.conform import conform
 from farebox.operators.gate import apply_gate
 from farebox.operators.lineage import add_lineage
 from farebox.sources.deliveries import SOURCE_FILE, Deliveries
-from farebox.sources.warehouse import Warehouse, work_root
+from farebox.sources.warehouse import NO_DATE, Warehouse, bronze_layer, date_dir
 from farebox.plans.concurrent import DEFAULT_CONCURRENCY, run_all
 from farebox.plans.landing import land_files, require_files
 
@@ -61,15 +60,8 @@ def bronze_view(
 
 def write_batch(warehouse: Warehouse, feed: FeedSpec, key: str, rows: DataFrame) -> None:
     """Replace batch ``key`` of the feed's bronze table with ``rows`` (bronze layout)."""
-    warehouse.create_bronze_if_absent(feed)
-    (
-        rows.drop(BATCH_KEY)
-        .hint("rebalance", feed.pickup_date)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(feed.pickup_date)
-        .parquet(warehouse.batch_path(feed, key))
-    )
+    dealt = rows.drop(BATCH_KEY).hint("rebalance", feed.pickup_date)
+    warehouse.replace_part(bronze_layer(feed), key, dealt, feed.pickup_date)
 
 
 def replace_batch(
@@ -82,10 +74,7 @@ def replace_batch(
 
 def delete_batch(warehouse: Warehouse, feed: FeedSpec, key: str) -> None:
     """Remove every row of batch ``key``, whatever its date. An absent key changes nothing."""
-    if not warehouse.exists(warehouse.batch_path(feed, key)):
-        return
-    empty = warehouse.spark.createDataFrame([], feed.bronze_schema)
-    write_batch(warehouse, feed, key, empty)
+    warehouse.drop_part(bronze_layer(feed), key)
 
 
 def load_month(
@@ -123,27 +112,29 @@ def backfill(
     """Load every feed for each month of an inclusive range; other months stay as they are.
 
     All files are checked first. With ``land`` each file is copied to landing
-    and bronze is loaded from that copy, as a full refresh does. Batches are
-    independent directories, so up to ``max_concurrent`` load at once. A
-    range whose first month is after its last loads nothing.
+    and bronze is loaded from that copy, as a full refresh does. Up to
+    ``max_concurrent`` batches load at once, and readers see all of them from
+    the same moment on. A range whose first month is after its last loads nothing.
     """
     chosen = {f: deliveries[f] for f in (feeds or deliveries)}
     require_files(chosen, first, last)
     if land:
         land_files(chosen, warehouse, first, last, max_concurrent=max_concurrent, check=False)
-    for feed in chosen:
-        warehouse.create_bronze_if_absent(feed)
+    return load_batches(chosen, warehouse, month_range(first, last), clock, land, max_concurrent)
 
-    def task(feed: FeedSpec, source: Deliveries, month: Month):
-        def run() -> str:
-            if land:
-                return load_from_landing(warehouse, feed, month, clock)
-            return load_month(source, warehouse, feed, month, clock, check=False)
 
-        return run
+def load_batches(
+    deliveries: Mapping[FeedSpec, Deliveries], warehouse: Warehouse, months: list[Month], clock: Column | None, landed: bool, max_concurrent: int
+) -> list[str]:
+    """Load these months of all feeds into bronze side by side, from their landing tables or straight from the deliveries."""
+    with warehouse.changes() as draft:
+
+        def load(feed: FeedSpec, source: Deliveries, month: Month) -> str:
+            if landed:
+                return load_from_landing(draft, feed, month, clock)
+            return load_month(source, draft, feed, month, clock, check=False)
 
-    tasks = [task(f, s, m) for f, s in chosen.items() for m in month_range(first, last)]
-    return run_all(tasks, max_concurrent)
+        return run_all([lambda f=f, s=s, m=m: load(f, s, m) for f, s in deliveries.items() for m in months], max_concurrent)
 
 
 def compact_bronze(warehouse: Warehouse, feed: FeedSpec, target_file_bytes: int = 128 * 1024 * 1024) -> None:
@@ -153,42 +144,25 @@ def compact_bronze(warehouse: Warehouse, feed: FeedSpec, target_file_bytes: int
     partition gets ``min(files now, ceil(bytes / target))`` files: rows are
     spread over that many buckets by their place in the old files, so a large
     date is still written by several tasks, even if most of it is copies of
-    one row, and no partition ends with more files than it had. The new layout is checkpointed to the shared checkpoint
-    folder first, which cuts the lineage to the files being replaced.
+    one row, and no partition ends with more files than it had. Batches whose
+    partitions have no file to spare are left alone. Readers keep the old files
+    until all new ones are complete, so a compaction that stops loses nothing.
     """
-    path = warehouse.bronze_path(feed)
-    work_root(warehouse.spark)
-    try:
-        listing = warehouse.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-        listing = listing.option("recursiveFileLookup", "true").load(path)
-    except AnalysisException:
-        return
-    sizes = (
-        listing.select(
-            F.regexp_extract("path", rf"/{BATCH_KEY}=([^/]+)/", 1).alias("batch"),
-            F.regexp_extract("path", rf"/{feed.pickup_date}=([^/]+)/", 1).alias("date_dir"),
-            F.col("length"),
-        )
-        .groupBy("batch", "date_dir")
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
-        .collect()
-    )
-    targets: dict[str, dict[str, int]] = {}
-    for r in sizes:
-        want = max(1, min(int(r["files"]), math.ceil(int(r["bytes"]) / target_file_bytes)))
-        targets.setdefault(r["batch"], {})[r["date_dir"]] = want
-    bronze = warehouse.read_bronze(feed)
-    for batch, per_date in targets.items():
-        rows = bronze.where(F.col(BATCH_KEY) == batch)
-        date_dir = F.coalesce(F.col(feed.pickup_date).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-        buckets = F.create_map(*[x for d, n in per_date.items() for x in (F.lit(d), F.lit(n))])
-        n_files = F.coalesce(F.element_at(buckets, date_dir), F.lit(1))
-        bucket = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), n_files)
-        laid_out = rows.repartition(sum(per_date.values()), F.col(feed.pickup_date), bucket).checkpoint(eager=True)
-        (
-            laid_out.drop(BATCH_KEY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(feed.pickup_date)
-            .parquet(warehouse.batch_path(feed, batch))
-        )
+    layer = bronze_layer(feed)
+    with warehouse.changes() as draft:
+        stored = draft.read_layer(layer, file=F.col("_metadata.file_path"), bytes=F.col("_metadata.file_size"))
+        files = stored.groupBy(BATCH_KEY, feed.pickup_date, "file").agg(F.first("bytes").alias("bytes"))
+        sizes = files.groupBy(BATCH_KEY, feed.pickup_date).agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).collect()
+        targets: dict[str, dict[str, int]] = {}
+        spare = set()
+        for batch, date, n_files, size in sizes:
+            want = min(n_files, math.ceil(size / target_file_bytes))
+            targets.setdefault(batch, {})[date_dir(date)] = want
+            if want < n_files:
+                spare.add(batch)
+        for batch in sorted(spare):
+            rows = draft.read_layer(layer, row=F.xxhash64("_metadata.file_path", "_metadata.row_index")).where(F.col(BATCH_KEY) == batch)
+            buckets = F.create_map(*[F.lit(x) for pair in targets[batch].items() for x in pair])
+            n_files = F.element_at(buckets, F.coalesce(F.col(feed.pickup_date).cast("string"), F.lit(NO_DATE)))
+            dealt = rows.repartition(sum(targets[batch].values()), F.col(feed.pickup_date), F.pmod("row", n_files))
+            draft.replace_part(layer, batch, dealt.drop(BATCH_KEY, "row"), feed.pickup_date)

@@ -108,16 +108,15 @@ def load_changed_files(
     if fresh:
         _record(warehouse, [(f.key, None, None) for f in fresh])
         batches = [(f.feed, f.key) for f in fresh]
-        warehouse.mark_stale(dates_of(warehouse, batches))
         months: dict[FeedSpec, list[Month]] = {}
         for f in fresh:
             months.setdefault(f.feed, []).append(f.month)
         run_all([task for feed, some in months.items() for task in landing_tasks(deliveries[feed], warehouse, feed, some)], max_concurrent)
-        for feed in months:
-            warehouse.create_bronze_if_absent(feed)
-        run_all([lambda f=f: load_from_landing(warehouse, f.feed, f.month, clock) for f in fresh], max_concurrent)
         every_feed = {f.name: f for f in [*FEEDS.values(), *deliveries]}.values()
-        catch_up(warehouse, every_feed, dates_of(warehouse, batches), clock)
+        with warehouse.changes() as draft:
+            old = dates_of(draft, batches)
+            run_all([lambda f=f: load_from_landing(draft, f.feed, f.month, clock) for f in fresh], max_concurrent)
+            catch_up(draft, every_feed, old | dates_of(draft, batches), clock)
     _, known = _loaded(warehouse)
     _record(warehouse, [(f.key, f.stamp, f.fingerprint) for f in files if known.get(f.key, ())[:2] != (f.stamp, f.fingerprint)])
     return files

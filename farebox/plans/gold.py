@@ -10,38 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from farebox.operators.rollup import hourly_rollup
-from farebox.plans.silver import date_dir, date_in
-from farebox.sources.warehouse import GOLD_SCHEMA, Warehouse
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _write_gold(rows: DataFrame, warehouse: Warehouse, overwrite_mode: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite_mode)
-        .partitionBy("pickup_date")
-        .parquet(warehouse.gold_path)
-    )
+from farebox.operators.rollup import hourly_rollup
+from farebox.plans.silver import date_in
+from farebox.sources.warehouse import GOLD, Warehouse, date_dir
 
 
 def build_gold(warehouse: Warehouse) -> None:
     """Replace gold with the rollup of the whole silver table."""
-    _write_gold(hourly_rollup(warehouse.read_silver()), warehouse, "static")
+    with warehouse.changes() as draft:
+        draft.replace_table(GOLD, hourly_rollup(draft.read_silver()))
 
 
 def refresh_gold_dates(warehouse: Warehouse, dates: Sequence) -> None:
     """Recompute gold for ``dates`` only, from the silver partitions of those dates."""
     if not dates:
         return
-    rows = hourly_rollup(warehouse.read_silver().where(date_in(F.col("pickup_date"), dates)))
-    present = {r[0] for r in rows.select("pickup_date").distinct().collect()}
-    _write_gold(rows, warehouse, "dynamic")
-    empty = warehouse.spark.createDataFrame([], GOLD_SCHEMA).drop("pickup_date")
-    table = warehouse.gold_path
-    for d in dates:
-        path = f"{table}/pickup_date={date_dir(d)}"
-        if d not in present and warehouse.exists(path):
-            empty.write.mode("overwrite").parquet(path)
+    with warehouse.changes() as draft:
+        silver = draft.read_silver().where(date_in(F.col("pickup_date"), dates))
+        present = {r[0] for r in silver.select("pickup_date").distinct().collect()}
+        draft.replace_parts(GOLD, hourly_rollup(silver), map(date_dir, present), [date_dir(d) for d in dates if d not in present])

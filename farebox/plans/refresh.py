@@ -1,16 +1,14 @@
 """Full refresh and batch reloads across all layers.
 
 ``refresh_all_layers`` runs landing, bronze, silver and gold in order for a
-month range and a set of feeds. Every write replaces a well-defined scope -
-a landing table, a batch directory, the silver table, the gold table - so a
-run that stops anywhere is repaired by running it again from the start, and
-a rerun only changes audit times. All files are checked before any write.
+month range and a set of feeds. All files are checked before any write, and
+readers see bronze, silver and gold change together once all three are
+complete. A run that stops anywhere changes nothing for them and is repaired by
+running it again; a rerun only changes audit times.
 
 ``reload_batch`` replaces one batch from a corrected delivery and, when asked,
-brings silver and gold up to date by rewriting only the dates that the old or
-the new batch touches. The old batch's dates are noted in the warehouse before
-bronze changes and forgotten after gold is written, so that rerunning a stopped
-reload or incremental refresh also clears trips that only the old batch had.
+brings silver and gold up to date in the same change by rewriting only the dates
+that the old or the new batch touches.
 """
 
 from __future__ import annotations
@@ -23,8 +21,8 @@ from pyspark.sql import functions as F
 from farebox.feeds import BATCH_KEY, FEEDS, FeedSpec
 from farebox.functions.months import month_range
 from farebox.operators.conform import check_conformable
-from farebox.plans.bronze import load_from_landing, load_month, replace_batch
-from farebox.plans.concurrent import DEFAULT_CONCURRENCY, run_all
+from farebox.plans.bronze import load_batches, replace_batch
+from farebox.plans.concurrent import DEFAULT_CONCURRENCY
 from farebox.plans.gold import build_gold, refresh_gold_dates
 from farebox.plans.landing import land_files, require_files
 from farebox.plans.silver import build_silver, refresh_silver_dates
@@ -58,28 +56,16 @@ def refresh_all_layers(
     require_files(chosen, first, last)
     months = month_range(first, last)
     batches = [(f, f.batch_key(m.year, m.month)) for f in chosen for m in months]
-    if incremental:
-        warehouse.mark_stale(dates_of(warehouse, batches))
     if land:
         land_files(chosen, warehouse, first, last, max_concurrent=max_concurrent, check=False)
-    for feed in chosen:
-        warehouse.create_bronze_if_absent(feed)
-    if land:
-        load_tasks = [
-            (lambda f=feed, m=month: load_from_landing(warehouse, f, m, clock)) for feed in chosen for month in months
-        ]
-    else:
-        load_tasks = [
-            (lambda s=source, f=feed, m=month: load_month(s, warehouse, f, m, clock, check=False))
-            for feed, source in chosen.items()
-            for month in months
-        ]
-    run_all(load_tasks, max_concurrent)
     every_feed = list({f.name: f for f in [*FEEDS.values(), *deliveries]}.values())
-    if incremental:
-        catch_up(warehouse, every_feed, dates_of(warehouse, batches), clock)
-    else:
-        rebuild_layers(warehouse, every_feed, clock)
+    with warehouse.changes() as draft:
+        old = dates_of(draft, batches) if incremental else set()
+        load_batches(chosen, draft, months, clock, land, max_concurrent)
+        if incremental:
+            catch_up(draft, every_feed, old | dates_of(draft, batches), clock)
+        else:
+            rebuild_layers(draft, every_feed, clock)
 
 
 def rebuild_layers(warehouse: Warehouse, feeds: Iterable[FeedSpec], clock: Column | None = None) -> None:
@@ -88,18 +74,17 @@ def rebuild_layers(warehouse: Warehouse, feeds: Iterable[FeedSpec], clock: Colum
     Readers are switched once both tables are complete. A rebuild that fails
     changes nothing for them, and the next one starts over.
     """
-    rebuilt = warehouse.unpublished()
-    build_silver(rebuilt, feeds, clock)
-    build_gold(rebuilt)
-    warehouse.publish(rebuilt)
+    with warehouse.changes() as draft:
+        build_silver(draft, feeds, clock)
+        build_gold(draft)
 
 
 def catch_up(warehouse: Warehouse, feeds: Iterable[FeedSpec], dates: set, clock: Column | None = None) -> list:
-    """Bring silver and gold up to date for ``dates`` and all dates noted as stale; returns them."""
-    touched = _by_date(warehouse.stale_dates() | dates)
-    refresh_silver_dates(warehouse, feeds, touched, clock)
-    refresh_gold_dates(warehouse, touched)
-    warehouse.clear_stale()
+    """Bring silver and gold up to date for ``dates``, both at once for readers; returns the dates in order."""
+    touched = _by_date(dates)
+    with warehouse.changes() as draft:
+        refresh_silver_dates(draft, feeds, touched, clock)
+        refresh_gold_dates(draft, touched)
     return touched
 
 
@@ -120,12 +105,6 @@ def dates_of(warehouse: Warehouse, batches: list[tuple[FeedSpec, str]]) -> set:
     return dates
 
 
-def batch_dates(warehouse: Warehouse, feed: FeedSpec, key: str) -> list:
-    """Pickup dates batch ``key`` currently has in bronze (None for the NULL date)."""
-    bronze = warehouse.read_bronze(feed).where(F.col(BATCH_KEY) == key)
-    return [r[0] for r in bronze.select(feed.pickup_date).distinct().collect()]
-
-
 def reload_batch(
     warehouse: Warehouse,
     feed: FeedSpec,
@@ -145,13 +124,14 @@ def reload_batch(
     ``feeds`` (default: every known feed; an absent bronze table is empty).
     """
     check_conformable(raw.schema, feed)
-    if update_layers:
-        warehouse.mark_stale(batch_dates(warehouse, feed, key))
     if landing:
         raw.write.mode("overwrite").parquet(warehouse.landing_path(key))
         raw = warehouse.read_landing(key)
-    replace_batch(warehouse, feed, key, raw, clock)
-    if not update_layers:
-        return []
-    layer_feeds = list(feeds) if feeds is not None else list(FEEDS.values())
-    return catch_up(warehouse, layer_feeds, set(batch_dates(warehouse, feed, key)), clock)
+    with warehouse.changes() as draft:
+        old = dates_of(draft, [(feed, key)])
+        replace_batch(draft, feed, key, raw, clock)
+        touched = old | dates_of(draft, [(feed, key)])
+        if update_layers:
+            layer_feeds = list(feeds) if feeds is not None else list(FEEDS.values())
+            catch_up(draft, layer_feeds, touched, clock)
+    return _by_date(touched)

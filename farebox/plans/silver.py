@@ -14,40 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.feeds import FeedSpec
-from farebox.operators.unify import canonical_trips, silver_trips, stamp
-from farebox.sources.warehouse import SILVER_SCHEMA, Warehouse
+from farebox.operators.unify import canonical_trips, silver_trips, stamp, union_feeds
+from farebox.sources.warehouse import SILVER, Warehouse, date_dir
 
 
-def _write_silver(rows: DataFrame, warehouse: Warehouse, mode: str, overwrite_mode: str = "static") -> None:
-    """Write silver rows partitioned by pickup date.
+def build_silver(warehouse: Warehouse, feeds: Iterable[FeedSpec], clock: Column | None = None) -> None:
+    """Replace silver with the canonical rows of every feed's bronze, in one write.
 
     Bronze is already partitioned by pickup date in right-sized files, so each
-    read task holds one or a few dates and writes them without a shuffle;
-    Spark only sorts within the task by the partition column.
+    read task holds one or a few dates and writes them without a shuffle.
     """
-    (
-        rows.write.mode(mode)
-        .option("partitionOverwriteMode", overwrite_mode)
-        .partitionBy("pickup_date")
-        .parquet(warehouse.silver_path)
-    )
-
-
-def build_silver(warehouse: Warehouse, feeds: Iterable[FeedSpec], clock: Column | None = None) -> None:
-    """Replace silver with the canonical rows of every feed's bronze, in one write."""
-    rows = silver_trips({f: warehouse.read_bronze(f) for f in feeds}, clock)
-    _write_silver(rows, warehouse, "overwrite")
+    with warehouse.changes() as draft:
+        draft.replace_table(SILVER, silver_trips({f: draft.read_bronze(f) for f in feeds}, clock))
 
 
 def append_feed(warehouse: Warehouse, feed: FeedSpec, overwrite: bool = False, clock: Column | None = None) -> None:
     """Write one feed's canonical rows to silver, by overwrite or by append (matched by name)."""
     rows = stamp(canonical_trips(warehouse.read_bronze(feed), feed), clock)
-    _write_silver(rows, warehouse, "overwrite" if overwrite else "append")
-
-
-def date_dir(d) -> str:
-    """Partition directory value of a date; NULL has Spark's default name."""
-    return "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
+    if overwrite:
+        warehouse.replace_table(SILVER, rows)
+    else:
+        warehouse.append(SILVER, rows)
 
 
 def date_in(col: Column, dates: Sequence) -> Column:
@@ -65,19 +52,15 @@ def refresh_silver_dates(
     """Rebuild only the silver partitions of ``dates`` from bronze.
 
     Silver partitions hold every fleet of a date, so each listed date is
-    recomputed from all feeds. Dates that still have rows are replaced by a
-    dynamic partition overwrite; dates left with no rows are emptied with a
-    static overwrite of their own directory. Other dates' files are untouched.
+    recomputed from all feeds. Dates that bronze no longer has lose their rows,
+    and other dates' files are untouched. Readers see all dates change at once.
     """
     if not dates:
         return
-    bronze = {f: warehouse.read_bronze(f).where(date_in(F.col(f.pickup_date), dates)) for f in feeds}
-    rows = silver_trips(bronze, clock)
-    present = {r[0] for r in rows.select("pickup_date").distinct().collect()}
-    _write_silver(rows, warehouse, "overwrite", overwrite_mode="dynamic")
-    empty = warehouse.spark.createDataFrame([], SILVER_SCHEMA).drop("pickup_date")
-    table = warehouse.silver_path
-    for d in dates:
-        path = f"{table}/pickup_date={date_dir(d)}"
-        if d not in present and warehouse.exists(path):
-            empty.write.mode("overwrite").parquet(path)
+    with warehouse.changes() as draft:
+        bronze = {f: draft.read_bronze(f).where(date_in(F.col(f.pickup_date), dates)) for f in feeds}
+        # Only partition values are read for this.
+        there = union_feeds(rows.select(F.col(f.pickup_date).alias("pickup_date")) for f, rows in bronze.items())
+        present = {r[0] for r in there.distinct().collect()}
+        gone = [date_dir(d) for d in dates if d not in present]
+        draft.replace_parts(SILVER, silver_trips(bronze, clock), map(date_dir, present), gone)

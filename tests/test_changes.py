@@ -38,7 +38,12 @@ def test_only_new_and_changed_files_are_loaded(spark, tmp_path, monkeypatch):
     folder, wh = f"{tmp_path}/files", Warehouse(spark, f"{tmp_path}/wh")
     files = write_months(spark, folder, (2023, 1), (2023, 4))
     assert set(actions(changes.load_changed_files(files, wh)).values()) == {"new"}
-    loaded = wh.read_bronze(YELLOW).agg(F.max("ingestion_datetime")).first()
+
+    def load_times():
+        april = wh.read_bronze(GREEN).where(F.col(BATCH_KEY) == "green_tripdata_2023_04")
+        return sorted(r[0] for r in april.select("ingestion_datetime").collect())
+
+    loaded = load_times()
     assert actions(changes.load_changed_files(files, wh)) == {}
 
     # The same trips in another order are no change; May is new, and January loses a trip.
@@ -57,7 +62,7 @@ def test_only_new_and_changed_files_are_loaded(spark, tmp_path, monkeypatch):
                 changes.load_changed_files(files, wh)
     assert actions(changes.load_changed_files(files, wh)) == expected
     assert actions(changes.load_changed_files(files, wh)) == {}
-    assert wh.read_bronze(GREEN).where(F.col(BATCH_KEY) == "green_tripdata_2023_04").where(F.col("ingestion_datetime") > loaded[0]).isEmpty()
+    assert load_times() == loaded
     found = layers_of(wh)
     rebuild_layers(wh, BOTH)
     assert layers_of(wh) == found

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from farebox.feeds import BATCH_KEY, YELLOW
 from farebox.plans.bronze import backfill, compact_bronze
 from farebox.sources.deliveries import DeliveryTable
-from farebox.sources.warehouse import Warehouse
+from farebox.sources.warehouse import Warehouse, bronze_layer
 from tests.reference import normalise
 
 
 def files_per_partition(warehouse):
-    return {r["partition"]: r["files"] for r in warehouse.count_files(warehouse.bronze_path(YELLOW)).collect()}
+    files = warehouse.read_layer(bronze_layer(YELLOW), file=F.col("_metadata.file_path"))
+    counts = files.groupBy(BATCH_KEY, YELLOW.pickup_date).agg(F.count_distinct("file"))
+    return {(batch, date): n for batch, date, n in counts.collect()}
 
 
 def test_compaction_merges_fragmented_partitions(spark, sf001, tmp_path):
@@ -18,12 +20,8 @@ def test_compaction_merges_fragmented_partitions(spark, sf001, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/wh")
     backfill({YELLOW: deliveries}, warehouse, "2023-01", "2023-02")
     key = YELLOW.batch_key(2023, 1)
-    fragmented = warehouse.read_bronze(YELLOW).where(F.col(BATCH_KEY) == key).drop(BATCH_KEY)
-    staged = f"{tmp_path}/staged"
-    fragmented.write.parquet(staged)
-    spark.read.parquet(staged).repartition(6).write.mode("overwrite").partitionBy(YELLOW.pickup_date).parquet(
-        warehouse.batch_path(YELLOW, key)
-    )
+    fragmented = warehouse.read_bronze(YELLOW).where(F.col(BATCH_KEY) == key).drop(BATCH_KEY).repartition(6)
+    warehouse.replace_part(bronze_layer(YELLOW), key, fragmented, YELLOW.pickup_date)
     rows_before = normalise(warehouse.read_bronze(YELLOW).collect())
     files_before = files_per_partition(warehouse)
     assert max(files_before.values()) > 1

@@ -40,6 +40,7 @@ def test_sums_are_exact_and_nan_stays_in_its_group(spark):
         "nan": [nan, 1.0],
         "infinite": [inf, 2.5],
         "missing": [None],
+        "huge": [1e15, 9e14],
     }
     df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, x double")
     found = df.groupBy("g").agg(exact_sum("x").alias("s"), exact_average("x", F.count("*")).alias("a")).collect()
@@ -51,6 +52,7 @@ def test_sums_are_exact_and_nan_stays_in_its_group(spark):
         "half": (0.005, 0.0),
         "infinite": (inf, inf),
         "missing": (None, None),
+        "huge": (1.9e15, 9.5e14),
     }
 
 

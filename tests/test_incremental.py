@@ -107,4 +107,3 @@ def test_rerun_of_a_stopped_reload_clears_old_trips(spark, tmp_path, monkeypatch
     build_silver(wh, (GREEN, YELLOW))
     build_gold(wh)
     assert found == sorted(wh.read_gold().collect(), key=str)
-    assert wh.stale_dates() == set()
