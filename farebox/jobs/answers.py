@@ -11,9 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.feeds import GREEN, YELLOW
+from farebox.feeds import BATCH_KEY, GREEN, YELLOW
 from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, bronze_views, sql
+from farebox.operators.demand import forecast_pickups
+from farebox.operators.demand import trips_under_way as count_under_way
 from farebox.operators.rollup import (
     daily_totals_by_fleet,
     hourly_rollup,
@@ -26,7 +29,7 @@ from farebox.operators.rollup import (
     passengers_by_hour_of_day,
     route_medians,
 )
-from farebox.operators.unify import silver_trips
+from farebox.operators.unify import silver_trips, union_feeds
 
 
 def silver_view(spark: SparkSession, deliveries_dir: str, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
@@ -83,6 +86,25 @@ def route_fares(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     return route_medians(trips[0].unionByName(trips[1]))
 
 
+def trips_under_way(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Peak and average number of trips under way in every hour, per fleet."""
+    return count_under_way(silver_view(spark, deliveries_dir))
+
+
+def forecast_zone_pickups(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Pickups expected and seen in June 2023 for every zone and hour, learned from the files up to May."""
+    trips = [
+        bronze.select(
+            F.col("PULocationID").alias("pickup_zone"), F.col(f.pickup_date).alias("pickup_date"), F.hour(f.pickup).alias("pickup_hour"),
+            (F.right(BATCH_KEY, F.lit(7)) <= "2023_05").alias("known"),
+        )
+        for f, bronze in bronze_views(spark, deliveries_dir, last="2023-06").items()
+    ]
+    counts = union_feeds(trips).where("pickup_date is not null").groupBy("pickup_zone", "pickup_date", "pickup_hour")
+    counts = counts.agg(F.count_if("known").alias("known"), F.count("*").alias("trips"))
+    return forecast_pickups(counts, (dt.date(2023, 1, 1), dt.date(2023, 5, 31)), (dt.date(2023, 6, 1), dt.date(2023, 6, 30)))
+
+
 def daily_trip_totals_by_fleet(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     """Trips, amount and passengers per pickup date and fleet."""
     return daily_totals_by_fleet(gold_view(spark, deliveries_dir))
@@ -145,3 +167,17 @@ ROUTE_FARES_SQL = f"""
 SELECT PULocationID AS pickup_zone, DOLocationID AS dropoff_zone, count(*) AS trips, median(total_amount) AS median_total_amount
 FROM (SELECT PULocationID, DOLocationID, total_amount FROM ({sql.bronze(GREEN)})
       UNION ALL SELECT PULocationID, DOLocationID, total_amount FROM ({sql.bronze(YELLOW)})) GROUP BY ALL"""
+
+# Cuts each trip at full hours and sweeps the parts of every hour.
+TRIPS_UNDER_WAY_SQL = f"""WITH {_LAYERS},
+parts AS (
+  SELECT color, h, greatest(pickup_datetime, h) AS s, least(dropoff_datetime, h + INTERVAL 1 HOUR) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('hour', pickup_datetime), dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h
+        FROM silver WHERE pickup_datetime < dropoff_datetime)),
+steps AS (SELECT color, h, t, sum(n) AS n FROM (SELECT color, h, s AS t, 1 AS n FROM parts UNION ALL SELECT color, h, e, -1 FROM parts) GROUP BY ALL),
+running AS (SELECT color, h, sum(n) OVER (PARTITION BY color, h ORDER BY t) AS trips FROM steps),
+peaks AS (SELECT color, h, max(trips) AS peak FROM running GROUP BY ALL),
+spent AS (SELECT color, h, sum(epoch_us(e) - epoch_us(s)) AS micros FROM parts GROUP BY ALL)
+SELECT color, CAST(h AS DATE) AS trip_date, CAST(hour(h) AS INT) AS trip_hour, CAST(peak AS BIGINT) AS peak_trips,
+       CAST(micros AS DOUBLE) / 3600000000 AS average_trips
+FROM peaks JOIN spent USING (color, h)"""

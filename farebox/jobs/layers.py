@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.feeds import BATCH_KEY, GREEN, YELLOW
 from farebox.feeds import feed as feed_named
+from farebox.functions.months import month_range
 from farebox.jobs import DEFAULT_FIRST, DEFAULT_LAST, resend_delivery, sql, trip_deliveries
 from farebox.jobs.bronze import loaded_bronze
+from farebox.operators.demand import hourly_volumes
 from farebox.operators.quality import gold_silver_reconciliation as reconcile_gold
 from farebox.operators.quality import rows_per_date
 from farebox.operators.quality import silver_bronze_reconciliation as reconcile_silver
-from farebox.operators.rollup import monthly_average_amount
+from farebox.operators.rollup import amount_percentiles, month_bounds, monthly_average_amount
 from farebox.operators.unify import canonical_trips, union_feeds
 from farebox.plans.bronze import delete_batch
 from farebox.plans.changes import load_changed_files
@@ -20,7 +24,7 @@ from farebox.plans.gold import build_gold
 from farebox.plans.refresh import rebuild_layers, refresh_all_layers, reload_batch
 from farebox.plans.silver import append_feed, build_silver
 from farebox.sources.deliveries import Redelivered
-from farebox.sources.warehouse import Warehouse
+from farebox.sources.warehouse import AMOUNTS, Warehouse
 
 BOTH = (GREEN, YELLOW)
 
@@ -149,6 +153,21 @@ def publish_layer_tables(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     return union_feeds(counts)
 
 
+def hourly_volume_alert(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Trips of every fleet and hour from January to May 2023 from stored gold, with alerts for unusual ones."""
+    gold = built_layers(spark, deliveries_dir).read_gold()
+    return hourly_volumes(gold, [f.color for f in BOTH], dt.date(2023, 1, 1), dt.date(2023, 5, 31))
+
+
+def amount_percentiles_by_period(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Median and 95th percentile of the amount for each month from January to May 2023 and for all five."""
+    warehouse = built_layers(spark, deliveries_dir, gold=False)
+    build_gold(warehouse, amounts=True)
+    months = [month_bounds(m) for m in month_range(DEFAULT_FIRST, DEFAULT_LAST)]
+    periods = [*months, (months[0][0], months[-1][1])]
+    return amount_percentiles(warehouse.read_layer(AMOUNTS), periods, median_total_amount=0.5, p95_total_amount=0.95)
+
+
 _LAYERS = sql.layers()
 _CORRECTED = sql.layers(yellow_bronze=sql.corrected_yellow_bronze())
 
@@ -216,3 +235,44 @@ LAYER_TOTALS_AROUND_REBUILD_SQL = " UNION ALL ".join(
     for layer in ("silver", "gold")
     for moment in ("before", "failed", "after")
 )
+
+
+HOURLY_VOLUME_ALERT_SQL = f"""WITH {_LAYERS},
+hours AS (
+  SELECT color, CAST(d AS DATE) AS pickup_date, CAST(h AS INT) AS pickup_hour FROM (VALUES ('green'), ('yellow')) c(color),
+         generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2023-05-31', INTERVAL 1 DAY) days(d), range(24) hours(h)),
+counted AS (SELECT hours.*, coalesce(quantity, 0) AS trips FROM hours LEFT JOIN gold_units USING (color, pickup_date, pickup_hour)),
+usual AS (SELECT *, median(trips) OVER (PARTITION BY color, dayofweek(pickup_date), pickup_hour) AS usual_trips FROM counted),
+spread AS (SELECT *, median(abs(trips - usual_trips)) OVER (PARTITION BY color, dayofweek(pickup_date), pickup_hour) AS usual_spread FROM usual)
+SELECT color, pickup_date, pickup_hour, trips, usual_trips, usual_spread,
+       CASE WHEN trips < usual_trips - 5 * greatest(usual_spread, 1) THEN 'low'
+            WHEN trips > usual_trips + 5 * greatest(usual_spread, 1) THEN 'high' END AS alert
+FROM spread"""
+
+
+def _change(change: str, layer: str, moment: str, source: str) -> str:
+    total = sql.from_units(f"sum({sql.units('total_amount')})")
+    return f"SELECT '{change}' AS change, '{layer}' AS layer, '{moment}' AS moment, count(*) AS trips, {total} AS total_amount FROM {source}"
+
+
+# A batch is reloaded, silver and gold follow, and bronze is compacted; each change fails once before it succeeds.
+TABLES_AROUND_CHANGES_SQL = f"""WITH {_LAYERS}, new_yellow AS ({sql.corrected_yellow_bronze()}),
+new_silver AS (SELECT total_amount FROM green_bronze UNION ALL SELECT total_amount FROM new_yellow)
+""" + " UNION ALL ".join(
+    [
+        _change("reload", "bronze", "failed", "yellow_bronze"),
+        _change("reload", "bronze", "after", "new_yellow"),
+        *(_change("update", layer, "failed", "silver") for layer in ("silver", "gold")),
+        *(_change("update", layer, "after", "new_silver") for layer in ("silver", "gold")),
+        *(_change("compact", "bronze", moment, "new_yellow") for moment in ("failed", "after")),
+    ]
+)
+
+# A third fleet, whose only file is the corrected delivery, beside the two others.
+THREE_FLEETS_GOLD_SQL = f"""WITH {_LAYERS},
+blue AS (SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_resend WHERE {sql.GATE})
+SELECT {sql.GOLD_COLUMNS} FROM gold_units
+UNION ALL
+SELECT pickup_date, CAST(hour(tpep_pickup_datetime) AS INT), 'blue', count(*),
+       {sql.from_units('sum(' + sql.units('total_amount') + ')')}, {sql.from_units('sum(' + sql.units('passenger_count') + ')')}
+FROM blue GROUP BY ALL"""

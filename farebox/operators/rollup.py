@@ -176,3 +176,42 @@ def route_medians(trips: DataFrame) -> DataFrame:
     return trips.groupBy(
         F.col("PULocationID").alias("pickup_zone"), F.col("DOLocationID").alias("dropoff_zone")
     ).agg(F.count(F.lit(1)).alias("trips"), F.median("total_amount").alias("median_total_amount"))
+
+
+# Size of the summaries of amounts: quantiles are off by less than 0.4% of the trips.
+SUMMARY_SIZE = 800
+_INFINITY, _HIGHEST = float("inf"), 1.7976931348623157e308
+
+
+def hourly_amounts(silver: DataFrame) -> DataFrame:
+    """Trip count and a summary of the amounts per (pickup_date, pickup_hour, color).
+
+    Summaries are quantile sketches of a bounded size, which can be merged over
+    any hours and dates. Sketches pass over NaN, so it goes in as infinity and
+    infinity as the highest number.
+    """
+    amount = F.col("total_amount")
+    ordered = F.when(F.isnan(amount), _INFINITY).otherwise(F.least(amount, F.lit(_HIGHEST)))
+    return silver.groupBy("pickup_date", F.hour("pickup_datetime").alias("pickup_hour"), "color").agg(
+        F.count(F.lit(1)).alias("quantity"), F.kll_sketch_agg_double(ordered, SUMMARY_SIZE).alias("amounts")
+    )
+
+
+def amount_percentiles(amounts: DataFrame, periods: Sequence[tuple[dt.date, dt.date]], **shares: float) -> DataFrame:
+    """Trips and quantiles of the amount per fleet for each period of (first, last) date, from hourly summaries.
+
+    ``shares`` names the quantiles. NaN sorts above every number.
+    """
+    spans = F.array(*(F.struct(F.lit(a).alias("first_date"), F.lit(b).alias("last_date")) for a, b in periods))
+    holding = F.filter(spans, lambda p: F.col("pickup_date").between(p["first_date"], p["last_date"]))
+    merged = (
+        amounts.select("color", "quantity", "amounts", F.inline(holding))
+        .groupBy("color", "first_date", "last_date")
+        .agg(F.sum("quantity").alias("trips"), F.kll_merge_agg_double("amounts", SUMMARY_SIZE).alias("amounts"))
+    )
+
+    def quantile(share: float) -> Column:
+        value = F.kll_sketch_get_quantile_double("amounts", F.lit(share))
+        return F.when(value == _INFINITY, float("nan")).when(value == _HIGHEST, _INFINITY).otherwise(value)
+
+    return merged.select("color", "first_date", "last_date", "trips", *(quantile(share).alias(name) for name, share in shares.items()))

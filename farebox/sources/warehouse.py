@@ -4,6 +4,7 @@
 ``{root}/bronze/{feed}``        conformed, gated rows, partitioned by batch key, then pickup date
 ``{root}/silver/trips``         both feeds in canonical form, partitioned by pickup date
 ``{root}/gold/trips_by_hour``   hourly rollup
+``{root}/gold/amounts_by_hour`` summaries of the amounts per hour, where they are wanted
 
 Bronze, silver and gold change without a gap. New rows are written to a place
 under the root where no reader looks, ``{root}/place=1`` for instance, and one
@@ -86,6 +87,10 @@ class Layer(NamedTuple):
 
 SILVER = Layer("silver/trips", SILVER_SCHEMA, "pickup_date")
 GOLD = Layer("gold/trips_by_hour", GOLD_SCHEMA, "pickup_date")
+# Kept beside gold where it has been built once.
+AMOUNTS = Layer(
+    "gold/amounts_by_hour", T.StructType([*GOLD_SCHEMA.fields[:4], T.StructField("amounts", T.BinaryType(), True)]), "pickup_date"
+)
 
 
 def bronze_layer(feed: FeedSpec) -> Layer:
@@ -183,6 +188,10 @@ class Warehouse:
         found = self._published().get(layer.name, Whereabouts(0, {}))
         return reduce(lambda w, c: w.after(*c[1:]), [c for c in self._changed if c[0].name == layer.name], found)
 
+    def holds(self, layer: Layer) -> bool:
+        """Whether a table has been written."""
+        return layer.name in self._published() or any(c[0] == layer for c in self._changed)
+
     @contextmanager
     def changes(self) -> Iterator[Warehouse]:
         """A view of this warehouse whose changes readers see all at once at its end, or never if it fails."""
@@ -356,7 +365,7 @@ class Warehouse:
         the layers' files: with a shared metastore every later session has them
         too. Changes of a layer bring its view up to date. Returns the names.
         """
-        layers = [*map(bronze_layer, feeds), SILVER, GOLD]
+        layers = [*map(bronze_layer, feeds), SILVER, GOLD, *([AMOUNTS] if self.holds(AMOUNTS) else [])]
         landed = self.landed_tables()
         for database in ("landing", *dict.fromkeys(layer.name.split("/")[0] for layer in layers)):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/catalog/{database}'")

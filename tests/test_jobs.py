@@ -21,6 +21,7 @@ LAZY = [
     (quality.batch_lineage_summary, quality.BATCH_LINEAGE_SUMMARY_SQL, None),
     (quality.out_of_month_rows_by_batch, quality.OUT_OF_MONTH_ROWS_BY_BATCH_SQL, None),
     (answers.route_fares, answers.ROUTE_FARES_SQL, None),
+    (answers.trips_under_way, answers.TRIPS_UNDER_WAY_SQL, None),
     (quality.late_arrivals_by_batch, quality.LATE_ARRIVALS_BY_BATCH_SQL, None),
     (quality.compare_redelivery, quality.COMPARE_REDELIVERY_SQL, None),
     (quality.exact_duplicate_rows, quality.EXACT_DUPLICATE_ROWS_SQL, None),
@@ -53,6 +54,7 @@ WRITING = [
     (bronze.add_bronze_column, bronze.YELLOW_FEES_BY_BATCH_SQL),
     (lambda *at: bronze.log_bronze_alerts(*at).drop("checked_at"), bronze.REVERSED_TRIP_LOG_SQL),
     (layers.load_changed_deliveries, layers.LOADED_CHANGES_SQL),
+    (layers.hourly_volume_alert, layers.HOURLY_VOLUME_ALERT_SQL),
     (layers.publish_layer_tables, layers.CATALOG_TABLES_SQL),
 ]
 
