@@ -9,8 +9,9 @@ other. That is associative, so the fragments of a very long text are made in
 many tasks and put together in a tree.
 
 A single space between two other characters ends the tokens of both tokenizers,
-whatever stands around it. Each stretch between such spaces is aligned once, and
-texts are put together from these.
+whatever stands around it. So the texts of a task are cut into the stretches
+between such spaces, and each different stretch is aligned once, all of them as
+if they were one text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +36,8 @@ from farebox.llm.tables import read_table, saved
 # Bytes of a long text that one task aligns, and fragments that are put together at once.
 RANGE = 1 << 16
 TOGETHER = 8
-# Bytes of short texts that are aligned at once, and stretches that are remembered.
-BATCH = 1 << 20
-REMEMBERED = 400_000
+# Characters of short texts that are aligned at once.
+BATCH = 1 << 21
 # Most frequent pairs of ids whose counts every task knows.
 KNOWN_PAIRS = 2_000_000
 
@@ -68,35 +69,39 @@ class Fragment(NamedTuple):
         _, at_a, at_b = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
         return Fragment(a, b, at_a + 1, at_b + 1)
 
-    def groups(self) -> str:
-        """The ids of each group, of a text that ends with one."""
-        parts, i, j = [], 0, 0
-        a, b = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
-        for x, y in zip(self.a_cuts.tolist(), self.b_cuts.tolist(), strict=True):
-            parts.append(f"{','.join(a[i:x])}|{','.join(b[j:y])}")
-            i, j = x, y
-        return ";".join(parts)
-
-    def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Different pairs of ids that share a group, and how often each does."""
-        many = [np.diff(c, prepend=0) for c in (self.a_cuts, self.b_cuts)]
-        if max(map(len, (self.a, self.b)), default=0) <= 2:  # most stretches are a token or two
-            codes = [(x << B_BITS) | y for (i, u), (j, v) in _spans(self) for x in self.a[i:u].tolist() for y in self.b[j:v].tolist()]
-            return np.unique(np.array(codes, np.int32), return_counts=True)
+    def sides(self) -> list[np.ndarray]:
+        """The group of every token, of a text that ends with one."""
+        return [np.repeat(np.arange(len(cuts)), np.diff(cuts, prepend=0)) for cuts in (self.a_cuts, self.b_cuts)]
+
+    def texts(self, ends: np.ndarray) -> list[str]:
+        """The ids of all groups up to each of some group numbers, with a semicolon after every group."""
+        a_group, b_group = self.sides()
+        last = [np.append(np.diff(g) > 0, True) for g in (a_group, b_group)]
+        marks = np.concatenate([np.where(last[0], ord("|"), ord(",")), np.where(last[1], ord(";"), ord(","))])
+        order = np.argsort(np.concatenate([a_group * 2, b_group * 2 + 1]), kind="stable")
+        codes = (marks.astype(np.int64) << 16 | np.concatenate([self.a, self.b]))[order]
+        different, at = np.unique(codes, return_inverse=True)
+        names = [f"{code & 0xFFFF}{chr(code >> 16)}" for code in different.tolist()]
+        flat = list(map(names.__getitem__, at.tolist()))
+        cuts = np.append(0, self.a_cuts + self.b_cuts)[ends].tolist()
+        return ["".join(flat[i:j]) for i, j in zip([0, *cuts], cuts, strict=False)]
+
+    def links(self, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the owner of each group, its pairs of ids that share a group, and how often each does."""
         # Repeated ids of a group count first, so a long group costs its different pairs only.
-        at = [np.repeat(np.arange(len(n)), n).astype(np.int64) << 16 for n in many]
-        (a, a_times), (b, b_times) = (np.unique(g | ids, return_counts=True) for g, ids in zip(at, (self.a, self.b), strict=True))
-        per_group = np.bincount(b >> 16, minlength=len(many[1]))
-        first = np.cumsum(per_group) - per_group
+        (a, a_times), (b, b_times) = (
+            np.unique(group.astype(np.int64) << 16 | ids, return_counts=True) for group, ids in zip(self.sides(), (self.a, self.b), strict=True)
+        )
+        per_group = np.bincount(b >> 16, minlength=len(self.b_cuts))
         width = per_group[a >> 16]
         left = np.repeat(np.arange(len(a)), width)
-        right = np.arange(len(left)) - np.repeat(np.cumsum(width) - width, width) + first[a >> 16][left]
-        return _summed(((a[left] & 0xFFFF) << B_BITS) | (b[right] & 0xFFFF), a_times[left] * b_times[right])
+        right = _ranges((np.cumsum(per_group) - per_group)[a >> 16], width)
+        return _summed(owner[a[left] >> 16] << 32 | (a[left] & 0xFFFF) << B_BITS | (b[right] & 0xFFFF), a_times[left] * b_times[right])
 
 
-def _spans(fragment: Fragment) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
-    a, b = [0, *fragment.a_cuts.tolist()], [0, *fragment.b_cuts.tolist()]
-    return zip(zip(a, a[1:], strict=False), zip(b, b[1:], strict=False), strict=True)
+def _ranges(first: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one after another."""
+    return np.arange(width.sum()) + np.repeat(first - (np.cumsum(width) - width), width)
 
 
 def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,28 +112,17 @@ def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(times, first) if len(first) else times
 
 
-class Stretch(NamedTuple):
-    """What is known of a text between two plain spaces."""
-
-    fragment: Fragment
-    same: bool  # whether the second tokenizer's tokens spell the text
-    size: int
-    groups: str
-    pairs: np.ndarray
-    times: np.ndarray
-
-
 class Aligner:
-    """Both tokenizers, and the stretches of text they have met."""
+    """Both tokenizers, and how many bytes each of their tokens has."""
 
     def __init__(self, ranks_file: str, model_file: str):
         self.first = tokenizer(ranks_file)
+        self.first_sizes = np.array([len(self.first.decode_single_token_bytes(i)) for i in range(self.first.n_vocab)])
         self.second = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(self.second.get_piece_size())
         names = map(self.second.id_to_piece, ids)
         self.spelled = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, names, strict=True)]
-        self.lengths = np.array([len(x) for x in self.spelled])
-        self.known: dict[str, Stretch] = {}
+        self.second_sizes = np.array([len(x) for x in self.spelled])
 
     def _first_ids(self, text: str) -> list[int]:
         try:
@@ -140,39 +134,21 @@ class Aligner:
                 done = run.end()
             return ids + self.first.encode_ordinary(text[done:])
 
-    def align(self, texts: list[str]) -> list[Stretch]:
-        """Each text, with a space before it, on its own."""
-        found = []
-        for text, second in zip(texts, self.second.encode(texts, num_threads=1), strict=True):
-            whole = f" {text}"
-            first = self._first_ids(whole)
-            spelled = whole.encode()
-            same = b"".join(map(self.spelled.__getitem__, second)) == spelled
-            a, b = np.array(first, np.uint16), np.array(second, np.uint16)
-            if not same:
-                found.append(Stretch(Fragment(a, b, a[:0], a[:0]), False, len(spelled), "", a[:0], a[:0]))
-                continue
-            a_ends = np.cumsum([len(x) for x in map(self.first.decode_single_token_bytes, first)])
-            fragment = Fragment.of(a, a_ends, b, np.cumsum(self.lengths[b]))
-            found.append(Stretch(fragment, True, len(spelled), fragment.groups(), *fragment.links()))
-        return found
-
-    def stretches(self, texts: list[str]) -> tuple[list[Stretch], np.ndarray, np.ndarray]:
-        """Different stretches of some texts, where each stands, and where each text begins."""
-        cut = [SPACE.split(text) for text in texts]
-        every = [s for parts in cut for s in parts]
-        different = list(dict.fromkeys(every))
-        new = [s for s in different if s not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, different
-        self.known.update(zip(new, self.align(new), strict=True))
-        found = [self.known[s] for s in different]
-        for s in new:
-            if len(s) > 64:
-                del self.known[s]
-        place = {s: i for i, s in enumerate(different)}
-        at = np.fromiter(map(place.__getitem__, every), np.int64, len(every))
-        return found, at, np.cumsum([0, *map(len, cut)])
+    def tokens(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and ends of both tokenizers' tokens over stretches with a space before each, and which stretches the second changed.
+
+        A changed stretch counts as a single letter, so that the others stay in place.
+        """
+        second = self.second.encode(stretches, num_threads=1)
+        changed = np.zeros(len(stretches), bool)
+        whole = f" {' '.join(stretches)}"
+        if b"".join([self.spelled[i] for ids in second for i in ids]) != whole.encode():
+            spelled = (b"".join([self.spelled[i] for i in ids]) for ids in second)
+            changed[:] = [x != f" {text}".encode() for x, text in zip(spelled, stretches, strict=True)]
+            return *self.tokens(["a" if c else text for c, text in zip(changed, stretches, strict=True)])[:4], changed
+        a = np.array(self._first_ids(whole), np.uint16)
+        b = np.fromiter(chain.from_iterable(second), np.uint16)
+        return a, np.cumsum(self.first_sizes[a]), b, np.cumsum(self.second_sizes[b]), changed
 
 
 @lru_cache(maxsize=1)
@@ -182,27 +158,35 @@ def aligner(ranks_file: str, model_file: str) -> Aligner:
 
 def _rows(doc_ids: list, texts: list[str], known: Aligner) -> pa.RecordBatch:
     """Aligned texts, of which none is empty."""
-    found, at, bounds = known.stretches(texts)
-    starts = bounds[:-1]
-    sizes = np.array([(len(s.fragment.a), len(s.fragment.b), len(s.fragment.a_cuts), s.times.sum(), not s.same) for s in found], np.int64)
-    totals = np.add.reduceat(sizes[at], starts)
-    groups = [s.groups for s in found]
+    cut = [SPACE.split(text) for text in texts]
+    place: dict[str, int] = {}
+    at = np.array([place.setdefault(s, len(place)) for parts in cut for s in parts])
+    bounds = np.cumsum([0, *map(len, cut)])
+    stretches = list(place)
+    a, a_ends, b, b_ends, changed = known.tokens(stretches)
+    found = Fragment.of(a, a_ends, b, b_ends)
+
+    sizes = [2 if c else len(s.encode()) + 1 for c, s in zip(changed, stretches, strict=True)]
+    last = np.searchsorted(a_ends[found.a_cuts - 1], np.cumsum(sizes)) + 1
+    owner = np.repeat(np.arange(len(stretches)), np.diff(last, prepend=0))
+    keys, times = found.links(owner)
+    groups = found.texts(last)
+    counts = [np.diff(np.append(0, cuts)[last], prepend=0) for cuts in (found.a_cuts, found.b_cuts)]
+    linked = np.bincount(keys >> 32, times, len(stretches)).astype(np.int64)
+    totals = np.add.reduceat(np.stack([*counts, np.diff(last, prepend=0), linked, changed], 1)[at], bounds[:-1])
     same = totals[:, 4] == 0
     digests = [
-        hashlib.sha256(";".join([groups[i] for i in at[a:b].tolist()]).encode()).hexdigest() if ok else ""
-        for a, b, ok in zip(starts.tolist(), bounds[1:].tolist(), same.tolist(), strict=True)
+        hashlib.sha256("".join([groups[i] for i in at[i:j].tolist()])[:-1].encode()).hexdigest() if ok else ""
+        for i, j, ok in zip(bounds[:-1].tolist(), bounds[1:].tolist(), same.tolist(), strict=True)
     ]
     # Stretches that a text repeats are counted before their pairs are listed.
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    used, often = np.unique(text * len(found) + at, return_counts=True)
-    text, stretch = used // len(found), used % len(found)
+    used, often = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) * len(stretches) + at, return_counts=True)
+    text, stretch = used // len(stretches), used % len(stretches)
     text, stretch, often = (x[same[text]] for x in (text, stretch, often))
-    many = np.array([len(s.pairs) for s in found])
-    first = (np.cumsum(many) - many)[stretch]
+    many = np.bincount(keys >> 32, minlength=len(stretches))
     width = many[stretch]
-    place = np.arange(width.sum()) + np.repeat(first - (np.cumsum(width) - width), width)
-    pairs, times = (np.concatenate(x).astype(np.int64) for x in ([s.pairs for s in found], [s.times for s in found]))
-    keys, times = _summed((np.repeat(text, width) << 32) | pairs[place], times[place] * np.repeat(often, width))
+    each = _ranges((np.cumsum(many) - many)[stretch], width)
+    keys, times = _summed(np.repeat(text, width) << 32 | keys[each] & 0xFFFFFFFF, times[each] * np.repeat(often, width))
     return _aligned(doc_ids, totals * same[:, None], digests, np.searchsorted(keys, np.arange(len(texts) + 1) << 32), keys & 0xFFFFFFFF, times)
 
 
@@ -258,14 +242,9 @@ def _align_long(docs: DataFrame, files: tuple[str, str], size: int) -> DataFrame
         known = aligner(*files)
         for batch in batches:
             for r in batch.to_pylist():
-                found, at, _ = known.stretches([r["text"]])
-                ends = np.cumsum([found[i].size for i in at])
-                a, b = (np.concatenate([getattr(found[i].fragment, side) for i in at]) for side in "ab")
-                a_ends = np.cumsum([len(x) for x in map(known.first.decode_single_token_bytes, a.tolist())])
-                same = all(found[i].same for i in at)
-                b_ends = np.cumsum(known.lengths[b]) if same else a_ends[:0]
-                here = [(e > r["start"]) & (e <= r["start"] + size) & (e <= ends[-1]) for e in (a_ends, b_ends)]
-                part = Fragment.of(a[here[0]], a_ends[here[0]], b[: len(b_ends)][here[1]], b_ends[here[1]])
+                a, a_ends, b, b_ends, changed = known.tokens(SPACE.split(r["text"]))
+                here = [(e > r["start"]) & (e <= r["start"] + size) for e in (a_ends, b_ends)]
+                part, same = Fragment.of(a[here[0]], a_ends[here[0]], b[here[1]], b_ends[here[1]]), not changed.any()
                 row = packed(r["row"], r["doc_id"], r["part"], part, same)
                 yield pa.RecordBatch.from_pylist([dict(zip(fields, row, strict=True))], schema)
 
@@ -283,9 +262,9 @@ def _align_long(docs: DataFrame, files: tuple[str, str], size: int) -> DataFrame
         for batch in batches:
             for r in batch.to_pylist():
                 found = unpacked(r)
-                pairs, times = found.links() if r["same"] else (found.a[:0], found.a[:0])
+                pairs, times = found.links(np.zeros(len(found.a_cuts), np.int64)) if r["same"] else (found.a[:0], found.a[:0])
                 totals = np.array([[len(found.a), len(found.b), len(found.a_cuts), times.sum()]]) * r["same"]
-                digest = hashlib.sha256(found.groups().encode()).hexdigest() if r["same"] else ""
+                digest = hashlib.sha256(found.texts(np.array([len(found.a_cuts)]))[0][:-1].encode()).hexdigest() if r["same"] else ""
                 yield _aligned([r["doc_id"]], totals, [digest], np.array([0, len(pairs)]), pairs, times)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
