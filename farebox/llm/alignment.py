@@ -37,7 +37,7 @@ from farebox.llm.tables import read_table, saved
 RANGE = 1 << 16
 TOGETHER = 8
 # Characters of short texts that are aligned at once.
-BATCH = 1 << 21
+BATCH = 1 << 20
 # Most frequent pairs of ids whose counts every task knows.
 KNOWN_PAIRS = 2_000_000
 

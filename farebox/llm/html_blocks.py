@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 from zlib import crc32
 
@@ -19,10 +20,12 @@ EMBEDDED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("noscript", "temp
 # An opening tag of these ends an open one of the same kind, as its end tag may be left out.
 ALONE = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol table div section article aside nav header footer main form select dl".split())
+# Quotes hold a value only right after the sign of equality.
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|iframe|title)\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|<(script|style|iframe|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>"
     r"|<[!?/][^>]*>",
     re.I | re.S,
 )
@@ -39,10 +42,71 @@ def _names(attributes: str) -> tuple[str, ...]:
 
 
 @lru_cache(maxsize=100_000)
-def _features(path: tuple[tuple[str, tuple[str, ...]], ...]) -> list[int]:
+def _features(found: tuple[str, ...], innermost: str) -> list[int]:
     """Numbers of what a block's path holds: each tag, each name, and the innermost tag."""
-    found = {f"<{tag}" for tag, _ in path} | {name for _, names in path for name in names}
-    return [crc32(x.encode()) % FEATURES for x in sorted(found | {f"in {path[-1][0]}" if path else "in"})]
+    return [crc32(x.encode()) % FEATURES for x in sorted({*found, innermost})]
+
+
+class Path:
+    """The open elements around a place in a page.
+
+    What they hold is counted, so that neither a block nor a tag takes longer
+    where thousands of elements were never closed.
+    """
+
+    def __init__(self) -> None:
+        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.tags: Counter[str] = Counter()
+        self.held: dict[str, int] = {}
+        self.shown: list[str] = []  # tags of the elements that tell something about a block
+        self.scopes: list[Counter[str]] = [Counter()]
+
+    @staticmethod
+    def _marks(tag: str, names: tuple[str, ...]) -> tuple[str, ...]:
+        return (f"<{tag}", *names) if tag in BLOCK_TAGS or names else ()
+
+    def add(self, tag: str, names: tuple[str, ...]) -> None:
+        self.open.append((tag, names))
+        self.tags[tag] += 1
+        marks = self._marks(tag, names)
+        for mark in marks:
+            self.held[mark] = self.held.get(mark, 0) + 1
+        if marks:
+            self.shown.append(tag)
+        self.scopes[-1][tag] += 1
+        if tag in SCOPES:
+            self.scopes.append(Counter())
+
+    def _end_last(self) -> str:
+        tag, names = self.open.pop()
+        self.tags[tag] -= 1
+        marks = self._marks(tag, names)
+        for mark in marks:
+            self.held[mark] -= 1
+            if not self.held[mark]:
+                del self.held[mark]
+        if marks:
+            self.shown.pop()
+        if tag in SCOPES:
+            self.scopes.pop()
+        self.scopes[-1][tag] -= 1
+        return tag
+
+    def end(self, tag: str) -> None:
+        """End the innermost open element of a kind, and all within it."""
+        if self.tags[tag]:
+            while self._end_last() != tag:
+                pass
+
+    def make_room(self, tag: str) -> None:
+        """End an open element that can't hold one of a kind."""
+        others = ALONE.get(tag, ())
+        if any(self.scopes[-1][other] for other in others):
+            while self._end_last() not in others:
+                pass
+
+    def features(self) -> list[int]:
+        return _features(tuple(self.held), f"in {self.shown[-1]}" if self.shown else "in")
 
 
 def blocks(page: str | None) -> list[tuple[str, list[int], float]]:
@@ -52,28 +116,22 @@ def blocks(page: str | None) -> list[tuple[str, list[int], float]]:
     Scripts, styles, titles, drawings and comments hold no text.
     """
     out: list[tuple[str, list[int], float]] = []
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    path = Path()
     parts: list[str] = []
-    linked = links = 0
+    linked = 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            path = tuple(x for x in open_tags if x[0] in BLOCK_TAGS or x[1])
-            out.append((text, _features(path), min(1.0, linked / len(text))))
+            out.append((text, path.features(), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
-    def close(at: int) -> None:
-        nonlocal links
-        links -= sum(tag == "a" for tag, _ in open_tags[at:])
-        del open_tags[at:]
-
     def add(text: str) -> None:
         nonlocal linked
         parts.append(text)
-        linked += len(text) if links else 0
+        linked += len(text) if path.tags["a"] else 0
 
     done = 0
     page = page or ""
@@ -98,20 +156,10 @@ def blocks(page: str | None) -> list[tuple[str, list[int], float]]:
         if tag in BLOCK_TAGS:
             end_block()
         if found[2]:
-            for at in range(len(open_tags) - 1, -1, -1):
-                if open_tags[at][0] == tag:
-                    close(at)
-                    break
+            path.end(tag)
         elif tag not in VOID_TAGS:
-            if tag in ALONE:
-                for at in range(len(open_tags) - 1, -1, -1):
-                    if open_tags[at][0] in ALONE[tag]:
-                        close(at)
-                        break
-                    if open_tags[at][0] in SCOPES:
-                        break
-            open_tags.append((tag, _names(found[4]) if found[4] else ()))
-            links += tag == "a"
+            path.make_room(tag)
+            path.add(tag, _names(found[4]) if found[4] else ())
     add(page[done:])
     end_block()
     return out

@@ -10,7 +10,7 @@ in the rewritten text maps back to exact places in the source.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,13 +39,15 @@ STRANGE = re.compile("[" + INVISIBLE + "".join(map(re.escape, LOOKALIKES)) + "]"
 PUNCTUATION = re.compile(r"[,.;:!?()\"'-]")
 SPELLED = re.compile(rf"\b(?:{_DIGIT})(?:[\s,-]+(?:{_DIGIT}|dot|[0-9]+))+\b", re.I)
 SPELLED_PART = re.compile(rf"({_DIGIT})|(dot)|([\s,-]+)", re.I)
-AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
-DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
+# White space before a bracket is tried from its beginning only.
+BLANK = r"(?:(?<!\s)\s++)?"
+AT = BLANK + r"[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*"
+DOT = BLANK + r"[\[({<]\s*+(?:dot|\.)\s*+[\])}>]\s*"
 BRACKET = re.compile(r"[\[({<]\s*(?:at|dot|[@.])\s*[\])}>]", re.I)
 BRACKETED = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})", re.I)
 # Parts of addresses joined by signs in any form. Runs are taken whole, so that long ones are read once.
 JOINT = rf"(?: at | dot |[@.]|{AT}|{DOT})"
-ADDRESS = re.compile(rf"[A-Za-z0-9_%+-]++(?:{JOINT}[A-Za-z0-9_%+-]++)++", re.I)
+ADDRESS = re.compile(rf"(?<![A-Za-z0-9_%+-])[A-Za-z0-9_%+-]++(?:{JOINT}[A-Za-z0-9_%+-]++)++", re.I)
 JOINTS = re.compile(rf"(?P<at> at |@|{AT})|(?: dot |\.|{DOT})", re.I)
 
 
@@ -177,12 +179,16 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     spans = [(*span, True) for span in plain_spans(text)]
     rewritten = rewrite(text)
     if rewritten.edits:
-        plain = list(spans)
+        plain = {k: [(s, e) for other, s, e, _ in spans if other == k] for k in KINDS}
         for kind, a, b in plain_spans(rewritten.text):
             i = bisect_right(rewritten.edits, (b, -1)) - 1
+            if i < 0 or rewritten.edits[i][1] <= a:
+                continue
             start, end = rewritten.source(a, b)
-            apart = all(end <= s or start >= e or (kind == k == "email" and start <= s and e <= end and (s, e) != (start, end)) for k, s, e, _ in plain)
-            if i >= 0 and rewritten.edits[i][1] > a and apart:
+            # Spans of a kind are in order and apart from each other.
+            near = {k: some[bisect_right(some, start, key=lambda x: x[1]) : bisect_left(some, end, key=lambda x: x[0])] for k, some in plain.items()}
+            parts = near.pop(kind) if kind == "email" else []
+            if not any(near.values()) and all(start <= s and e <= end and (s, e) != (start, end) for s, e in parts):
                 spans.append((kind, start, end, False))
     return sorted(spans, key=lambda x: (KINDS.index(x[0]), x[1], x[2]))
 

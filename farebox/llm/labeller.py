@@ -56,7 +56,7 @@ class Labeller:
         at = np.concatenate([np.arange(len(p)) for p in pages])
         return {"path": path, "path_starts": path_starts, "words": np.concatenate(words), "bounds": np.concatenate(bounds), "shape": shape, "page": page, "at": at, "size": (longest, many)}
 
-    def _run(self, way: str, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, list]:
+    def _run(self, way: str, x: np.ndarray, there: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
         w, steps = self.weights[way], []
         h = c = np.zeros((x.shape[1], STATE))
         out = np.empty((*x.shape[:2], STATE))
@@ -68,7 +68,8 @@ class Labeller:
             mask = there[t][:, None]
             new = f * c + i * g
             squashed = np.tanh(new)
-            steps.append((t, seen, i, f, o, g, c, squashed, mask))
+            if learning:
+                steps.append((t, seen, i, f, o, g, c, squashed, mask))
             c, h = np.where(mask, new, c), np.where(mask, o * squashed, h)
             out[t] = h
         return out, steps
@@ -88,7 +89,7 @@ class Labeller:
             dc = np.where(mask, inner * f, dc)
         grad[way] = total
 
-    def _forward(self, given: dict) -> dict:
+    def _forward(self, given: dict, learning: bool = False) -> dict:
         w = self.weights
         count = np.maximum(np.diff(given["bounds"]), 1)[:, None]
         filled = np.diff(given["bounds"]) > 0
@@ -98,8 +99,8 @@ class Labeller:
         flat = np.add.reduceat(w["path"][given["path"]], given["path_starts"]) + words / count + given["shape"] @ w["shape"]
         x, there = np.zeros((*given["size"], SIZE)), np.zeros(given["size"], bool)
         x[given["at"], given["page"]], there[given["at"], given["page"]] = flat, True
-        forth, forth_steps = self._run("forth", x, there)
-        back, back_steps = self._run("back", x, there)
+        forth, forth_steps = self._run("forth", x, there, learning)
+        back, back_steps = self._run("back", x, there, learning)
         both = np.concatenate([forth, back, x, np.ones((*given["size"], 1))], axis=2)[given["at"], given["page"]]
         return {"both": both, "score": both @ w["out"], "steps": {"forth": forth_steps, "back": back_steps}, "count": count}
 
@@ -135,7 +136,7 @@ class Labeller:
 
     def _gradient(self, pages: list[list], labels: np.ndarray) -> dict:
         given = self._inputs(pages)
-        found = self._forward(given)
+        found = self._forward(given, learning=True)
         error = (_sigmoid(found["score"]) - labels) / len(labels)
         grad = {"out": found["both"].T @ error}
         both = np.zeros((*given["size"], 2 * STATE + SIZE))

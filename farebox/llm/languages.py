@@ -10,10 +10,11 @@ language is the one that codes it shortest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,8 @@ from pyspark.sql import types as T
 from farebox.llm.tables import read_table
 
 ORDER = 3
-# About so many labelled texts per language, and so many bytes of each, are fitted.
+# About so many labelled texts per language are fitted, each as a whole.
 TEXTS_PER_LANGUAGE = 400
-BYTES_PER_TEXT = 4000
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 # Bytes of text scored at once.
@@ -32,8 +32,22 @@ CHUNK = 1 << 20
 PREDICTION = T.StructType().add("lang", T.StringType()).add("score", T.DoubleType())
 
 
-def _bytes(text: str) -> np.ndarray:
-    return np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+def count_runs(texts: Iterable[str], order: int = ORDER) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Different runs of 1 to ``order`` + 1 bytes, as numbers with the last byte lowest, and how often each occurs."""
+    found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * (order + 1)
+    for text in texts:
+        data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+        for n in range(order + 1):
+            for start in range(0, len(data), CHUNK):
+                part = data[max(0, start - n) : start + CHUNK].astype(np.int64)
+                keys = sum(part[i : len(part) - n + i] << 8 * (n - i) for i in range(n + 1)) if len(part) > n else part[:0]
+                found[n] = _added(found[n], np.unique(keys, return_counts=True))
+    return found
+
+
+def _added(*counts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, at = np.unique(np.concatenate([k for k, _ in counts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in counts]), len(keys)).astype(np.int64)
 
 
 class ContextModel:
@@ -44,24 +58,19 @@ class ContextModel:
     ``bits[context, byte]`` one code length per language.
     """
 
-    def __init__(self, texts: dict[str, list[str]], order: int = ORDER):
-        self.languages = sorted(texts)
-        streams = {k: [_bytes(t) for t in texts[k]] for k in self.languages}
-        seen = np.unique(np.concatenate([s for each in streams.values() for s in each] or [np.zeros(0, np.uint8)]))
+    def __init__(self, runs: dict[str, list[tuple[np.ndarray, np.ndarray]]], order: int = ORDER):
+        self.languages = sorted(runs)
+        seen = np.unique(np.concatenate([each[0][0] for each in runs.values()] or [np.zeros(0, np.int64)]))
         # One symbol for each byte seen in training and one for all others.
         self.symbol = np.full(256, len(seen), np.int64)
         self.symbol[seen] = np.arange(len(seen))
         size = len(seen) + 1
         self.size, self.order = size, order
         # A context's key reads its bytes as digits, the latest one last.
-        grams = []
-        for language in self.languages:
-            symbols = [self.symbol[s] for s in streams[language]]
-            by_order = []
-            for n in range(order + 1):
-                keys = [self._keys(s, n + 1) for s in symbols if len(s) > n]
-                by_order.append(np.unique(np.concatenate(keys or [np.zeros(0, np.int64)]), return_counts=True))
-            grams.append(by_order)
+        grams = [
+            [(sum(self.symbol[keys >> 8 * i & 255] * size**i for i in range(n + 1)), counts) for n, (keys, counts) in enumerate(runs[language])]
+            for language in self.languages
+        ]
         self.contexts = [np.zeros(1, np.int64)]
         for n in range(1, order + 1):
             self.contexts.append(np.unique(np.concatenate([g[n][0] // size for g in grams] or [np.zeros(0, np.int64)])))
@@ -139,22 +148,33 @@ class ContextModel:
         return pd.DataFrame(out, columns=["lang", "score"])
 
 
-def train(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE, size: int = BYTES_PER_TEXT) -> ContextModel:
+def train(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> ContextModel:
     """Fit a model on (doc_id, text, lang) rows: about ``texts`` rows per language, picked by hash.
 
-    Rows with a NULL text or language are passed over.
+    Their whole texts are counted where they lie, and only the counts are brought
+    together. Rows with a NULL text or language are passed over.
     """
-    rows = labelled.where("text is not null and lang is not null").select(
-        "lang", F.substring("text", 1, size).alias("text"), F.xxhash64("doc_id").alias("draw")
-    )
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("doc_id").alias("draw"))
     shares = {r["lang"]: texts / r["count"] for r in rows.groupBy("lang").count().collect()}
     chosen = F.lit(False)
     for language, share in shares.items():
         chosen = chosen | ((F.col("lang") == language) & (F.col("draw") / F.lit(2.0**64) + 0.5 <= share))
-    found: dict[str, list[str]] = {}
-    for row in rows.where(chosen).orderBy("lang", "text").toLocalIterator():
-        found.setdefault(row["lang"], []).append(row["text"])
-    return ContextModel(found)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages, written = (column.to_pylist() for column in batch.columns)
+            for language in dict.fromkeys(languages):
+                for n, (keys, times) in enumerate(count_runs(t for name, t in zip(languages, written, strict=True) if name == language)):
+                    columns = [pa.array([language] * len(keys), pa.string()), pa.array([n] * len(keys), pa.int32()), pa.array(keys), pa.array(times)]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "n", "run", "times"])
+
+    runs = rows.where(chosen).select("lang", "text").mapInArrow(count, "lang string, n int, run long, times long")
+    table = runs.groupBy("lang", "n", "run").agg(F.sum("times").alias("times")).toPandas().sort_values("run")
+    nothing = np.zeros(0, np.int64)
+    found = {language: [(nothing, nothing)] * (ORDER + 1) for language in shares}
+    for (language, n), part in table.groupby(["lang", "n"]):
+        found[language][n] = part["run"].to_numpy(), part["times"].to_numpy()
+    return ContextModel({language: each for language, each in found.items() if len(each[0][0])})
 
 
 def predict_languages(docs: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -215,8 +215,18 @@ def group_documents(docs: DataFrame, words: int = WORDS, least: float = LEAST_SI
     Two documents are linked if their shingle sets have a Jaccard similarity of
     ``least`` (in whole hundredths) or more. component_id is the least doc_id
     that links lead to, and ``kept`` marks one row of each component. Texts
-    without words, NULL or not, are linked with nothing.
+    without words, NULL or not, are linked with nothing. Other columns stay, but
+    for ones with the names of the new ones.
     """
+    new = ["n_shingles", "component_id", "kept"]
+    found, own = _grouped(docs, words, least)
+    return found.select(*(column for c, column in own.items() if c not in new), *new)
+
+
+def _grouped(docs: DataFrame, words: int, least: float) -> tuple[DataFrame, dict[str, Column]]:
+    """What :func:`group_documents` finds about each row, and the row's own columns, which have neutral names till the end."""
+    names = {c: c if c in ("doc_id", "text") else f"__own_{i}" for i, c in enumerate(docs.columns)}
+    docs = docs.select(*(F.col(c).alias(name) for c, name in names.items()))
     sketched = saved(sketch_documents(docs, words).withColumn("__row", F.monotonically_increasing_id()), "sketches")
     full = sketched.where("__size > 0")
     first = full.groupBy("__digest", "__size").agg(F.min("__row").alias("node"))
@@ -245,13 +255,12 @@ def group_documents(docs: DataFrame, words: int = WORDS, least: float = LEAST_SI
     linked = named.join(links.select(F.col("a").alias("node"), "b"), "node", "left").select("__row", F.coalesce("b", "node").alias("root"))
     owned = sketched.join(linked, "__row", "left").withColumn("root", F.coalesce("root", "__row"))
     heads = owned.groupBy("root").agg(F.min(F.struct("doc_id", "__row")).alias("head"))
-    kept = [F.col(c) for c in docs.columns]
     return owned.join(heads, "root").select(
-        *kept,
+        *names.values(),
         F.col("__size").alias("n_shingles"),
         F.col("head.doc_id").alias("component_id"),
         (F.col("__row") == F.col("head.__row")).alias("kept"),
-    )
+    ), {c: F.col(name).alias(c) for c, name in names.items()}
 
 
 def _link_parts(dealt: DataFrame, links: DataFrame, words: int, least: float) -> DataFrame:
@@ -280,7 +289,8 @@ def _link_parts(dealt: DataFrame, links: DataFrame, words: int, least: float) ->
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with its own columns."""
-    return group_documents(docs).where("kept").select(*docs.columns)
+    found, own = _grouped(docs, WORDS, LEAST_SIMILARITY)
+    return found.where("kept").select(*own.values())
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,9 +72,11 @@ class Tree:
         open_nodes[:, 0] = bound[:, 0]
         every = np.arange(len(ids))
         while True:
-            best = open_nodes.argmax(1)
-            reach = open_nodes[every, best]
-            alive = (reach > limit) | ((reach == limit) & (self.least_id[best] < limit_id) & np.isfinite(reach))
+            # A node that only ties with the k-th score is of use if it holds a smaller id.
+            ties = (open_nodes == limit[:, None]) & (self.least_id < limit_id[:, None]) & np.isfinite(open_nodes)
+            useful = np.where((open_nodes > limit[:, None]) | ties, open_nodes, -np.inf)
+            best = useful.argmax(1)
+            alive = np.isfinite(useful[every, best])
             if not alive.any():
                 return scores, found
             for node in np.unique(best[alive]):

@@ -219,7 +219,7 @@ def test_language_of_held_out_documents(docs, empty):
 
 
 def test_code_lengths_are_those_of_a_proper_distribution():
-    model = languages.ContextModel({"a": ["abracadabra abba"], "b": ["xyzzy"]})
+    model = languages.ContextModel({"a": languages.count_runs(["abracadabra abba"]), "b": languages.count_runs(["xyzzy"])})
     totals = np.exp2(-model.bits.astype(float)).reshape(-1, model.size, 2).sum(1)
     assert (totals <= 1 + 1e-5).all()
 
