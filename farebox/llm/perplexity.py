@@ -1,16 +1,17 @@
 """Scoring texts by a class-based bigram model with Brown clustering.
 
 Words fall into classes, and a text's probability is that of its sequence of
-classes times that of each word within its class. Frequent words are assigned
-to classes by exchange: each pass over the corpus counts the classes on both
-sides of every such word, and the word moves to the class that makes the corpus
-most likely. Then every other word of the corpus takes the class that its own
-neighbours make most likely. Only unseen words have classes of their own, by
-their last byte.
+classes times that of each word within its class. Words are assigned to classes
+by exchange: each pass over the corpus counts the classes on both sides of every
+word, and the word moves to the class that makes the corpus most likely. The
+first passes move the most frequent words only, the later ones every word of the
+corpus. Unseen words have classes of their own, by their last byte; words seen
+once stand in for them when it is counted which classes follow each other.
 
 Counts and classes of all words are kept in one table. The most frequent word of
-each slot of a fixed number of slots is sent to every task; only the remaining,
-rare words of a text meet the table in a join, so no key of the join is hot.
+each slot of a fixed number of slots is sent to every task, and so are frequent
+words that lost their slot to another; only the remaining, rare words of a text
+meet the table in a join, so no key of the join is hot.
 """
 
 from __future__ import annotations
@@ -27,16 +28,24 @@ from pyspark.sql import types as T
 
 from farebox.llm.languages import remainder
 from farebox.llm.tables import read_table, saved
-from farebox.llm.words import word_ids
+from farebox.llm.words import mixed, word_ids
 
 SLOT_BITS = 20
-EXCHANGED = 8192
+# The neighbours of so many words are counted in arrays; those of all other words are shuffled.
+FREQUENT = 8192
 CLASSES = 32
 ENDINGS = 16
 END_CLASS = CLASSES + ENDINGS
 ALL = END_CLASS + 1
-PASSES = 4
+# Passes that move the frequent words, and then all words.
+PASSES = 3
+FULL_PASSES = 2
 BLOCKS = 32
+# Sums of so many tasks are added first, then those of all.
+TASKS = 64
+# A token is its class; for a word seen once, the class it has when unseen comes on top, from this bit on.
+ONCE_BIT = 6
+CLASS_BITS = (1 << ONCE_BIT) - 1
 ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "logs", "ways", "rare", "sequence", "learned", "more", "rest")
 # Sequences of classes are worked on for so many texts at once.
 TEXTS = 500
@@ -82,77 +91,109 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def unseen_class(ids: np.ndarray) -> np.ndarray:
+    """The classes that words have as long as nothing is known about them."""
+    return CLASSES + (ids & np.uint64(ENDINGS - 1)).astype(np.int64)
+
+
 @dataclass
 class Lexicon:
-    """What every task knows: per slot its most frequent word, its count and its class."""
+    """What every task knows: per slot its most frequent word, its count and its class.
+
+    Frequent words that lost their slot follow after the last slot, in order.
+    """
 
     word: np.ndarray
     count: np.ndarray
-    place: np.ndarray  # row of an exchanged word, else -1
+    place: np.ndarray  # row of a frequent word in the counts of neighbours, else -1
     group: np.ndarray  # class of the slot's word
 
     def classes(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Slot, whether the slot holds the word, and class of each word."""
         slots = (ids >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         own = self.word[slots] == ids
-        return slots, own, np.where(own, self.group[slots], CLASSES + (ids & np.uint64(ENDINGS - 1)).astype(np.int64))
+        more = self.word[1 << SLOT_BITS :]
+        if len(more):
+            missed = np.flatnonzero(~own)
+            at = np.searchsorted(more, ids[missed]).clip(max=len(more) - 1)
+            met = more[at] == ids[missed]
+            slots[missed[met]] = (1 << SLOT_BITS) + at[met]
+            own[missed[met]] = True
+        return slots, own, np.where(own, self.group[slots], unseen_class(ids))
 
     def sequence(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The class of every token with one end after each text, and of the token before it."""
+        """Slots of the words and whether they hold them, the class of every token with one end after each text, and which tokens are words."""
         slots, own, group = self.classes(ids)
         ends = bounds[1:] + np.arange(len(bounds) - 1)
         token = np.full(len(ids) + len(ends), END_CLASS)
         is_word = np.ones(len(token), bool)
         is_word[ends] = False
         token[is_word] = group
-        before = np.concatenate([[END_CLASS], token[:-1]])
-        return slots, own, token, before, is_word
+        return slots, own, token, is_word
 
 
 def frequent_words(counts: DataFrame) -> Lexicon:
-    """The most frequent word of each slot; their number is bounded by the slots."""
+    """The most frequent word of each slot and all frequent ones without; their number is bounded by the slots."""
+    counts = saved(counts, "word-counts")
     slot = F.shiftrightunsigned("word", 64 - SLOT_BITS)
     best = counts.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "word")).alias("best"))
     found = best.select("slot", "best.*").toArrow()
-    size = 1 << SLOT_BITS
     slots, n = found["slot"].to_numpy(), found["n"].to_numpy()
     ids = found["word"].to_numpy().view(np.uint64)
+    # Fewer than FREQUENT slots hold a word above this count, so few other words are above it.
+    least = int(np.sort(n)[-FREQUENT:][0]) if len(n) else 0
+    others = counts.where(F.col("n") > least).toArrow()
+    other_ids, other_n = others["word"].to_numpy().view(np.uint64), others["n"].to_numpy()
+    lost = np.flatnonzero(~np.isin(other_ids, ids))
+    lost = lost[np.argsort(other_ids[lost])]
+    slots = np.concatenate([slots, (1 << SLOT_BITS) + np.arange(len(lost))])
+    ids, n = np.concatenate([ids, other_ids[lost]]), np.concatenate([n, other_n[lost]])
+
+    size = (1 << SLOT_BITS) + len(lost)
     word, count = np.zeros(size, np.uint64), np.zeros(size, np.int64)
     place, group = np.full(size, -1, np.int32), np.zeros(size, np.int64)
     word[slots], count[slots] = ids, n
-    group[slots] = CLASSES + (ids & np.uint64(ENDINGS - 1)).astype(np.int64)
-    top = np.lexsort((ids, -n))[:EXCHANGED]
+    group[slots] = unseen_class(ids)
+    top = np.lexsort((ids, -n))[:FREQUENT]
     place[slots[top]] = np.arange(len(top))
     group[slots[top]] = np.arange(len(top)) % CLASSES
     return Lexicon(word, count, place, group)
 
 
-def neighbour_counts(texts: DataFrame, lexicon: Lexicon, sides: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of class pairs, and of the classes before and after each exchanged word.
+def words_between(batch: pa.RecordBatch, known: Lexicon) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some texts at a time: every word, its place among the frequent ones, the steps of all tokens, and the classes before and after each word.
+
+    Where the batch has the ``sequence`` of its texts, classes are taken from
+    there, which has those of words that the lexicon lacks too.
+    """
+    for row, ids, bounds in tokens(batch.column(batch.schema.get_field_index("text"))):
+        slots, own, token, is_word = known.sequence(ids, bounds)
+        if "sequence" in batch.schema.names:
+            token = (coded_tokens(batch.slice(row, len(bounds) - 1))[0] & CLASS_BITS).astype(np.int64)
+        at = np.flatnonzero(is_word)
+        yield ids, np.where(own, known.place[slots], -1), steps_taken(token), np.concatenate([[END_CLASS], token])[at], token[at + 1]
+
+
+def neighbour_counts(texts: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of class pairs, and of the classes before and after each frequent word.
 
     Every task adds up its own texts; the sums are then added by blocks of
-    words. The result's size depends on the numbers of words and classes only.
+    words, first for some tasks at a time. The result's size depends on the numbers of words and classes only.
     """
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
-    cells = EXCHANGED * ALL
+    cells = FREQUENT * ALL
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         pairs, near = np.zeros(ALL * ALL, np.int64), np.zeros((2, cells), np.int64)
         for batch in batches:
-            for _, ids, bounds in tokens(batch.column(0)):
-                slots, own, token, before, is_word = known.sequence(ids, bounds)
-                pairs += np.bincount(before * ALL + token, minlength=ALL * ALL)
-                if sides:
-                    place = np.where(own, known.place[slots], -1)
-                    here = place >= 0
-                    after = np.concatenate([token[1:], [END_CLASS]])
-                    row = place[here].astype(np.int64) * ALL
-                    near[0] += np.bincount(row + before[is_word][here], minlength=cells)
-                    near[1] += np.bincount(row + after[is_word][here], minlength=cells)
-        parts = [pairs.tobytes()]
-        if sides:
-            parts += [np.ascontiguousarray(x).tobytes() for x in np.split(near.reshape(2, BLOCKS, -1), BLOCKS, axis=1)]
+            for _, place, steps, before, after in words_between(batch, known):
+                pairs += np.bincount(steps, minlength=ALL * ALL)
+                here = place >= 0
+                row = place[here].astype(np.int64) * ALL
+                near[0] += np.bincount(row + before[here], minlength=cells)
+                near[1] += np.bincount(row + after[here], minlength=cells)
+        parts = [pairs.tobytes(), *(np.ascontiguousarray(x).tobytes() for x in np.split(near.reshape(2, BLOCKS, -1), BLOCKS, axis=1))]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["block", "sums"])
 
     def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,12 +204,14 @@ def neighbour_counts(texts: DataFrame, lexicon: Lexicon, sides: bool = True) ->
         yield pd.DataFrame({"block": [block], "sums": [total.tobytes()]})
 
     add.__annotations__ = {"parts": Iterator[pd.DataFrame], "return": Iterator[pd.DataFrame]}
-    summed = texts.mapInArrow(count, "block int, sums binary").groupBy("block").applyInPandas(add, "block int, sums binary")
+    summed = texts.mapInArrow(count, "block int, sums binary").withColumn("some", F.floor(F.spark_partition_id() / TASKS))
+    for keys in (["block", "some"], ["block"]):
+        summed = summed.groupBy(keys).applyInPandas(add, "block int, sums binary")
     found = {r["block"]: np.frombuffer(r["sums"], np.int64) for r in summed.collect()}
     shared.destroy()
     pairs = found.pop(0, np.zeros(ALL * ALL, np.int64)).reshape(ALL, ALL)
     near = [found[b].reshape(2, -1, ALL) for b in sorted(found)]
-    return pairs, np.concatenate(near, axis=1) if near else np.zeros((2, EXCHANGED, ALL), np.int64)
+    return pairs, np.concatenate(near, axis=1) if near else np.zeros((2, FREQUENT, ALL), np.int64)
 
 
 def _gains(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +222,7 @@ def _gains(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def exchange(lexicon: Lexicon, pairs: np.ndarray, near: np.ndarray, turn: int) -> Lexicon:
-    """Move each exchanged word to its most likely class, given where the others stand.
+    """Move each frequent word to its most likely class, given where the others stand.
 
     Words move in two alternating halves, so that words that share their
     neighbours don't swap classes back and forth.
@@ -194,17 +237,29 @@ def exchange(lexicon: Lexicon, pairs: np.ndarray, near: np.ndarray, turn: int) -
 
 
 def learn_classes(texts: DataFrame, lexicon: Lexicon, passes: int = PASSES) -> Lexicon:
-    """The lexicon with classes after ``passes`` rounds of exchange over the texts."""
+    """The lexicon after ``passes`` rounds of exchange of the frequent words over the texts."""
     for turn in range(passes):
         lexicon = exchange(lexicon, *neighbour_counts(texts, lexicon), turn)
     return lexicon
 
 
+def learn_all_classes(texts: DataFrame, lexicon: Lexicon, passes: int = FULL_PASSES) -> tuple[Lexicon, DataFrame, np.ndarray]:
+    """The lexicon, the table of the other words and the number of different words by class after ``passes`` exchanges of all words."""
+    known = texts
+    for turn in range(passes):
+        if turn:
+            known = saved(class_sequences(texts, lexicon, rest, ["text"]), "known-sequences")
+        pairs, near = neighbour_counts(known, lexicon)
+        rest = remaining_words(known, lexicon, pairs)
+        lexicon, kinds = settle(exchange(lexicon, pairs, near, turn + 1), rest)
+    return lexicon, rest, kinds
+
+
 def remaining_words(texts: DataFrame, lexicon: Lexicon, pairs: np.ndarray) -> DataFrame:
-    """(word, n, group, held) of every word that was not exchanged, with its most likely class.
+    """(word, n, group, held) of every word that is not among the frequent ones, with its most likely class.
 
-    ``held`` tells whether the word has a slot of the lexicon. None of these
-    words is among the most frequent, so they are dealt out evenly.
+    ``held`` tells whether the lexicon has the word. Every task counts the
+    neighbours of its words before they are dealt out.
     """
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
     before_gain, after_gain = _gains(pairs)
@@ -212,12 +267,15 @@ def remaining_words(texts: DataFrame, lexicon: Lexicon, pairs: np.ndarray) -> Da
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            for _, ids, bounds in tokens(batch.column(0)):
-                slots, own, token, before, is_word = known.sequence(ids, bounds)
-                here = ~own | (known.place[slots] < 0)
-                near = before * ALL + np.concatenate([token[1:], [END_CLASS]])
-                columns = [pa.array(ids[here].view(np.int64)), pa.array(near[is_word][here].astype(np.int16))]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "near"])
+            words, nears = [np.zeros(0, np.uint64)], [np.zeros(0, np.int16)]
+            for ids, place, _, before, after in words_between(batch, known):
+                here = place < 0
+                words.append(ids[here])
+                nears.append((before[here] * ALL + after[here]).astype(np.int16))
+            word, near = np.concatenate(words), np.concatenate(nears)
+            _, first, n = np.unique(mixed(word ^ mixed(near.astype(np.uint64))), return_index=True, return_counts=True)
+            columns = [pa.array(word[first].view(np.int64)), pa.array(near[first]), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "near", "n"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -230,11 +288,11 @@ def remaining_words(texts: DataFrame, lexicon: Lexicon, pairs: np.ndarray) -> Da
             after = np.bincount(row + near % ALL, n, cells).reshape(-1, ALL)
             group = (before @ before_gain + after @ after_gain).argmax(1)
             ids = word.to_numpy().view(np.uint64)
-            held = known.word[(ids >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] == ids
+            held = known.classes(ids)[1]
             columns = [word, pa.array(before.sum(1).astype(np.int64)), pa.array(group.astype(np.int32)), pa.array(held)]
             yield pa.RecordBatch.from_arrays(columns, ["word", "n", "group", "held"])
 
-    seen = texts.mapInArrow(neighbours, "word long, near short").repartition("word").groupBy("word", "near").agg(F.count("*").alias("n"))
+    seen = texts.mapInArrow(neighbours, "word long, near short, n long").repartition("word").groupBy("word", "near").agg(F.sum("n").alias("n"))
     lists = seen.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
     rest = saved(lists.mapInArrow(choose, "word long, n long, group int, held boolean"), "remaining-words")
     shared.destroy()
@@ -245,7 +303,7 @@ def settle(lexicon: Lexicon, rest: DataFrame) -> tuple[Lexicon, np.ndarray]:
     """The lexicon with the classes of all its words, and the number of different words by class."""
     found = rest.where("held").select("word", "group").toArrow()
     group = lexicon.group.copy()
-    group[(found["word"].to_numpy().view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] = found["group"].to_numpy()
+    group[lexicon.classes(found["word"].to_numpy().view(np.uint64))[0]] = found["group"].to_numpy()
     kinds = np.bincount(group[lexicon.place >= 0], minlength=ALL)
     for row in rest.groupBy("group").agg(F.count("*").alias("n")).collect():
         kinds[row["group"]] += row["n"]
@@ -255,9 +313,9 @@ def settle(lexicon: Lexicon, rest: DataFrame) -> tuple[Lexicon, np.ndarray]:
 def class_sequences(docs: DataFrame, lexicon: Lexicon, rest: DataFrame, kept: list[str]) -> DataFrame:
     """The columns ``kept`` of ``docs`` with the classes of the tokens of ``text``.
 
-    ``sequence`` has a byte for each token, where words without a slot count
-    as unseen; ``learned`` has the places and classes of those that are in
-    ``rest`` after all. ``n_known`` and ``logs`` count the known words and add
+    ``sequence`` has two bytes for each token, see ``ONCE_BIT``, where words
+    that the lexicon lacks count as unseen; ``learned`` has the places and
+    classes of those that are in ``rest`` after all. ``n_known`` and ``logs`` count the known words and add
     up the logarithms of their counts plus one.
     """
     shared = docs.sparkSession.sparkContext.broadcast((lexicon, np.log10(lexicon.count + 1.0)))
@@ -267,16 +325,18 @@ def class_sequences(docs: DataFrame, lexicon: Lexicon, rest: DataFrame, kept: li
         for batch in batches:
             columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
             for row, ids, bounds in tokens(batch.column(batch.schema.get_field_index("text"))):
-                slots, own, token, _, _ = known.sequence(ids, bounds)
+                slots, own, token, is_word = known.sequence(ids, bounds)
+                once = own & (known.count[slots] == 1)
+                token[np.flatnonzero(is_word)[once]] |= unseen_class(ids[once]) << ONCE_BIT
                 size = len(bounds) - 1
-                first = (bounds + np.arange(size + 1)).astype(np.int32)
+                first = (2 * (bounds + np.arange(size + 1))).astype(np.int32)
                 count = np.concatenate([[0.0], np.cumsum(np.where(own, logs[slots], 0.0))])
                 met = np.concatenate([[0], np.cumsum(own)])
                 rare = np.concatenate([[0], np.cumsum(~own)])
                 at = (np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds)))[~own]
                 words = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(ids[~own].view(np.int64))], ["at", "word"])
                 found = [
-                    pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(first), pa.py_buffer(token.astype(np.uint8))]),
+                    pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(first), pa.py_buffer(token.astype(np.int16))]),
                     pa.ListArray.from_arrays(pa.array(rare[bounds], pa.int32()), words),
                     pa.array(np.diff(met[bounds])),
                     pa.array(np.diff(count[bounds])),
@@ -285,10 +345,13 @@ def class_sequences(docs: DataFrame, lexicon: Lexicon, rest: DataFrame, kept: li
 
     schema = T.StructType(list(docs.select(*kept).schema)).add("sequence", "binary")
     schema = schema.add("rare", T.ArrayType(T.StructType().add("at", "integer").add("word", "long"))).add("n_known", "long").add("logs", "double")
-    found = docs.select(*kept, "text").mapInArrow(place, schema)
+    found = docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(place, schema)
     found = saved(found.withColumn("__row", F.monotonically_increasing_id()), "sequences")
     shared.destroy()
-    rare = found.select("__row", F.inline("rare")).join(rest.where("not held"), "word")
+    unseen = F.lit(CLASSES) + F.col("word").bitwiseAND(F.lit(ENDINGS - 1))
+    code = F.col("group") + F.when(F.col("n") == 1, F.shiftleft(unseen, ONCE_BIT)).otherwise(0)
+    known = rest.where("not held").select("word", "n", code.cast("int").alias("group"))
+    rare = found.select("__row", F.inline("rare")).join(known, "word")
     learned = rare.groupBy("__row").agg(
         F.collect_list(F.struct("at", "group")).alias("learned"), F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("rest")
     )
@@ -301,35 +364,46 @@ def class_sequences(docs: DataFrame, lexicon: Lexicon, rest: DataFrame, kept: li
     )
 
 
-def steps_taken(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For some texts at a time, the pairs of classes of all tokens and those before them, and where each text begins."""
+def coded_tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of some texts as ``ONCE_BIT`` describes, and where each text begins."""
+    sequence, learned = part.column(part.schema.get_field_index("sequence")), part.column(part.schema.get_field_index("learned"))
+    _, offsets, data = sequence.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[sequence.offset : sequence.offset + len(sequence) + 1] // 2
+    token = np.frombuffer(data, np.int16)[offsets[0] : offsets[-1]].copy()
+    first = offsets[:-1] - offsets[0]
+    at, group = (x.to_numpy() for x in learned.flatten().flatten())
+    token[np.repeat(first, learned.value_lengths().to_numpy()) + at] = group
+    return token, first
+
+
+def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch, some texts at a time."""
     for start in range(0, batch.num_rows, TEXTS):
-        part = batch.slice(start, TEXTS)
-        sequence, learned = part.column(part.schema.get_field_index("sequence")), part.column(part.schema.get_field_index("learned"))
-        _, offsets, data = sequence.buffers()
-        offsets = np.frombuffer(offsets, np.int32)[sequence.offset : sequence.offset + len(sequence) + 1]
-        token = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].astype(np.int16)
-        first = offsets[:-1] - offsets[0]
-        at, group = (x.to_numpy() for x in learned.flatten().flatten())
-        token[np.repeat(first, learned.value_lengths().to_numpy()) + at] = group
-        yield np.concatenate([[END_CLASS], token[:-1]]).astype(np.int16) * ALL + token, first
+        yield batch.slice(start, TEXTS)
+
+
+def steps_taken(classes: np.ndarray) -> np.ndarray:
+    """The pair of each token's class and that of the token before it, as one number."""
+    return np.concatenate([[END_CLASS], classes[:-1]]).astype(classes.dtype) * ALL + classes
 
 
-def count_pairs(sequences: DataFrame) -> np.ndarray:
-    """How often each class follows each."""
+def count_pairs(sequences: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows each, first as words are and then with words seen once taken as unseen."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(ALL * ALL, np.int64)
+        pairs = np.zeros(2 * ALL * ALL, np.int64)
         for batch in batches:
-            for taken, _ in steps_taken(batch):
-                pairs += np.bincount(taken, minlength=ALL * ALL)
+            for token, _ in map(coded_tokens, in_parts(batch)):
+                own, unseen = token & CLASS_BITS, token >> ONCE_BIT
+                pairs[: ALL * ALL] += np.bincount(steps_taken(own), minlength=ALL * ALL)
+                pairs[ALL * ALL :] += np.bincount(steps_taken(np.where(unseen > 0, unseen, own)), minlength=ALL * ALL)
         cells = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(pairs[cells])], ["cell", "n"])
 
-    pairs = np.zeros(ALL * ALL, np.int64)
+    pairs = np.zeros(2 * ALL * ALL, np.int64)
     for row in sequences.select("sequence", "learned").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
         pairs[row["cell"]] = row["n"]
-    return pairs.reshape(ALL, ALL)
+    return tuple(pairs.reshape(2, ALL, ALL))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -341,23 +415,27 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     with the names of the new ones.
     """
     texts = training.toDF("text")
-    lexicon = learn_classes(texts, frequent_words(count_words(texts)))
-    rest = remaining_words(texts, lexicon, neighbour_counts(texts, lexicon, sides=False)[0])
-    lexicon, kinds = settle(lexicon, rest)
-    pairs = count_pairs(class_sequences(texts, lexicon, rest, []))
+    lexicon, rest, kinds = learn_all_classes(texts, learn_classes(texts, frequent_words(count_words(texts))))
+    pairs, with_unseen = count_pairs(class_sequences(texts, lexicon, rest, []))
     ends = int(pairs[:, END_CLASS].sum())
     kinds[END_CLASS] = ends > 0
     total, different = int(pairs.sum()), int(kinds.sum())
 
+    # Steps to and from unseen words are those of words seen once.
+    unseen = np.isin(np.arange(ALL), np.arange(CLASSES, END_CLASS))
+    taken = pairs + np.where(unseen | unseen[:, None], with_unseen, 0)
     # A class's words share its tokens, with one more for each and one for all unseen words.
-    steps = np.log10((pairs + 1) / (pairs.sum(1, keepdims=True) + ALL)) - np.log10(pairs.sum(0) + kinds + 1)
+    steps = np.log10((taken + 1) / (taken.sum(1, keepdims=True) + ALL)) - np.log10(pairs.sum(0) + kinds + 1)
     steps = steps.ravel()
     per_token = float(np.log10(total + different + 1))
     kept = [c for c in docs.columns if c not in ("text", *ADDED)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [(np.add.reduceat(steps[taken], first), np.diff(first, append=len(taken))) for taken, first in steps_taken(batch)]
+            parts = []
+            for token, first in map(coded_tokens, in_parts(batch)):
+                ways = steps[steps_taken(token & CLASS_BITS)]
+                parts.append((np.add.reduceat(ways, first), np.diff(first, append=len(token))))
             if parts:
                 ways, n = (pa.array(np.concatenate(x)) for x in zip(*parts, strict=True))
                 columns = [batch.column(batch.schema.get_field_index(c)) for c in (*kept, "n_known", "logs")]

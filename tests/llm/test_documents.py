@@ -241,11 +241,11 @@ def test_scores_match_a_plain_count(docs, rows, empty):
 
 def test_infrequent_words_take_the_class_of_their_neighbours(spark, monkeypatch):
     # Made-up words: "n..." stand between "the" and "is", "v..." between "to" and "it", all with the same ending.
-    monkeypatch.setattr(perplexity, "EXCHANGED", 32)
+    monkeypatch.setattr(perplexity, "FREQUENT", 32)
     rows = [(f"the n{i}x is to v{i}x it",) for i in range(300) for _ in range(2)]
     texts = spark.createDataFrame(rows, "text string")
     lexicon = perplexity.learn_classes(texts, perplexity.frequent_words(perplexity.count_words(texts)))
-    rest = perplexity.remaining_words(texts, lexicon, perplexity.neighbour_counts(texts, lexicon, sides=False)[0])
+    rest = perplexity.remaining_words(texts, lexicon, perplexity.neighbour_counts(texts, lexicon)[0])
     group = {r["word"]: r["group"] for r in rest.collect()}
     number = lambda word: int(next(perplexity.tokens(pa.array([word])))[1].view(np.int64)[0])
     nouns, verbs = ({group[number(f"{c}{i}x")] for i in range(300) if number(f"{c}{i}x") in group} for c in "nv")
@@ -254,9 +254,30 @@ def test_infrequent_words_take_the_class_of_their_neighbours(spark, monkeypatch)
     assert nouns != verbs
 
 
+def test_words_seen_once_teach_what_surrounds_unseen_ones(spark):
+    # Made-up words: each "n..." is seen once, always between "the" and "is".
+    texts = spark.createDataFrame([(f"the n{i}x is to it",) for i in range(300)], "text string")
+    asked = spark.createDataFrame([(1, "the n900x is to it"), (2, "the is n900x to it")], "doc_id long, text string")
+    usual, odd = (r["score"] for r in perplexity.score_texts(asked, texts).orderBy("doc_id").collect())
+    assert usual > odd + 3
+    assert usual > -1
+
+
+def test_frequent_words_that_share_a_slot_are_all_kept(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "SLOT_BITS", 3)
+    monkeypatch.setattr(perplexity, "FREQUENT", 8)
+    counts = perplexity.count_words(spark.createDataFrame([(" ".join(f"w{i}" for i in range(60) for _ in range(i // 6)),)], "text string"))
+    lexicon = perplexity.frequent_words(counts)
+    ids = next(perplexity.tokens(pa.array([" ".join(f"w{i}" for i in range(54, 60))])))[1]
+    slots, own, _ = lexicon.classes(ids)
+    assert own.all()
+    assert (lexicon.word[slots] == ids).all()
+    assert (lexicon.count[slots] == 9).all()
+
+
 def test_words_without_a_slot_score_like_others(spark, docs, monkeypatch):
     scores = lambda: {r["doc_id"]: r["score"] for r in perplexity.score_texts(docs.select("doc_id", "text"), docs.select("text")).collect()}
-    monkeypatch.setattr(perplexity, "EXCHANGED", 32)
+    monkeypatch.setattr(perplexity, "FREQUENT", 32)
     expected = scores()
     held = perplexity.frequent_words
 
