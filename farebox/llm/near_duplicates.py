@@ -11,7 +11,9 @@ estimate from two documents' registers tells which pairs can be similar enough,
 and these are compared on their full sets. Copies are one document until the
 end. A group's first document is compared with all others, and after that only
 those which this leaves unconnected, so a large group of copies takes time in
-proportion to its size. Large groups are dealt over several tasks.
+proportion to its size. A large group is first split bucket by bucket: only
+documents whose registers allow a link stay together, which sets apart pages that
+merely share a template. What is still large is dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ BASE = 1.001
 ERRORS = 5
 # Shingles that one task of the comparison holds at once, about.
 SHINGLES_PER_TASK = 1 << 20
+# Buckets of more documents are not split; their documents stay in one group.
+BUCKET = 1 << 12
 
 _random = np.random.default_rng(8)
 _SEEDS = _random.integers(1, 2**63, REGISTERS, dtype=np.uint64)
@@ -89,6 +93,12 @@ def similarity(one: np.ndarray, many: np.ndarray, size: int, sizes: np.ndarray)
     return (a + b - root) / (2 * REGISTERS * u * v)
 
 
+def likely(one: np.ndarray, many: np.ndarray, size: int, sizes: np.ndarray, least: float) -> np.ndarray:
+    """Which sets may have a similarity of ``least`` with one, by their registers and sizes."""
+    error = ERRORS * np.sqrt(least * (1 - least) / REGISTERS)
+    return (similarity(one, many, size, sizes) >= least - error) & (np.minimum(size, sizes) >= least * np.maximum(size, sizes) - 1e-9)
+
+
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     """``docs`` (with a ``text``) and for each row its set size, a digest of its set, registers and band keys."""
 
@@ -144,6 +154,57 @@ def connected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
 
+def likely_heads(values: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
+    """For each set the first one that a chain of likely links leads to."""
+    head, left = np.zeros(len(sizes), np.int64), np.arange(len(sizes))
+    while len(left):
+        first, reached, left = left[0], [left[0]], left[1:]
+        while reached:
+            i = reached.pop()
+            head[i] = first
+            if len(left):
+                near = likely(values[i], values[left], sizes[i], sizes[left], least)
+                reached.extend(left[near])
+                left = left[~near]
+    return head
+
+
+def split_groups(nodes: DataFrame, least: float) -> DataFrame:
+    """(node, root) of the documents (node, __size, __registers, __bands) that likely links within buckets connect.
+
+    Documents without such a link are left out. Each bucket is looked at by
+    itself, and only registers are sent there.
+    """
+
+    def edges(bucket: pa.Table) -> Iterator[pa.RecordBatch]:
+        keys, node, sizes = (bucket[c].to_numpy() for c in ("key", "node", "__size"))
+        values = np.frombuffer(b"".join(bucket["__registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        cuts = [0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]
+        heads = [a + likely_heads(values[a:b], sizes[a:b], least) for a, b in zip(cuts, cuts[1:], strict=False)]
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(node[np.concatenate(heads)])], ["a", "b"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if batch.num_rows:
+                rows = pa.Table.from_batches([batch])
+                rows = rows if held is None else pa.concat_tables([held, rows])
+                keys = rows["key"].to_numpy()
+                last = int(np.searchsorted(keys, keys[-1]))
+                if last:
+                    yield from edges(rows.slice(0, last))
+                held = rows.slice(last)
+        if held is not None:
+            yield from edges(held)
+
+    banded = nodes.select("node", F.explode("__bands").alias("key"))
+    buckets = banded.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    dealt = saved(banded.join(buckets, "key"), "buckets")
+    small = dealt.where(F.col("n") <= BUCKET).select("key", "node").join(nodes.select("node", "__size", "__registers"), "node")
+    found = small.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long")
+    return connected(found.union(dealt.where(F.col("n") > BUCKET).select("node", "hub")))
+
+
 class Group:
     """Documents that might belong together, and which of them turn out to be linked."""
 
@@ -163,11 +224,8 @@ class Group:
     def compare(self, i: int) -> None:
         """Find all links of document ``i``."""
         size, sizes = self.sizes[i], self.sizes
-        error = ERRORS * np.sqrt(self.least * (1 - self.least) / REGISTERS)
-        likely = similarity(self.values[i], self.values, size, sizes) >= self.least - error
-        likely &= np.minimum(size, sizes) >= self.least * np.maximum(size, sizes) - 1e-9
-        likely[i] = False
-        others = np.flatnonzero(likely)
+        others = np.flatnonzero(likely(self.values[i], self.values, size, sizes, self.least))
+        others = others[others != i]
         if not len(others):
             return
         own = self.shingles[self.starts[i] : self.starts[i + 1]]
@@ -236,9 +294,15 @@ def _grouped(docs: DataFrame, words: int, least: float) -> tuple[DataFrame, dict
     buckets = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     groups = saved(connected(banded.join(buckets, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))), "groups")
 
-    members = groups.join(nodes, groups["node"] == nodes["__row"]).select("node", "root", "__size", "__registers", "text")
-    volume = groups.join(nodes.select("__row", "__size"), groups["node"] == F.col("__row")).groupBy("root").agg(F.sum("__size").alias("volume"))
-    volume = saved(volume, "volumes")
+    nodes = nodes.withColumnRenamed("__row", "node")
+    volume = _volumes(groups, nodes)
+    large = volume.where(F.col("volume") > SHINGLES_PER_TASK)
+    if not large.isEmpty():
+        inside = nodes.join(groups.join(large, "root", "left_semi"), "node", "left_semi")
+        groups = saved(groups.join(large, "root", "left_anti").select("node", "root").union(split_groups(inside, least)), "groups")
+        volume = _volumes(groups, nodes)
+
+    members = groups.join(nodes, "node").select("node", "root", "__size", "__registers", "text")
     tasks = int((volume.agg(F.sum("volume")).first()[0] or 0) // SHINGLES_PER_TASK + 1)
     parts = F.ceil(F.col("volume") / SHINGLES_PER_TASK)
     dealt = members.join(volume.withColumn("parts", parts), "root")
@@ -263,6 +327,11 @@ def _grouped(docs: DataFrame, words: int, least: float) -> tuple[DataFrame, dict
     ), {c: F.col(name).alias(c) for c, name in names.items()}
 
 
+def _volumes(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(root, volume): how many shingles the documents of each group have."""
+    return saved(groups.join(nodes.select("node", "__size"), "node").groupBy("root").agg(F.sum("__size").alias("volume")), "volumes")
+
+
 def _link_parts(dealt: DataFrame, links: DataFrame, words: int, least: float) -> DataFrame:
     """``links`` with those between the parts of large groups.
 

@@ -115,6 +115,34 @@ def test_components_match_all_pairs(docs, rows, monkeypatch):
         assert sum(r["kept"] for r in found) == len({c for _, c in expected.values()})
 
 
+def test_large_buckets_give_the_same_components(docs, monkeypatch):
+    found = lambda: sorted(near_duplicates.group_documents(docs, words=3, least=0.85).select("doc_id", "component_id").collect())
+    expected = found()
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_TASK", 150)
+    monkeypatch.setattr(near_duplicates, "BUCKET", 3)
+    assert found() == expected
+
+
+def test_pages_that_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    # Made-up pages: half of each is the same passage, the rest its own.
+    r = random.Random(9)
+    shared = " ".join(f"t{i}" for i in range(60))
+    pages = [(i, shared + " " + " ".join(f"w{r.randrange(10**6)}" for _ in range(30))) for i in range(400)]
+    compared, linked = [], near_duplicates._linked
+
+    def counting(rows, *args):
+        compared.append(rows.count())
+        return linked(rows, *args)
+
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_TASK", 1000)
+    monkeypatch.setattr(near_duplicates, "_linked", counting)
+    for n in (200, 400):
+        found = near_duplicates.group_documents(spark.createDataFrame(pages[:n], "doc_id long, text string"), words=3, least=0.85)
+        assert found.where("kept").count() == n
+        assert sum(compared) <= n
+        compared.clear()
+
+
 def test_near_duplicates_of_repeated_rows_and_none(docs, empty):
     twice = docs.where("doc_id in (1, 2, 401)").union(docs.where("doc_id in (1, 2)"))
     assert near_duplicates.drop_near_duplicates(twice).count() == 3
