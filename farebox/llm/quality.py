@@ -4,7 +4,9 @@ Some texts fail fixed rules: too few words, or mostly repeated passages. The
 rest are compared with their peers. For each language and source a minimum
 covariance determinant estimate finds the centre and spread of the tightest
 half of them, which junk cannot pull along while it is the smaller part, and
-documents far from it by Mahalanobis distance are rejected.
+documents far from it by Mahalanobis distance are rejected. The search for the
+tightest half begins at several places and keeps the one that ends with the
+least determinant.
 """
 
 from __future__ import annotations
@@ -17,7 +19,11 @@ from pyspark.sql import functions as F
 from farebox.llm.tables import SPACES, let, read_table, same, saved
 
 LEAST_WORDS = 50
-STEPS = 3
+# The search starts where each statistic has these quantiles within its group, once
+# with distances in units of the least spreads and once in the statistics' own ranges.
+STARTS = [0.5, 0.25, 0.75]
+# Steps from every start, and further ones from the best.
+STEPS = (2, 2)
 # Were the four statistics normal, one clean document in 200,000 would lie farther out.
 FARTHEST = 30.0
 
@@ -89,7 +95,10 @@ def word_statistics(text: Column) -> Column:
 
 
 def _distance(features: DataFrame, shape: DataFrame) -> DataFrame:
-    """Squared Mahalanobis distance of each row from its group's centre, by forward substitution; NULL without a centre."""
+    """Squared Mahalanobis distance of each row from its group's centre, by forward substitution; NULL without a centre.
+
+    A row comes once for each start that ``shape`` has for its group.
+    """
     joined = features.join(shape, same(features, shape, GROUP), "left").drop(*(shape[c] for c in GROUP))
     solved: dict[str, Column] = {}
     for i, a in enumerate(NAMES):
@@ -98,58 +107,79 @@ def _distance(features: DataFrame, shape: DataFrame) -> DataFrame:
             rest = rest - F.col(f"root_{a}_{b}") * F.col(f"z_{b}")
         joined = joined.withColumn(f"z_{a}", rest / F.col(f"root_{a}_{a}"))
         solved[a] = F.col(f"z_{a}") * F.col(f"z_{a}")
-    return joined.select(*features.columns, sum(solved.values()).alias("distance"))
+    return joined.select(*features.columns, "start", sum(solved.values()).alias("distance"))
 
 
 def _shape(rows: DataFrame) -> DataFrame:
-    """Per group the mean and the Cholesky root of the covariance of all its rows, given the core's and its ``widening``.
+    """Per group and start the mean and the Cholesky root of the covariance of all its rows, given the core's and its ``widening``.
 
-    The least spreads are added.
+    The least spreads are added. ``log_determinant`` is that of the covariance.
     """
     sums = [F.avg(a).alias(f"mean_{a}") for a in NAMES]
     sums += [(F.covar_pop(a, b) * F.first("widening")).alias(f"root_{a}_{b}") for a, b in PAIRS]
-    shape = rows.groupBy(*GROUP).agg(*sums)
+    shape = rows.groupBy(*GROUP, "start").agg(*sums)
     for i, a in enumerate(NAMES):
         for j, b in enumerate(NAMES[: i + 1]):
-            value = F.col(f"root_{a}_{b}")
+            value = F.col(f"root_{a}_{b}") + F.lit(FEATURES[a][1] ** 2 if a == b else 0.0)
             for c in NAMES[:j]:
                 value = value - F.col(f"root_{a}_{c}") * F.col(f"root_{b}_{c}")
-            if a == b:
-                value = F.sqrt(F.greatest(value, F.lit(0.0)) + FEATURES[a][1] ** 2)
-            else:
-                value = value / F.col(f"root_{b}_{b}")
+            # The least spread is a lower bound, but for rounding.
+            value = F.sqrt(F.greatest(value, F.lit(FEATURES[a][1] ** 2))) if a == b else value / F.col(f"root_{b}_{b}")
             shape = shape.withColumn(f"root_{a}_{b}", value)
+    return shape.withColumn("log_determinant", sum(2 * F.log(f"root_{a}_{a}") for a in NAMES))
+
+
+def _concentrated(peers: DataFrame, shape: DataFrame) -> DataFrame:
+    """One concentration step: the shape of the half of each group that is nearest by ``shape``, for every start."""
+    rows = _distance(peers, shape)
+    keys = [*GROUP, "start"]
+    n = F.count("*")
+    size = F.least(F.floor(50 * (n + len(NAMES) + 1) / n), F.lit(100)).cast("int") - 50
+    cut = rows.groupBy(*keys).agg(
+        F.get(F.percentile_approx("distance", SHARES, 1000), size).alias("cut"),
+        F.get(F.array(*map(F.lit, WIDENING)), size).alias("widening"),
+    )
+    near = rows.join(cut, same(rows, cut, keys)).drop(*(cut[c] for c in keys)).where("distance <= cut")
+    return saved(_shape(near), "quality-shape")
+
+
+def tightest_shape(peers: DataFrame, steps: tuple[int, int] = STEPS) -> DataFrame:
+    """Centre, spread and log determinant of the tightest half of each group of ``peers``, a row per group.
+
+    Concentration steps: measure all rows from a centre, keep the nearest half
+    of each group, and estimate centre and spread again from these, which never
+    raises the determinant. All starts take the first steps side by side; the
+    one with the least determinant goes on. Small groups have a larger core, up
+    to all of five rows, as a spread in four directions needs that many. All
+    steps are aggregates that combine before the shuffle, so a hot source costs
+    no more than others.
+    """
+    places = peers.groupBy(*GROUP).agg(*(F.percentile_approx(a, STARTS, 1000).alias(a) for a in NAMES))
+    place, own = F.floor(F.col("start") / 2).cast("int"), F.col("start") % 2
+    span = {a: F.sqrt(own * F.pow(F.array_max(a) - F.array_min(a), 2) + FEATURES[a][1] ** 2) for a in NAMES}
+    shape = places.select("*", F.explode(F.sequence(F.lit(0), F.lit(2 * len(STARTS) - 1))).alias("start")).select(
+        *GROUP,
+        "start",
+        *(F.get(a, place).alias(f"mean_{a}") for a in NAMES),
+        *((span[a] if a == b else F.lit(0.0)).alias(f"root_{a}_{b}") for a, b in PAIRS),
+    )
+    shape = saved(shape, "quality-starts")
+    for _ in range(steps[0]):
+        shape = _concentrated(peers, shape)
+    whole = F.struct(*(c for c in shape.columns if c not in GROUP))
+    shape = shape.groupBy(*GROUP).agg(F.min_by(whole, F.struct("log_determinant", "start")).alias("best")).select(*GROUP, "best.*")
+    for _ in range(steps[1]):
+        shape = _concentrated(peers, shape)
     return shape
 
 
-def outlier_distance(features: DataFrame, steps: int = STEPS) -> DataFrame:
+def outlier_distance(features: DataFrame) -> DataFrame:
     """``features`` (lang, source, base_failed and the transformed statistics) with each row's robust squared distance.
 
-    Concentration steps: estimate centre and spread, keep the nearest half of
-    each group, and estimate again from these. The first step starts from the
-    rows nearest to the group's medians. Rows with base_failed are measured,
-    but take no part in the estimate; where all rows failed, the distance is
-    NULL. Small groups have a larger core, up to all of five rows, as a spread
-    in four directions needs that many. All steps are aggregates that combine
-    before the shuffle, so a hot source costs no more than others.
+    Rows with base_failed are measured, but take no part in the estimate; where
+    all rows of a group failed, the distance is NULL.
     """
-    peers = features.where(~F.col("base_failed"))
-    medians = peers.groupBy(*GROUP).agg(
-        *(F.percentile_approx(a, 0.5, 1000).alias(f"mean_{a}") for a in NAMES),
-        *(F.lit(FEATURES[a][1] if a == b else 0.0).alias(f"root_{a}_{b}") for a, b in PAIRS),
-    )
-    shape = saved(medians, "quality-medians")
-    n = F.count("*")
-    size = F.least(F.floor(50 * (n + len(NAMES) + 1) / n), F.lit(100)).cast("int") - 50
-    for _ in range(steps):
-        rows = _distance(peers, shape)
-        cut = rows.groupBy(*GROUP).agg(
-            F.get(F.percentile_approx("distance", SHARES, 1000), size).alias("cut"),
-            F.get(F.array(*map(F.lit, WIDENING)), size).alias("widening"),
-        )
-        near = rows.join(cut, same(rows, cut, GROUP)).drop(*(cut[c] for c in GROUP)).where("distance <= cut")
-        shape = saved(_shape(near), "quality-shape")
-    return _distance(features, shape)
+    return _distance(features, tightest_shape(features.where(~F.col("base_failed")))).drop("start")
 
 
 def judge_documents(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
