@@ -16,7 +16,7 @@ meet the table in a join, so no key of the join is hot.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.llm.languages import remainder
-from farebox.llm.tables import read_table, saved
+from farebox.llm.tables import PassingTables, read_table, saved
 from farebox.llm.words import mixed, word_ids
 
 SLOT_BITS = 20
@@ -245,12 +245,14 @@ def learn_classes(texts: DataFrame, lexicon: Lexicon, passes: int = PASSES) -> L
 
 def learn_all_classes(texts: DataFrame, lexicon: Lexicon, passes: int = FULL_PASSES) -> tuple[Lexicon, DataFrame, np.ndarray]:
     """The lexicon, the table of the other words and the number of different words by class after ``passes`` exchanges of all words."""
-    known = texts
     for turn in range(passes):
-        if turn:
-            known = saved(class_sequences(texts, lexicon, rest, ["text"]), "known-sequences")
-        pairs, near = neighbour_counts(known, lexicon)
-        rest = remaining_words(known, lexicon, pairs)
+        with PassingTables(texts.sparkSession) as tables:
+            known = texts
+            if turn:
+                with PassingTables(texts.sparkSession) as parts:
+                    known = tables.saved(class_sequences(texts, lexicon, rest, ["text"], parts.saved), "known-sequences")
+            pairs, near = neighbour_counts(known, lexicon)
+            rest = remaining_words(known, lexicon, pairs)
         lexicon, kinds = settle(exchange(lexicon, pairs, near, turn + 1), rest)
     return lexicon, rest, kinds
 
@@ -310,13 +312,15 @@ def settle(lexicon: Lexicon, rest: DataFrame) -> tuple[Lexicon, np.ndarray]:
     return replace(lexicon, group=group), kinds
 
 
-def class_sequences(docs: DataFrame, lexicon: Lexicon, rest: DataFrame, kept: list[str]) -> DataFrame:
+def class_sequences(
+    docs: DataFrame, lexicon: Lexicon, rest: DataFrame, kept: list[str], save: Callable[[DataFrame, str], DataFrame] = saved
+) -> DataFrame:
     """The columns ``kept`` of ``docs`` with the classes of the tokens of ``text``.
 
     ``sequence`` has two bytes for each token, see ``ONCE_BIT``, where words
     that the lexicon lacks count as unseen; ``learned`` has the places and
     classes of those that are in ``rest`` after all. ``n_known`` and ``logs`` count the known words and add
-    up the logarithms of their counts plus one.
+    up the logarithms of their counts plus one. ``save`` keeps the table that the result is read from.
     """
     shared = docs.sparkSession.sparkContext.broadcast((lexicon, np.log10(lexicon.count + 1.0)))
 
@@ -346,7 +350,7 @@ def class_sequences(docs: DataFrame, lexicon: Lexicon, rest: DataFrame, kept: li
     schema = T.StructType(list(docs.select(*kept).schema)).add("sequence", "binary")
     schema = schema.add("rare", T.ArrayType(T.StructType().add("at", "integer").add("word", "long"))).add("n_known", "long").add("logs", "double")
     found = docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(place, schema)
-    found = saved(found.withColumn("__row", F.monotonically_increasing_id()), "sequences")
+    found = save(found.withColumn("__row", F.monotonically_increasing_id()), "sequences")
     shared.destroy()
     unseen = F.lit(CLASSES) + F.col("word").bitwiseAND(F.lit(ENDINGS - 1))
     code = F.col("group") + F.when(F.col("n") == 1, F.shiftleft(unseen, ONCE_BIT)).otherwise(0)
@@ -416,7 +420,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     texts = training.toDF("text")
     lexicon, rest, kinds = learn_all_classes(texts, learn_classes(texts, frequent_words(count_words(texts))))
-    pairs, with_unseen = count_pairs(class_sequences(texts, lexicon, rest, []))
+    with PassingTables(docs.sparkSession) as tables:
+        pairs, with_unseen = count_pairs(class_sequences(texts, lexicon, rest, [], tables.saved))
     ends = int(pairs[:, END_CLASS].sum())
     kinds[END_CLASS] = ends > 0
     total, different = int(pairs.sum()), int(kinds.sum())

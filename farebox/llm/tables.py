@@ -31,6 +31,34 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class PassingTables:
+    """Tables in the shared work folder that are removed when the ``with`` block ends.
+
+    Large steps in between need not stay on disk until the whole job is done.
+    Nothing that is read after the block may depend on them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def __enter__(self) -> PassingTables:
+        return self
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :func:`saved`, in a denser form."""
+        path = f"{work_root(self._spark)}/farebox-{name}-{uuid.uuid4().hex[:12]}"
+        self._made.append(path)
+        df.write.option("compression", "zstd").parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *_: object) -> None:
+        for made in self._made:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._made.clear()
+
+
 def let(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
