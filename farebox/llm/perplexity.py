@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from farebox.llm.languages import remainder
 from farebox.llm.tables import PassingTables, read_table, saved
-from farebox.llm.words import mixed, word_ids
+from farebox.llm.words import word_ids
 
 SLOT_BITS = 20
 # The neighbours of so many words are counted in arrays; those of all other words are shuffled.
@@ -47,8 +47,8 @@ TASKS = 64
 ONCE_BIT = 6
 CLASS_BITS = (1 << ONCE_BIT) - 1
 ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "logs", "ways", "rare", "sequence", "learned", "more", "rest")
-# Sequences of classes are worked on for so many texts at once.
-TEXTS = 500
+# Coded texts are worked on together up to so many bytes; a longer one is taken alone.
+PART = 1 << 20
 # Words are counted together until so many different ones are held.
 HELD = 1 << 19
 
@@ -107,6 +107,7 @@ class Lexicon:
     count: np.ndarray
     place: np.ndarray  # row of a frequent word in the counts of neighbours, else -1
     group: np.ndarray  # class of the slot's word
+    order: np.ndarray  # slots by falling count of their words
 
     def classes(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Slot, whether the slot holds the word, and class of each word."""
@@ -121,15 +122,78 @@ class Lexicon:
             own[missed[met]] = True
         return slots, own, np.where(own, self.group[slots], unseen_class(ids))
 
-    def sequence(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Slots of the words and whether they hold them, the class of every token with one end after each text, and which tokens are words."""
-        slots, own, group = self.classes(ids)
-        ends = bounds[1:] + np.arange(len(bounds) - 1)
-        token = np.full(len(ids) + len(ends), END_CLASS)
-        is_word = np.ones(len(token), bool)
-        is_word[ends] = False
-        token[is_word] = group
-        return slots, own, token, is_word
+    def words(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """For some texts at a time: first row, numbers of the words, slots, whether these hold the words, classes and bounds.
+
+        Texts come as ``text``, or as :func:`looked_up` leaves them.
+        """
+        if "text" in batch.schema.names:
+            for row, ids, bounds in tokens(batch.column(batch.schema.get_field_index("text"))):
+                yield row, ids, *self.classes(ids), bounds
+            return
+        for row, part in in_parts(batch, "ranks"):
+            ranks, bounds = numbers(part.column(part.schema.get_field_index("ranks")), np.int32)
+            own, slots = ranks >= 0, self.order[ranks]
+            ids, group = self.word[slots], self.group[slots]
+            others = np.flatnonzero(~own)
+            ids[others] = part.column(part.schema.get_field_index("rare")).flatten().flatten()[1].to_numpy().view(np.uint64)
+            group[others] = unseen_class(ids[others])
+            if "learned" in part.schema.names:
+                learned = part.column(part.schema.get_field_index("learned"))
+                at, classes = (x.to_numpy() for x in learned.flatten().flatten())
+                group[np.repeat(bounds[:-1], learned.value_lengths().to_numpy()) + at] = classes & CLASS_BITS
+            yield row, ids, slots, own, group, bounds
+
+
+def numbers(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in a column of binary values, and the bounds of each row's."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1] // np.dtype(kind).itemsize
+    return np.frombuffer(data or b"", kind)[bounds[0] : bounds[-1]], (bounds - bounds[0]).astype(np.int64)
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A column of binary values with the numbers between the bounds; reverses :func:`numbers`."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def with_ends(group: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every token, with one end after each text, and where the words are among them."""
+    at = np.arange(len(group)) + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    token = np.full(len(group) + len(bounds) - 1, END_CLASS)
+    token[at] = group
+    return token, at
+
+
+def rare_words(ids: np.ndarray, own: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each text the places and numbers of the words that the lexicon lacks."""
+    at = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
+    words = pa.StructArray.from_arrays([pa.array(at[~own].astype(np.int32)), pa.array(ids[~own].view(np.int64))], ["at", "word"])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~own)])[bounds], pa.int32()), words)
+
+
+def looked_up(texts: DataFrame, lexicon: Lexicon, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The texts with their words looked up once for all passes.
+
+    ``ranks`` has four bytes for each word: its rank by count, or -1 if the
+    lexicon lacks it; ``rare`` has the places and numbers of those words.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        ranks = np.empty(len(known.order), np.int32)
+        ranks[known.order] = np.arange(len(ranks))
+        for batch in batches:
+            for _, ids, slots, own, _, bounds in known.words(batch):
+                columns = [packed(np.where(own, ranks[slots], np.int32(-1)), bounds), rare_words(ids, own, bounds)]
+                yield pa.RecordBatch.from_arrays(columns, ["ranks", "rare"])
+
+    found = texts.select("text").mapInArrow(look_up, "ranks binary, rare array<struct<at:int,word:long>>")
+    found = save(found.withColumn("__row", F.monotonically_increasing_id()), "looked-up")
+    shared.destroy()
+    return found
 
 
 def frequent_words(counts: DataFrame) -> Lexicon:
@@ -157,20 +221,13 @@ def frequent_words(counts: DataFrame) -> Lexicon:
     top = np.lexsort((ids, -n))[:FREQUENT]
     place[slots[top]] = np.arange(len(top))
     group[slots[top]] = np.arange(len(top)) % CLASSES
-    return Lexicon(word, count, place, group)
+    return Lexicon(word, count, place, group, np.argsort(-count, kind="stable").astype(np.int32))
 
 
 def words_between(batch: pa.RecordBatch, known: Lexicon) -> Iterator[tuple[np.ndarray, ...]]:
-    """For some texts at a time: every word, its place among the frequent ones, the steps of all tokens, and the classes before and after each word.
-
-    Where the batch has the ``sequence`` of its texts, classes are taken from
-    there, which has those of words that the lexicon lacks too.
-    """
-    for row, ids, bounds in tokens(batch.column(batch.schema.get_field_index("text"))):
-        slots, own, token, is_word = known.sequence(ids, bounds)
-        if "sequence" in batch.schema.names:
-            token = (coded_tokens(batch.slice(row, len(bounds) - 1))[0] & CLASS_BITS).astype(np.int64)
-        at = np.flatnonzero(is_word)
+    """For some texts at a time: every word, its place among the frequent ones, the steps of all tokens, and the classes before and after each word."""
+    for _, ids, slots, own, group, bounds in known.words(batch):
+        token, at = with_ends(group, bounds)
         yield ids, np.where(own, known.place[slots], -1), steps_taken(token), np.concatenate([[END_CLASS], token])[at], token[at + 1]
 
 
@@ -244,13 +301,15 @@ def learn_classes(texts: DataFrame, lexicon: Lexicon, passes: int = PASSES) -> L
 
 
 def learn_all_classes(texts: DataFrame, lexicon: Lexicon, passes: int = FULL_PASSES) -> tuple[Lexicon, DataFrame, np.ndarray]:
-    """The lexicon, the table of the other words and the number of different words by class after ``passes`` exchanges of all words."""
+    """The lexicon, the table of the other words and the number of different words by class after ``passes`` exchanges of all words.
+
+    The texts come as :func:`looked_up` leaves them.
+    """
     for turn in range(passes):
         with PassingTables(texts.sparkSession) as tables:
             known = texts
             if turn:
-                with PassingTables(texts.sparkSession) as parts:
-                    known = tables.saved(class_sequences(texts, lexicon, rest, ["text"], parts.saved), "known-sequences")
+                known = tables.saved(with_learned(texts, rest).select("ranks", "rare", "learned"), "known-classes")
             pairs, near = neighbour_counts(known, lexicon)
             rest = remaining_words(known, lexicon, pairs)
         lexicon, kinds = settle(exchange(lexicon, pairs, near, turn + 1), rest)
@@ -260,8 +319,8 @@ def learn_all_classes(texts: DataFrame, lexicon: Lexicon, passes: int = FULL_PAS
 def remaining_words(texts: DataFrame, lexicon: Lexicon, pairs: np.ndarray) -> DataFrame:
     """(word, n, group, held) of every word that is not among the frequent ones, with its most likely class.
 
-    ``held`` tells whether the lexicon has the word. Every task counts the
-    neighbours of its words before they are dealt out.
+    ``held`` tells whether the lexicon has the word. Every task brings the
+    neighbours of each of its words together before they are dealt out.
     """
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
     before_gain, after_gain = _gains(pairs)
@@ -275,27 +334,30 @@ def remaining_words(texts: DataFrame, lexicon: Lexicon, pairs: np.ndarray) -> Da
                 words.append(ids[here])
                 nears.append((before[here] * ALL + after[here]).astype(np.int16))
             word, near = np.concatenate(words), np.concatenate(nears)
-            _, first, n = np.unique(mixed(word ^ mixed(near.astype(np.uint64))), return_index=True, return_counts=True)
-            columns = [pa.array(word[first].view(np.int64)), pa.array(near[first]), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "near", "n"])
+            order = np.argsort(word)
+            word = word[order]
+            first = np.flatnonzero(np.diff(word, prepend=~word[:1]))
+            columns = [pa.array(word[first].view(np.int64)), packed(near[order], np.append(first, len(word)))]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "near"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             lists, word = batch.column("near"), batch.column("word")
-            row = np.repeat(np.arange(len(lists)) * ALL, lists.value_lengths().to_numpy())
-            near, n = (x.to_numpy() for x in lists.flatten().flatten())
+            near, bounds = numbers(lists.flatten(), np.int16)
+            bounds = bounds[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
+            row = np.repeat(np.arange(len(lists)) * ALL, np.diff(bounds))
             cells = len(lists) * ALL
-            before = np.bincount(row + near // ALL, n, cells).reshape(-1, ALL)
-            after = np.bincount(row + near % ALL, n, cells).reshape(-1, ALL)
+            before = np.bincount(row + near // ALL, minlength=cells).reshape(-1, ALL)
+            after = np.bincount(row + near % ALL, minlength=cells).reshape(-1, ALL)
             group = (before @ before_gain + after @ after_gain).argmax(1)
             ids = word.to_numpy().view(np.uint64)
             held = known.classes(ids)[1]
-            columns = [word, pa.array(before.sum(1).astype(np.int64)), pa.array(group.astype(np.int32)), pa.array(held)]
+            columns = [word, pa.array(before.sum(1)), pa.array(group.astype(np.int32)), pa.array(held)]
             yield pa.RecordBatch.from_arrays(columns, ["word", "n", "group", "held"])
 
-    seen = texts.mapInArrow(neighbours, "word long, near short, n long").repartition("word").groupBy("word", "near").agg(F.sum("n").alias("n"))
-    lists = seen.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("near"))
+    seen = texts.mapInArrow(neighbours, "word long, near binary").repartition("word")
+    lists = seen.groupBy("word").agg(F.collect_list("near").alias("near"))
     rest = saved(lists.mapInArrow(choose, "word long, n long, group int, held boolean"), "remaining-words")
     shared.destroy()
     return rest
@@ -312,6 +374,23 @@ def settle(lexicon: Lexicon, rest: DataFrame) -> tuple[Lexicon, np.ndarray]:
     return replace(lexicon, group=group), kinds
 
 
+def with_learned(found: DataFrame, rest: DataFrame) -> DataFrame:
+    """``found`` with what the table of the other words tells about the words in ``rare``.
+
+    ``learned`` has the places and classes of those that are in ``rest``,
+    ``more`` their number and ``rest`` the sum of the logarithms of their counts plus one.
+    """
+    unseen = F.lit(CLASSES) + F.col("word").bitwiseAND(F.lit(ENDINGS - 1))
+    code = F.col("group") + F.when(F.col("n") == 1, F.shiftleft(unseen, ONCE_BIT)).otherwise(0)
+    known = rest.where("not held").select("word", "n", code.cast("int").alias("group"))
+    rare = found.select("__row", F.inline("rare")).join(known, "word").select("__row", "at", "group", "n").repartition("__row")
+    learned = rare.groupBy("__row").agg(
+        F.collect_list(F.struct("at", "group")).alias("learned"), F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("rest")
+    )
+    nothing = {"learned": F.array().cast("array<struct<at:int,group:int>>"), "more": F.lit(0), "rest": F.lit(0.0)}
+    return found.join(learned, "__row", "left").withColumns({c: F.coalesce(c, value) for c, value in nothing.items()})
+
+
 def class_sequences(
     docs: DataFrame, lexicon: Lexicon, rest: DataFrame, kept: list[str], save: Callable[[DataFrame, str], DataFrame] = saved
 ) -> DataFrame:
@@ -328,20 +407,15 @@ def class_sequences(
         known, logs = shared.value
         for batch in batches:
             columns = [batch.column(batch.schema.get_field_index(c)) for c in kept]
-            for row, ids, bounds in tokens(batch.column(batch.schema.get_field_index("text"))):
-                slots, own, token, is_word = known.sequence(ids, bounds)
-                once = own & (known.count[slots] == 1)
-                token[np.flatnonzero(is_word)[once]] |= unseen_class(ids[once]) << ONCE_BIT
+            for row, ids, slots, own, group, bounds in known.words(batch):
+                once = np.flatnonzero(own & (known.count[slots] == 1))
+                group[once] |= unseen_class(ids[once]) << ONCE_BIT
                 size = len(bounds) - 1
-                first = (2 * (bounds + np.arange(size + 1))).astype(np.int32)
                 count = np.concatenate([[0.0], np.cumsum(np.where(own, logs[slots], 0.0))])
                 met = np.concatenate([[0], np.cumsum(own)])
-                rare = np.concatenate([[0], np.cumsum(~own)])
-                at = (np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds)))[~own]
-                words = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(ids[~own].view(np.int64))], ["at", "word"])
                 found = [
-                    pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(first), pa.py_buffer(token.astype(np.int16))]),
-                    pa.ListArray.from_arrays(pa.array(rare[bounds], pa.int32()), words),
+                    packed(with_ends(group, bounds)[0].astype(np.int16), bounds + np.arange(size + 1)),
+                    rare_words(ids, own, bounds),
                     pa.array(np.diff(met[bounds])),
                     pa.array(np.diff(count[bounds])),
                 ]
@@ -349,41 +423,32 @@ def class_sequences(
 
     schema = T.StructType(list(docs.select(*kept).schema)).add("sequence", "binary")
     schema = schema.add("rare", T.ArrayType(T.StructType().add("at", "integer").add("word", "long"))).add("n_known", "long").add("logs", "double")
-    found = docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(place, schema)
+    source = ["text"] if "text" in docs.columns else ["ranks", "rare"]
+    found = docs.select(*dict.fromkeys([*kept, *source])).mapInArrow(place, schema)
     found = save(found.withColumn("__row", F.monotonically_increasing_id()), "sequences")
     shared.destroy()
-    unseen = F.lit(CLASSES) + F.col("word").bitwiseAND(F.lit(ENDINGS - 1))
-    code = F.col("group") + F.when(F.col("n") == 1, F.shiftleft(unseen, ONCE_BIT)).otherwise(0)
-    known = rest.where("not held").select("word", "n", code.cast("int").alias("group"))
-    rare = found.select("__row", F.inline("rare")).join(known, "word")
-    learned = rare.groupBy("__row").agg(
-        F.collect_list(F.struct("at", "group")).alias("learned"), F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("rest")
-    )
-    return found.drop("rare").join(learned, "__row", "left").select(
-        *kept,
-        "sequence",
-        F.coalesce("learned", F.array().cast("array<struct<at:int,group:int>>")).alias("learned"),
-        (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        (F.col("logs") + F.coalesce("rest", F.lit(0.0))).alias("logs"),
-    )
+    n_known, logs = (F.col("n_known") + F.col("more")).alias("n_known"), (F.col("logs") + F.col("rest")).alias("logs")
+    return with_learned(found, rest).select(*kept, "sequence", "learned", n_known, logs)
 
 
 def coded_tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All tokens of some texts as ``ONCE_BIT`` describes, and where each text begins."""
-    sequence, learned = part.column(part.schema.get_field_index("sequence")), part.column(part.schema.get_field_index("learned"))
-    _, offsets, data = sequence.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[sequence.offset : sequence.offset + len(sequence) + 1] // 2
-    token = np.frombuffer(data, np.int16)[offsets[0] : offsets[-1]].copy()
-    first = offsets[:-1] - offsets[0]
+    learned = part.column(part.schema.get_field_index("learned"))
+    token, bounds = numbers(part.column(part.schema.get_field_index("sequence")), np.int16)
+    token, first = token.copy(), bounds[:-1]
     at, group = (x.to_numpy() for x in learned.flatten().flatten())
     token[np.repeat(first, learned.value_lengths().to_numpy()) + at] = group
     return token, first
 
 
-def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch, some texts at a time."""
-    for start in range(0, batch.num_rows, TEXTS):
-        yield batch.slice(start, TEXTS)
+def in_parts(batch: pa.RecordBatch, coded: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batch, some texts at a time by the size of the column ``coded``, with the row at which each part begins."""
+    bounds = numbers(batch.column(batch.schema.get_field_index(coded)), np.int8)[1]
+    row = 0
+    while row < batch.num_rows:
+        last = max(row + 1, int(np.searchsorted(bounds, bounds[row] + PART, "right")) - 1)
+        yield row, batch.slice(row, last - row)
+        row = last
 
 
 def steps_taken(classes: np.ndarray) -> np.ndarray:
@@ -397,7 +462,8 @@ def count_pairs(sequences: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(2 * ALL * ALL, np.int64)
         for batch in batches:
-            for token, _ in map(coded_tokens, in_parts(batch)):
+            for _, part in in_parts(batch, "sequence"):
+                token = coded_tokens(part)[0]
                 own, unseen = token & CLASS_BITS, token >> ONCE_BIT
                 pairs[: ALL * ALL] += np.bincount(steps_taken(own), minlength=ALL * ALL)
                 pairs[ALL * ALL :] += np.bincount(steps_taken(np.where(unseen > 0, unseen, own)), minlength=ALL * ALL)
@@ -419,8 +485,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     with the names of the new ones.
     """
     texts = training.toDF("text")
-    lexicon, rest, kinds = learn_all_classes(texts, learn_classes(texts, frequent_words(count_words(texts))))
+    lexicon = frequent_words(count_words(texts))
     with PassingTables(docs.sparkSession) as tables:
+        texts = looked_up(texts, lexicon, tables.saved)
+        lexicon, rest, kinds = learn_all_classes(texts, learn_classes(texts, lexicon))
         pairs, with_unseen = count_pairs(class_sequences(texts, lexicon, rest, [], tables.saved))
     ends = int(pairs[:, END_CLASS].sum())
     kinds[END_CLASS] = ends > 0
@@ -438,7 +506,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for token, first in map(coded_tokens, in_parts(batch)):
+            for _, part in in_parts(batch, "sequence"):
+                token, first = coded_tokens(part)
                 ways = steps[steps_taken(token & CLASS_BITS)]
                 parts.append((np.add.reduceat(ways, first), np.diff(first, append=len(token))))
             if parts:

@@ -318,6 +318,33 @@ def test_words_without_a_slot_score_like_others(spark, docs, monkeypatch):
     assert scores() == pytest.approx(expected)
 
 
+def test_training_texts_are_read_twice_however_many_passes(spark, docs):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = docs.select("text").mapInArrow(count, "text string")
+    assert perplexity.score_texts(docs.select("doc_id", "text"), texts).count() == docs.count()
+    assert read.value == 2 * docs.count()
+
+
+def test_looked_up_words_count_like_those_of_the_texts(spark, docs, monkeypatch):
+    monkeypatch.setattr(perplexity, "FREQUENT", 32)
+    texts = docs.select("text")
+    lexicon = perplexity.frequent_words(perplexity.count_words(texts))
+    lexicon.word[(lexicon.place < 0) & (np.arange(len(lexicon.word)) % 2 > 0)] = 0
+    found = perplexity.looked_up(texts, lexicon, perplexity.saved)
+    assert found.where(F.size("rare") > 0).count()
+    pairs, near = perplexity.neighbour_counts(texts, lexicon)
+    for expected, counted in zip((pairs, near), perplexity.neighbour_counts(found, lexicon), strict=True):
+        assert (expected == counted).all()
+    expected, counted = (set(map(tuple, perplexity.remaining_words(t, lexicon, pairs).collect())) for t in (texts, found))
+    assert expected == counted
+
+
 def test_remainder_is_of_the_id_written_as_text(spark):
     found = spark.range(20).select("id", languages.remainder(F.col("id"), 7).alias("r")).collect()
     assert all(r["r"] == zlib.crc32(str(r["id"]).encode()) % 7 for r in found)
